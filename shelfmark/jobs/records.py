@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import cleaning, dates, identity, registry, summaries
+from shelfmark.operators import cleaning, dates, identity, registry, summaries, vocabulary
 from shelfmark.operators import structure
 from shelfmark.sources.tables import read_table
 
@@ -161,3 +161,26 @@ def nest_children(spark: SparkSession, root: str) -> DataFrame:
 def select_collections(spark: SparkSession, root: str, harvest_type: str = "oai", offset: int = 2, limit: int = 100) -> DataFrame:
     """Ready collections of a harvest type, from an offset, up to a limit."""
     return registry.select_collections(read_table(spark, root, "collections"), harvest_type, offset, limit)
+
+
+def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Free-text dates of every record parsed into sorted begin/end/display ranges."""
+    return dates.normalize_dates(_records(spark, root), "date").select(*KEY, "date")
+
+
+def classify_types(spark: SparkSession, root: str) -> DataFrame:
+    """Controlled resource types from free-text types and formats."""
+    return vocabulary.classify_types(_records(spark, root), target="resource_type").select(*KEY, "type", "format", "resource_type")
+
+
+def resolve_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Languages resolved to ISO 639-3 code and name."""
+    return vocabulary.resolve_languages(_records(spark, root), "language", "resolved_language").select(
+        *KEY, "language", "resolved_language"
+    )
+
+
+def lookup_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Language codes substituted by their names through the shipped ISO 639 table; other values stay."""
+    df = _records(spark, root).select(*KEY, "language")
+    return vocabulary.lookup_vocabulary(df, "language", vocabulary.language_table(spark))

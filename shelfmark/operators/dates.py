@@ -5,10 +5,13 @@ All work is per record with array functions; no shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import first_item
+from shelfmark.functions.text import utrim
 
 _YEAR = r"(?<!\d)\d{4}(?!\d)"
 
@@ -70,3 +73,224 @@ def add_sort_dates(df: DataFrame, field: str = "date") -> DataFrame:
     """sort_date_start and sort_date_end from a record's date values."""
     start, end = sort_dates(F.col(field))
     return df.withColumns({"sort_date_start": start, "sort_date_end": end})
+
+
+# Month names and common abbreviations, English.
+MONTHS = {
+    "january": 1, "february": 2, "march": 3, "april": 4, "may": 5, "june": 6, "july": 7,
+    "august": 8, "september": 9, "october": 10, "november": 11, "december": 12,
+    "jan": 1, "feb": 2, "mar": 3, "apr": 4, "jun": 6, "jul": 7, "aug": 8, "sep": 9, "sept": 9,
+    "oct": 10, "nov": 11, "dec": 12,
+}
+_MONTH_WORD = "(" + "|".join(sorted(MONTHS, key=len, reverse=True)) + r")\.?"
+
+RANGE_TYPE = "struct<begin:string,end:string,display:string>"
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark expression trees copy a sub-expression at every use; binding it
+    through a one-element ``transform`` keeps large parsers small.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _month_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in MONTHS.items() for x in kv])
+
+
+def _ymd(y: Column, m: Column | None = None, d: Column | None = None) -> Column:
+    """Bound text of year, year-month or full-date precision; null when impossible."""
+    yi = y.cast("int")
+    ys = F.lpad(yi.cast("string"), 4, "0")
+    if m is None:
+        return F.when((yi >= 1) & (yi <= 9999), ys)
+    mi = m.cast("int")
+    ym = F.concat(ys, F.lit("-"), F.lpad(mi.cast("string"), 2, "0"))
+    if d is None:
+        return F.when((yi >= 1) & (mi >= 1) & (mi <= 12), ym)
+    full = F.concat(ym, F.lit("-"), F.lpad(d.cast("int").cast("string"), 2, "0"))
+    return F.when((yi >= 1) & F.try_to_date(full, "yyyy-MM-dd").isNotNull(), full)
+
+
+def _rx(s: Column, pattern: str, group: int) -> Column:
+    return F.regexp_extract(s, pattern, group)
+
+
+def _single(value: Column) -> Column:
+    """One date as struct(b, e): ISO, month names, numeric forms, decades, a lone year."""
+    return let(value, _single_body)
+
+
+def _single_body(s: Column) -> Column:
+    iso3 = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$"
+    iso2 = r"^(\d{4})-(\d{1,2})$"
+    us = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})$"
+    compact = r"^(\d{4})(\d{2})(\d{2})$"
+    month_year_num = r"^(\d{1,2})/(\d{4})$"
+    mdy = rf"(?i)^{_MONTH_WORD}\s+(\d{{1,2}})(?:st|nd|rd|th)?,?\s+(\d{{4}})$"
+    dmy = rf"(?i)^(\d{{1,2}})(?:st|nd|rd|th)?\s+{_MONTH_WORD},?\s+(\d{{4}})$"
+    my = rf"(?i)^{_MONTH_WORD},?\s+(\d{{4}})$"
+    decade = r"^(\d{3})0s$"
+    year = r"^(\d{4})$"
+    lone_year = r"(?<!\d)(\d{4})(?!\d)"
+    months = _month_map()
+
+    def month(g: Column) -> Column:
+        return F.try_element_at(months, F.lower(g))
+
+    one = (
+        F.when(s.rlike(year), _ymd(_rx(s, year, 1)))
+        .when(s.rlike(iso3), _ymd(_rx(s, iso3, 1), _rx(s, iso3, 2), _rx(s, iso3, 3)))
+        .when(s.rlike(iso2), _ymd(_rx(s, iso2, 1), _rx(s, iso2, 2)))
+        .when(s.rlike(us), _ymd(_rx(s, us, 3), _rx(s, us, 1), _rx(s, us, 2)))
+        .when(s.rlike(compact), _ymd(_rx(s, compact, 1), _rx(s, compact, 2), _rx(s, compact, 3)))
+        .when(s.rlike(month_year_num), _ymd(_rx(s, month_year_num, 2), _rx(s, month_year_num, 1)))
+        .when(s.rlike(mdy), _ymd(_rx(s, mdy, 3), month(_rx(s, mdy, 1)), _rx(s, mdy, 2)))
+        .when(s.rlike(dmy), _ymd(_rx(s, dmy, 3), month(_rx(s, dmy, 2)), _rx(s, dmy, 1)))
+        .when(s.rlike(my), _ymd(_rx(s, my, 2), month(_rx(s, my, 1))))
+        .when(F.size(F.regexp_extract_all(s, F.lit(lone_year), 1)) == 1, _ymd(_rx(s, lone_year, 1)))
+    )
+    dec_start = _rx(s, decade, 1)
+    return F.when(
+        s.rlike(decade),
+        F.struct(_ymd(F.concat(dec_start, F.lit("0"))).alias("b"), _ymd(F.concat(dec_start, F.lit("9"))).alias("e")),
+    ).otherwise(F.struct(one.alias("b"), one.alias("e")))
+
+
+def clean_date_text(s: Column) -> Column:
+    """Remove brackets, '?', '(', ')', '~' and circa words; 'to', ' - ', ' / ' become '-'."""
+    t = F.regexp_replace(s, r"[\[\]?()~]", "")
+    t = F.regexp_replace(t, r"(?i)\b(?:circa|ca\.?|c\.)\s*", "")
+    t = F.regexp_replace(t, r"-00-00$|-00$", "")
+    t = F.regexp_replace(t, r"(?i)\s+to\s+|\s+-\s+|\s+/\s+", "-")
+    return F.regexp_replace(F.trim(t), r"\s{2,}", " ")
+
+
+def _split_with(t: Column, sep: str) -> Column:
+    """A range written with the literal separator ``sep``, or null when no form fits."""
+    return let(F.split(t, re.escape(sep), -1), lambda parts: _split_parts(parts, sep))
+
+
+def _split_parts(parts: Column, sep: str) -> Column:
+    n = F.size(parts)
+    half = (n / 2).cast("int")
+    first = F.array_join(F.slice(parts, F.lit(1), half), sep)
+    second = F.array_join(F.slice(parts, half + 1, half), sep)
+    return let(
+        F.struct(_single(first).alias("ra"), _single(second).alias("rb"), (first == "").alias("fe"), (second == "").alias("se")),
+        lambda h: _split_forms(parts, sep, h),
+    )
+
+
+def _split_forms(parts: Column, sep: str, h: Column) -> Column:
+    a, b = F.get(parts, 0), F.get(parts, 1)
+    two = F.size(parts) == 2
+    y4 = r"^\d{4}$"
+    start_yy = F.substring(a, 3, 2).cast("int")
+    short_end = F.concat(F.substring(a, 1, 2), F.lpad(b, 2, "0"))
+    full_date = r"^\d{4}-\d{1,2}-\d{1,2}$"
+    ra, rb = h["ra"], h["rb"]
+    none = F.lit(None).cast("string")
+    out = F.when(two & a.rlike(y4) & (b == ""), F.struct(_ymd(a).alias("b"), none.alias("e"))).when(
+        two & (a == "") & b.rlike(y4), F.struct(none.alias("b"), _ymd(b).alias("e"))
+    )
+    if sep == "-":
+        out = (
+            out.when(two & a.rlike(r"^\d{3}$") & (b == ""),
+                     F.struct(_ymd(F.concat(a, F.lit("0"))).alias("b"), _ymd(F.concat(a, F.lit("9"))).alias("e")))
+            .when(two & a.rlike(y4) & b.rlike(r"^\d{1,2}$") & (b.cast("int") > start_yy),
+                  F.struct(_ymd(a).alias("b"), _ymd(short_end).alias("e")))
+            .when(two & a.rlike(y4) & b.rlike(r"^\d{1,2}$"), F.struct(_ymd(a, b).alias("b"), _ymd(a, b).alias("e")))
+        )
+    if sep == "/":
+        out = (
+            out.when(two & a.rlike(full_date) & b.rlike(r"^\d{1,2}$"),
+                     F.struct(_single(a)["b"].alias("b"),
+                              _ymd(F.split_part(a, F.lit("-"), F.lit(1)), F.split_part(a, F.lit("-"), F.lit(2)), b).alias("e")))
+            .when(two & a.rlike(r"^\d{1,2}$") & b.rlike(y4), F.struct(_ymd(b, a).alias("b"), _ymd(b, a).alias("e")))
+        )
+    halves_ok = (ra["b"].isNotNull() | h["fe"]) & (rb["e"].isNotNull() | h["se"])
+    return out.when(halves_ok, F.struct(ra["b"].alias("b"), rb["e"].alias("e")))
+
+
+def _split_range(t: Column) -> Column:
+    """Ranges on '-' (unless a timestamp), else '/', else '..', when the parts are even in number."""
+    def even(sep: str) -> Column:
+        return F.size(F.split(t, re.escape(sep), -1)) % 2 == 0
+
+    return (
+        F.when(even("-") & ~t.rlike(r"T\d{2}:"), _split_with(t, "-"))
+        .when(even("/"), _split_with(t, "/"))
+        .when(even(".."), _split_with(t, ".."))
+    )
+
+
+def parse_date_text(value: Column) -> Column:
+    """Free-text date to struct(begin, end, display) of variable precision.
+
+    Forms, first match wins: two years 'YYYY-YYYY' or 'YYYY/YYYY' (sorted);
+    ranges on '-', '/' or '..' (day ranges, decades like '195-', short end
+    years, 'M/YYYY', open ranges, or two dates); '1920s'; 'between A and B';
+    then one date (ISO, month names, numeric, YYYYMMDD).  Bounds keep their
+    precision (YYYY, YYYY-MM or YYYY-MM-DD); impossible dates give null
+    bounds and the display text stays.
+    """
+    rng = let(clean_date_text(value), _range_of)
+    return F.struct(rng["b"].alias("begin"), rng["e"].alias("end"), utrim(value).alias("display"))
+
+
+def _range_of(t: Column) -> Column:
+    years = r"^(\d{4})\s*[-/]\s*(\d{4})$"
+    between = r"(?i)^between\s+(.+?)\s+and\s+(.+)$"
+    y1, y2 = _rx(t, years, 1), _rx(t, years, 2)
+    b1, b2 = _single(_rx(t, between, 1)), _single(_rx(t, between, 2))
+    split = _split_range(t)
+    single = _single(t)
+    return (
+        F.when(t.rlike(years), F.struct(_ymd(F.least(y1, y2)).alias("b"), _ymd(F.greatest(y1, y2)).alias("e")))
+        .when(t.rlike(between), F.struct(F.least(b1["b"], b2["b"]).alias("b"), F.greatest(b1["e"], b2["e"]).alias("e")))
+        .when(t.rlike(r"^\d{3}0s$"), single)
+        .when(split.isNotNull(), split)
+        .otherwise(single)
+    )
+
+
+def normalize_dates(df: DataFrame, field: str = "date", target: str | None = None, earliest: bool = False) -> DataFrame:
+    """Parse a record's free-text dates into ranges sorted by begin (nulls last).
+
+    Values are de-duplicated; two or more ascending all-digit values become
+    one range; otherwise each value is split on ';'.  With ``earliest``
+    only the first range is kept.
+    """
+    vals = F.array_distinct(F.filter(F.col(field), lambda x: x.isNotNull() & (utrim(x) != "")))
+    digits = F.forall(vals, lambda x: utrim(x).rlike(r"^\d+$"))
+    ascending = F.forall(
+        F.sequence(F.lit(1), F.greatest(F.size(vals) - 1, F.lit(1))),
+        lambda i: (F.size(vals) < 2) | (F.get(vals, i - 1).cast("long") < F.get(vals, i).cast("long")),
+    )
+    year_list = (F.size(vals) >= 2) & digits & ascending
+    pieces = F.filter(
+        F.flatten(F.transform(vals, lambda x: F.split(x, ";"))), lambda x: utrim(x) != ""
+    )
+    listed = F.array(
+        F.struct(
+            _ymd(utrim(F.get(vals, 0))).alias("begin"),
+            _ymd(utrim(F.element_at(vals, -1))).alias("end"),
+            F.array_join(vals, "; ").alias("display"),
+        )
+    )
+    parsed = F.transform(pieces, lambda x: parse_date_text(x))
+    ranges = F.when(year_list, listed).otherwise(parsed)
+    ordered = F.array_sort(
+        ranges,
+        lambda a, b: F.when(a["begin"].isNull() & b["begin"].isNull(), F.lit(0))
+        .when(a["begin"].isNull(), F.lit(1))
+        .when(b["begin"].isNull(), F.lit(-1))
+        .when(a["begin"] < b["begin"], F.lit(-1))
+        .when(a["begin"] > b["begin"], F.lit(1))
+        .otherwise(F.lit(0)),
+    )
+    out = F.when(F.size(ordered) > 0, F.slice(ordered, 1, 1) if earliest else ordered)
+    return df.withColumn(target or field, out)
