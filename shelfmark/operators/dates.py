@@ -118,12 +118,8 @@ def _rx(s: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(s, pattern, group)
 
 
-def _single(value: Column) -> Column:
-    """One date as struct(b, e): ISO, month names, numeric forms, decades, a lone year."""
-    return let(value, _single_body)
-
-
 def _single_body(s: Column) -> Column:
+    """One date as struct(b, e): ISO, month names, numeric forms, decades, a lone year."""
     iso3 = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$"
     iso2 = r"^(\d{4})-(\d{1,2})$"
     us = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})$"
@@ -156,7 +152,7 @@ def _single_body(s: Column) -> Column:
     return F.when(
         s.rlike(decade),
         F.struct(_ymd(F.concat(dec_start, F.lit("0"))).alias("b"), _ymd(F.concat(dec_start, F.lit("9"))).alias("e")),
-    ).otherwise(F.struct(one.alias("b"), one.alias("e")))
+    ).otherwise(let(one, lambda d: F.struct(d.alias("b"), d.alias("e"))))
 
 
 def clean_date_text(s: Column) -> Column:
@@ -168,35 +164,30 @@ def clean_date_text(s: Column) -> Column:
     return F.regexp_replace(F.trim(t), r"\s{2,}", " ")
 
 
-def _split_with(t: Column, sep: str) -> Column:
-    """A range written with the literal separator ``sep``, or null when no form fits."""
-    return let(F.split(t, re.escape(sep), -1), lambda parts: _split_parts(parts, sep))
+_SEPARATORS = ["-", "/", ".."]
 
 
-def _split_parts(parts: Column, sep: str) -> Column:
-    n = F.size(parts)
-    half = (n / 2).cast("int")
-    first = F.array_join(F.slice(parts, F.lit(1), half), sep)
-    second = F.array_join(F.slice(parts, half + 1, half), sep)
-    return let(
-        F.struct(_single(first).alias("ra"), _single(second).alias("rb"), (first == "").alias("fe"), (second == "").alias("se")),
-        lambda h: _split_forms(parts, sep, h),
+def _joined_halves(parts: Column, sep: str) -> Column:
+    half = (F.size(parts) / 2).cast("int")
+    return F.struct(
+        F.array_join(F.slice(parts, F.lit(1), half), sep).alias("first"),
+        F.array_join(F.slice(parts, half + 1, half), sep).alias("second"),
     )
 
 
-def _split_forms(parts: Column, sep: str, h: Column) -> Column:
+def _split_forms(parts: Column, sep: str, ra: Column, rb: Column, first_empty: Column,
+                 second_empty: Column, slash_start: Column) -> Column:
+    """The range written with separator ``sep`` (parts already split), or null."""
     a, b = F.get(parts, 0), F.get(parts, 1)
     two = F.size(parts) == 2
     y4 = r"^\d{4}$"
-    start_yy = F.substring(a, 3, 2).cast("int")
-    short_end = F.concat(F.substring(a, 1, 2), F.lpad(b, 2, "0"))
-    full_date = r"^\d{4}-\d{1,2}-\d{1,2}$"
-    ra, rb = h["ra"], h["rb"]
     none = F.lit(None).cast("string")
     out = F.when(two & a.rlike(y4) & (b == ""), F.struct(_ymd(a).alias("b"), none.alias("e"))).when(
         two & (a == "") & b.rlike(y4), F.struct(none.alias("b"), _ymd(b).alias("e"))
     )
     if sep == "-":
+        start_yy = F.substring(a, 3, 2).cast("int")
+        short_end = F.concat(F.substring(a, 1, 2), F.lpad(b, 2, "0"))
         out = (
             out.when(two & a.rlike(r"^\d{3}$") & (b == ""),
                      F.struct(_ymd(F.concat(a, F.lit("0"))).alias("b"), _ymd(F.concat(a, F.lit("9"))).alias("e")))
@@ -206,55 +197,84 @@ def _split_forms(parts: Column, sep: str, h: Column) -> Column:
         )
     if sep == "/":
         out = (
-            out.when(two & a.rlike(full_date) & b.rlike(r"^\d{1,2}$"),
-                     F.struct(_single(a)["b"].alias("b"),
+            out.when(two & a.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$") & b.rlike(r"^\d{1,2}$"),
+                     F.struct(slash_start.alias("b"),
                               _ymd(F.split_part(a, F.lit("-"), F.lit(1)), F.split_part(a, F.lit("-"), F.lit(2)), b).alias("e")))
             .when(two & a.rlike(r"^\d{1,2}$") & b.rlike(y4), F.struct(_ymd(b, a).alias("b"), _ymd(b, a).alias("e")))
         )
-    halves_ok = (ra["b"].isNotNull() | h["fe"]) & (rb["e"].isNotNull() | h["se"])
+    halves_ok = (ra["b"].isNotNull() | first_empty) & (rb["e"].isNotNull() | second_empty)
     return out.when(halves_ok, F.struct(ra["b"].alias("b"), rb["e"].alias("e")))
 
 
-def _split_range(t: Column) -> Column:
-    """Ranges on '-' (unless a timestamp), else '/', else '..', when the parts are even in number."""
-    def even(sep: str) -> Column:
-        return F.size(F.split(t, re.escape(sep), -1)) % 2 == 0
-
-    return (
-        F.when(even("-") & ~t.rlike(r"T\d{2}:"), _split_with(t, "-"))
-        .when(even("/"), _split_with(t, "/"))
-        .when(even(".."), _split_with(t, ".."))
-    )
+def _range_of(t: Column) -> Column:
+    """struct(b, e) for cleaned date text ``t``.
 
+    Every candidate piece (the whole text, the two sides of 'between', the
+    halves of each separator split) is parsed by one shared single-date
+    expression; the forms below only pick from those results.
+    """
+    splits = F.array(*[F.split(t, re.escape(sep), -1) for sep in _SEPARATORS])
+    return let(splits, lambda sp: _range_from_splits(t, sp))
 
-def parse_date_text(value: Column) -> Column:
-    """Free-text date to struct(begin, end, display) of variable precision.
 
-    Forms, first match wins: two years 'YYYY-YYYY' or 'YYYY/YYYY' (sorted);
-    ranges on '-', '/' or '..' (day ranges, decades like '195-', short end
-    years, 'M/YYYY', open ranges, or two dates); '1920s'; 'between A and B';
-    then one date (ISO, month names, numeric, YYYYMMDD).  Bounds keep their
-    precision (YYYY, YYYY-MM or YYYY-MM-DD); impossible dates give null
-    bounds and the display text stays.
-    """
-    rng = let(clean_date_text(value), _range_of)
-    return F.struct(rng["b"].alias("begin"), rng["e"].alias("end"), utrim(value).alias("display"))
+def _range_from_splits(t: Column, sp: Column) -> Column:
+    between = r"(?i)^between\s+(.+?)\s+and\s+(.+)$"
+    halves = F.array(*[_joined_halves(F.get(sp, i), sep) for i, sep in enumerate(_SEPARATORS)])
+    candidates = F.array(
+        t, _rx(t, between, 1), _rx(t, between, 2), F.get(F.get(sp, 1), 0),
+        *[h for i in range(len(_SEPARATORS)) for h in (F.get(halves, i)["first"], F.get(halves, i)["second"])],
+    )
+    return let(
+        F.struct(F.transform(candidates, _single_body).alias("p"), halves.alias("h")),
+        lambda c: _choose_range(t, sp, c["p"], c["h"]),
+    )
 
 
-def _range_of(t: Column) -> Column:
+def _choose_range(t: Column, sp: Column, parsed: Column, halves: Column) -> Column:
     years = r"^(\d{4})\s*[-/]\s*(\d{4})$"
     between = r"(?i)^between\s+(.+?)\s+and\s+(.+)$"
     y1, y2 = _rx(t, years, 1), _rx(t, years, 2)
-    b1, b2 = _single(_rx(t, between, 1)), _single(_rx(t, between, 2))
-    split = _split_range(t)
-    single = _single(t)
-    return (
+    single, b1, b2, slash_start = (F.get(parsed, i) for i in range(4))
+    forms = []
+    for i, sep in enumerate(_SEPARATORS):
+        parts = F.get(sp, i)
+        h = F.get(halves, i)
+        forms.append((
+            F.size(parts) % 2 == 0,
+            _split_forms(parts, sep, F.get(parsed, 4 + 2 * i), F.get(parsed, 5 + 2 * i),
+                         h["first"] == "", h["second"] == "", slash_start["b"]),
+        ))
+    split = (
+        F.when(forms[0][0] & ~t.rlike(r"T\d{2}:"), forms[0][1])
+        .when(forms[1][0], forms[1][1])
+        .when(forms[2][0], forms[2][1])
+    )
+    return let(split, lambda s: (
         F.when(t.rlike(years), F.struct(_ymd(F.least(y1, y2)).alias("b"), _ymd(F.greatest(y1, y2)).alias("e")))
         .when(t.rlike(between), F.struct(F.least(b1["b"], b2["b"]).alias("b"), F.greatest(b1["e"], b2["e"]).alias("e")))
         .when(t.rlike(r"^\d{3}0s$"), single)
-        .when(split.isNotNull(), split)
+        .when(s.isNotNull(), s)
         .otherwise(single)
-    )
+    ))
+
+
+def parse_date_text(value: Column) -> Column:
+    """Free-text date to struct(begin, end, display) of variable precision.
+
+    Forms, first match wins: two years 'YYYY-YYYY' or 'YYYY/YYYY' (sorted);
+    'between A and B' (sorted); a decade like '1920s'; ranges on '-', '/' or
+    '..' (day ranges, decades like '195-', short end years, 'M/YYYY', open
+    ranges, or two dates); then one date (ISO, month names, numeric,
+    YYYYMMDD).  Bounds keep their precision (YYYY, YYYY-MM or YYYY-MM-DD);
+    impossible dates give null bounds and the display text stays.
+    """
+    return let(value, lambda v: let(
+        _range_of_clean(v), lambda r: F.struct(r["b"].alias("begin"), r["e"].alias("end"), utrim(v).alias("display"))
+    ))
+
+
+def _range_of_clean(v: Column) -> Column:
+    return let(clean_date_text(v), _range_of)
 
 
 def normalize_dates(df: DataFrame, field: str = "date", target: str | None = None, earliest: bool = False) -> DataFrame:

@@ -28,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "shelfmark", **conf
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
     }
+    if master and master.startswith("local"):
+        # In local mode every task runs inside the driver JVM; Spark's 1 GB default is too small.
+        defaults["spark.driver.memory"] = "8g"
     defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)
