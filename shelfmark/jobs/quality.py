@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import publishing, quality, summaries
+from shelfmark.operators import publishing, quality, summaries, validation
 from shelfmark.session import output_dir
 from shelfmark.sources.tables import read_table
 
@@ -75,3 +75,65 @@ def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
     return quality.conform_report(records, target)
 
 
+def compare_to_baseline(spark: SparkSession, root: str, mode: str | None = None, min_level: str = "WARNING") -> DataFrame:
+    """Field-by-field findings of the new mapping against the published index.
+
+    Each field keeps its own comparison mode unless ``mode`` overrides it;
+    findings below ``min_level`` are left out.
+    """
+    return validation.compare_to_baseline(
+        read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"), mode=mode, min_level=min_level
+    )
+
+
+def compare_with_tolerance(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline findings with known, accepted differences named in ``accepted_by``."""
+    return validation.compare_with_tolerance(read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))
+
+
+def change_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Changes between published and new records grouped by edit signature and classed."""
+    changes = validation.field_changes(read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))
+    return validation.change_patterns(changes)
+
+
+def collection_qa_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection: dropped and new ids, missing required fields and change patterns."""
+    records = read_table(spark, root, "mapped_records")
+    index = read_table(spark, root, "index_docs")
+    totals = records.groupBy("collection_id").agg(F.countDistinct("harvest_id").cast("bigint").alias("records"))
+    patterns = validation.change_patterns(validation.field_changes(records, index))
+    return validation.qa_report(quality.diff_ids(records, index), quality.missing_fields(records), patterns, totals)
+
+
+def validate_collections(spark: SparkSession, root: str, mapper_type: str | None = None) -> DataFrame:
+    """Validate ready collections (of one mapper type, or all when None).
+
+    Their records are checked against the required-field rules and compared
+    with the published baseline.  The findings are written as quoted CSV
+    files, one folder per mapper type and collection, sorted by harvest id,
+    and returned.
+    """
+    collections = read_table(spark, root, "collections").filter(F.col("ready"))
+    if mapper_type is not None:
+        collections = collections.filter(F.col("mapper_type") == mapper_type)
+    chosen = collections.select(F.col("id").alias("collection_id"), "mapper_type")
+    records = read_table(spark, root, "mapped_records").join(chosen.select("collection_id"), "collection_id", "left_semi")
+    constraint = quality.check_constraints(records).select(
+        "harvest_id", "collection_id", "field", "level", F.col("rule").alias("kind"),
+        F.lit("constraint").alias("check"), F.lit(None).cast("string").alias("detail"),
+    )
+    baseline = validation.compare_to_baseline(records, read_table(spark, root, "index_docs")).select(
+        "harvest_id", "collection_id", "field", "level", "kind", F.lit("baseline").alias("check"),
+        F.concat_ws(" != ", "candidate", "baseline").alias("detail"),
+    )
+    findings = constraint.unionByName(baseline).join(chosen, "collection_id")
+    out = findings.select("mapper_type", "collection_id", "harvest_id", "check", "field", "level", "kind", "detail")
+    (
+        out.repartition("mapper_type", "collection_id")
+        .sortWithinPartitions("mapper_type", "collection_id", "harvest_id", "check", "field", "kind")
+        .write.mode("overwrite").partitionBy("mapper_type", "collection_id")
+        .option("header", True).option("quoteAll", True).option("escape", '"')
+        .csv(output_dir(spark, "validation"))
+    )
+    return out
