@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by broadcast_if_small.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Meant for lookup tables that do not grow with the data (the collection
+    registry, vocabularies).  Their row count is checked first, since a
+    hint on a table that has grown would ship it whole to every executor;
+    above the limit the side is returned unchanged and Spark's adaptive
+    execution chooses the join (sort-merge, with skewed partitions split).
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

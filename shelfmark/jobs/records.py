@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import cleaning, dates, identity, registry, summaries, vocabulary
+from shelfmark.operators import cleaning, dates, enrichment, identity, registry, summaries, vocabulary
 from shelfmark.operators import structure
 from shelfmark.sources.tables import read_table
 
@@ -184,3 +184,9 @@ def lookup_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Language codes substituted by their names through the shipped ISO 639 table; other values stay."""
     df = _records(spark, root).select(*KEY, "language")
     return vocabulary.lookup_vocabulary(df, "language", vocabulary.language_table(spark))
+
+
+def enrich_collection_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every collection's ordered enrichment steps from the registry applied to its records."""
+    out = enrichment.enrich_records(_records(spark, root), read_table(spark, root, "collections"))
+    return out.select(*KEY, "collection_id", *enrichment.LIST_FIELDS, "date_ranges", "skipped_steps")

@@ -64,7 +64,8 @@ def attach_registry(records: DataFrame, collections: DataFrame) -> DataFrame:
     return records.join(registry_fields(collections), "collection_id", "left")
 
 
-def _registry_defaults(collections: DataFrame) -> DataFrame:
+def registry_defaults(collections: DataFrame) -> DataFrame:
+    """Per collection id (``_reg_id``): default rights list and DCMI type list from the registry."""
     label = F.try_element_at(_literal_map(RIGHTS_STATUS_LABELS), F.col("rights_status"))
     parts = F.filter(F.array(utrim(label), utrim(F.col("rights_statement"))), lambda x: x.isNotNull() & (x != ""))
     rights = F.when(F.size(parts) > 0, parts).otherwise(F.array(F.lit(DEFAULT_RIGHTS)))
@@ -88,7 +89,7 @@ def fill_defaults(records: DataFrame, collections: DataFrame, title_default: str
     type when it names a DCMI type; an empty title becomes 'Title unknown'.
     Records of a collection missing from the registry keep their fields.
     """
-    joined = records.join(_registry_defaults(collections), F.col("collection_id") == F.col("_reg_id"), "left")
+    joined = records.join(registry_defaults(collections), F.col("collection_id") == F.col("_reg_id"), "left")
     has_reg = F.col("_reg_id").isNotNull()
     return joined.withColumns(
         {

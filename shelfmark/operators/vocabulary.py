@@ -76,11 +76,22 @@ def type_term(value: Column) -> Column:
     return F.when(is_uri, v).otherwise(F.regexp_replace(v, "s$", ""))
 
 
-def classify_type(types: Column, formats: Column) -> Column:
+def type_maps() -> dict[str, Column]:
+    """The type vocabularies as literal map columns, by the names ``classify_type`` accepts."""
+    return {"_type_terms": _map(TYPE_TERMS), "_multi_type_terms": _map(MULTI_TYPE_TERMS), "_format_terms": _map(FORMAT_TERMS)}
+
+
+def classify_type(types: Column, formats: Column, maps: dict[str, Column] | None = None) -> Column:
     """Resource types of a record: the first type value found in the vocabulary,
     else the first format that names a type, else null.  'mixed material'
-    gives two types."""
-    terms, multi, fmts = _map(TYPE_TERMS), _map(MULTI_TYPE_TERMS), _map(FORMAT_TERMS)
+    gives two types.
+
+    ``maps`` may name columns already holding the vocabularies (see
+    ``type_maps``), so a plan that classifies many times refers to them
+    instead of repeating the literals.
+    """
+    m = maps or type_maps()
+    terms, multi, fmts = m["_type_terms"], m["_multi_type_terms"], m["_format_terms"]
 
     def one(x: Column) -> Column:
         t = type_term(x)
@@ -124,7 +135,13 @@ def language_maps(languages: list[tuple] = LANGUAGES) -> tuple[Column, Column, C
     return code_map, name_map, F.array(*[F.lit(n.lower()) for n in names])
 
 
-def resolve_language(values: Column, languages: list[tuple] = LANGUAGES) -> Column:
+def language_map_columns(languages: list[tuple] = LANGUAGES) -> dict[str, Column]:
+    """The language vocabulary as literal map columns, by the names ``resolve_language`` accepts."""
+    code_map, name_map, name_list = language_maps(languages)
+    return {"_lang_codes": code_map, "_lang_names": name_map, "_lang_name_list": name_list}
+
+
+def resolve_language(values: Column, languages: list[tuple] = LANGUAGES, maps: dict[str, Column] | None = None) -> Column:
     """Languages of a record as (code, name) pairs.
 
     Each value tries, in order: an ISO 639 code as given, the code cleaned
@@ -133,7 +150,8 @@ def resolve_language(values: Column, languages: list[tuple] = LANGUAGES) -> Colu
     nothing are dropped unless no value matches, when they are kept with a
     null code.  Results are de-duplicated.
     """
-    code_map, name_map, name_list = language_maps(languages)
+    m = maps or language_map_columns(languages)
+    code_map, name_map, name_list = m["_lang_codes"], m["_lang_names"], m["_lang_name_list"]
 
     def resolve(x: Column) -> Column:
         v = F.lower(utrim(x))
