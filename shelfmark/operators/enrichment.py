@@ -159,90 +159,83 @@ def _target(args: Column) -> Column:
     return F.coalesce(args["field"], args["prop"], args["dest"])
 
 
-def _with_variant_ids(reg: DataFrame, variants: dict[int, list]) -> DataFrame:
-    """Add ``_vix`` to the registry side: per step position, the index of the
-    collection's variant in ``variants[pos]`` (-1 past its last step).
+# Steps that read or write the field named by their arguments.
+TARGETED_STEPS = {"drop_long_values", "capitalize_value", "cleanup_value", "shred", "replace_regex", "set_prop",
+                  "copy_prop", "required_values_from_collection_registry"}
 
-    The variant list is a small table joined to the exploded steps of the
-    small registry, then gathered back in position order.
-    """
-    spark = reg.sparkSession
-    table = spark.createDataFrame(
-        [(pos, name, target, source, vid) for pos, vs in variants.items() for vid, (name, target, source) in enumerate(vs)],
-        "_pos int, _name string, _target string, _source string, _vid int",
-    )
-    steps = reg.select("_cid", F.posexplode("_steps").alias("_pos", "_s")).select(
-        "_cid", "_pos", F.col("_s.op").alias("_name"), _target(F.col("_s.args")).alias("_target"),
-        F.col("_s.args")["src"].alias("_source"),
+
+def _pick(name: Column, fields: list[str]) -> Column:
+    """The current value of the list field whose name is in ``name``."""
+    case = None
+    for f in fields:
+        case = F.when(name == f, F.col(f)) if case is None else case.when(name == f, F.col(f))
+    return case if case is not None else F.lit(None).cast("array<string>")
+
+
+def _cleanup_by_target(sel: Column, target: Column) -> Column:
+    def tidy(quotes: bool, dot: bool) -> Column:
+        return F.transform(sel, lambda x: F.when(x.isNotNull(), tidy_punctuation(x, quotes, dot)))
+
+    return (
+        F.when(target == "description", sel)
+        .when(target == "title", tidy(True, False))
+        .when(target.isin("format", "extent", "rights", "spatial"), tidy(False, True))
+        .otherwise(tidy(False, False))
     )
-    keyed = steps.join(
-        table,
-        (steps["_pos"] == table["_pos"]) & (steps["_name"] == table["_name"])
-        & steps["_target"].eqNullSafe(table["_target"]) & steps["_source"].eqNullSafe(table["_source"]),
-    ).select(steps["_cid"], steps["_pos"], "_vid")
-    width = max(variants) + 1 if variants else 0
-    gathered = keyed.groupBy("_cid").agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_vid"))).alias("_m"))
-    vix = F.array(*[F.coalesce(F.try_element_at(F.col("_m"), F.lit(p)), F.lit(-1)) for p in range(width)]) if width else F.array().cast("array<int>")
-    return reg.join(gathered, "_cid", "left").withColumn("_vix", vix).drop("_m")
-
-
-def _position_updates(pos: int, variants: list, fields: list[str], cache: dict) -> dict[str, list[tuple[Column, Column]]]:
-    """(condition, new value) branches per field for one step position.
-
-    Conditions compare the record's precomputed variant index, an integer,
-    so a row pays one comparison per branch and evaluates one branch value.
-    A variant's value expressions do not depend on the position except
-    through the step arguments, read from the current position's column, so
-    they are built once and reused (``cache``).
+
+
+def _targeted_values() -> dict[str, Column]:
+    """New value of the targeted field, per step name, in terms of the current position's columns."""
+    args, sel, tgt = F.col("_args"), F.col("_sel"), F.col("_tgt")
+    default = (F.when(tgt == "rights", F.col("_reg_rights")).when(tgt == "type", F.col("_reg_type"))
+               .when(tgt == "title", F.array(F.lit("Title unknown"))))
+    values = {
+        "drop_long_values": _drop_long(sel),
+        "capitalize_value": F.transform(sel, lambda x: upper_first(x)),
+        "cleanup_value": _cleanup_by_target(sel, tgt),
+        "shred": _shred(sel),
+        "replace_regex": F.transform(sel, lambda x: utrim(F.regexp_replace(x, args["regex"], F.coalesce(args["new"], F.lit(""))))),
+        "set_prop": F.array(args["value"]),
+        "copy_prop": concat_lists(sel, F.col("_srcv")),
+        "required_values_from_collection_registry": F.when(
+            tgt.isin("rights", "type", "title"), _registry_value(sel, default, args["mode"])).otherwise(sel),
+    }
+    return values
+
+
+def _targeted_result(ops: set[str], cache: dict) -> Column | None:
+    """New value of the targeted field for the step at the current position."""
+    if "targeted" not in cache:
+        cache["targeted"] = _targeted_values()
+    values = cache["targeted"]
+    op = F.col("_op")
+    case = None
+    for name in sorted(ops & TARGETED_STEPS):
+        case = F.when(op == name, values[name]) if case is None else case.when(op == name, values[name])
+    return case
+
+
+def _global_updates(ops: set[str], fields: list[str], cache: dict) -> dict[str, list[tuple[Column, Column]]]:
+    """(condition, value) branches of steps that act on fixed fields, per field.
+
+    The branches read only the current position's generic columns, so each
+    step's branches are built once and reused at every position.
     """
-    vix = F.get(F.col("_vix"), pos)
     up: dict[str, list] = defaultdict(list)
-    for vid, variant in enumerate(variants):
-        hit = vix == vid
-        key = (variant, pos if variant[0] in ARG_STEPS else None)
-        if key not in cache:
-            cache[key] = _variant_values(pos, variant, fields)
-        for field, value in cache[key]:
-            up[field].append((hit, value))
+    for name in sorted(ops):
+        if name not in cache:
+            cache[name] = _step_branches(name, fields)
+        for field, branch in cache[name]:
+            up[field].append(branch)
     return up
 
 
-# Steps whose value reads the step's own arguments (so depends on the position).
-ARG_STEPS = {"replace_regex", "set_prop", "required_values_from_collection_registry"}
-
-
-def _variant_values(pos: int, variant: tuple, fields: list[str]) -> list[tuple[str, Column]]:
-    """New (field, value) pairs of one step variant."""
-    name, target, source = variant
-    args = F.get(F.col("_steps"), pos)["args"]
+def _step_branches(name: str, fields: list[str]) -> list[tuple[str, tuple[Column, Column]]]:
+    op = F.col("_op")
     up: dict[str, list] = defaultdict(list)
-    known_fields = set(fields)
-    hit = None
+    hit = op == name
     if True:
-        if name in FIELD_STEPS and target not in known_fields:
-            return []
-        if name == "drop_long_values":
-            up[target].append((hit, _drop_long(F.col(target))))
-        elif name == "capitalize_value":
-            up[target].append((hit, F.transform(target, lambda x: upper_first(x))))
-        elif name == "cleanup_value":
-            up[target].append((hit, _cleanup(F.col(target), target)))
-        elif name == "shred":
-            up[target].append((hit, _shred(F.col(target))))
-        elif name == "replace_regex":
-            up[target].append((hit, F.transform(
-                target, lambda x: utrim(F.regexp_replace(x, args["regex"], F.coalesce(args["new"], F.lit("")))))))
-        elif name == "enrich_date":
-            up["_date_src"].append((hit, F.col(target)))
-            up["_date_earliest"].append((hit, F.lit(False)))
-        elif name == "enrich_earliest_date":
-            up["_date_src"].append((hit, F.col("date")))
-            up["_date_earliest"].append((hit, F.lit(True)))
-        elif name == "set_prop" and target in known_fields:
-            up[target].append((hit, F.array(args["value"])))
-        elif name == "copy_prop" and target in known_fields and source in known_fields:
-            up[target].append((hit, concat_lists(target, source)))
-        elif name == "enrich_format":
+        if name == "enrich_format":
             fmt, typ = _formats(F.col("format"), F.col("type"))
             up["format"].append((hit, fmt))
             up["type"].append((hit, typ))
@@ -256,7 +249,8 @@ def _variant_values(pos: int, variant: tuple, fields: list[str]) -> list[tuple[s
             for f in MARKUP_FIELDS:
                 up[f].append((hit, F.transform(f, lambda x: strip_markup(x))))
         elif name == "enrich_type":
-            up["type"].append((hit, vocabulary.classify_type(F.col("type"), F.col("format"), maps={k: F.col(k) for k in ("_type_terms", "_multi_type_terms", "_format_terms")})))
+            maps = {k: F.col(k) for k in ("_type_terms", "_multi_type_terms", "_format_terms")}
+            up["type"].append((hit, vocabulary.classify_type(F.col("type"), F.col("format"), maps=maps)))
         elif name == "filter_fields":
             for f in fields:
                 up[f].append((hit, null_if_empty(F.filter(f, lambda x: x.isNotNull() & (x != "")))))
@@ -269,13 +263,46 @@ def _variant_values(pos: int, variant: tuple, fields: list[str]) -> list[tuple[s
             up["temporal"].append((hit, temporal))
         elif name == "lookup":
             up["language"].append((hit, _lookup_languages(F.col("language"))))
-        elif name == "required_values_from_collection_registry" and target in ("rights", "type", "title"):
-            default = {"rights": F.col("_reg_rights"), "type": F.col("_reg_type"),
-                       "title": F.array(F.lit("Title unknown"))}[target]
-            up[target].append((hit, _registry_value(F.col(target), default, args["mode"])))
-        elif name not in KNOWN_STEPS:
-            up["skipped_steps"].append((hit, F.concat("skipped_steps", F.array(F.lit(name)))))
-    return [(f, v) for f, pairs in up.items() for _, v in pairs]
+        elif name == "enrich_date":
+            up["_date_src"].append((hit, F.col("_sel")))
+            up["_date_earliest"].append((hit, F.lit(False)))
+        elif name == "enrich_earliest_date":
+            up["_date_src"].append((hit, F.col("date")))
+            up["_date_earliest"].append((hit, F.lit(True)))
+    return [(f, b) for f, bs in up.items() for b in bs]
+
+
+def _apply_position(df: DataFrame, pos: int, variants: list, fields: list[str], cache: dict) -> DataFrame:
+    """One step position as a few projections whose size depends only on which
+    step names occur there, not on how many collections use them."""
+    ops = {v[0] for v in variants}
+    targets = {v[1] for v in variants if v[0] in TARGETED_STEPS | {"enrich_date"} and v[1] in fields}
+    sources = {v[2] for v in variants if v[0] == "copy_prop" and v[2] in fields}
+    step = F.get(F.col("_steps"), pos)
+    df = df.withColumns({"_op": step["op"], "_args": step["args"], "_tgt": _target(step["args"]),
+                         "_src": step["args"]["src"]})
+    picked = {"_sel": _pick(F.col("_tgt"), sorted(targets))}
+    if sources:
+        picked["_srcv"] = _pick(F.col("_src"), sorted(sources))
+    df = df.withColumns(picked)
+    targeted = _targeted_result(ops, cache)
+    if targeted is not None:
+        df = df.withColumn("_res", targeted)
+    updates = _global_updates(ops, fields, cache)
+    if targeted is not None:
+        routed = F.col("_op").isin(*sorted(ops & TARGETED_STEPS))
+        for f in sorted(targets):
+            updates[f].insert(0, (routed & (F.col("_tgt") == f), F.col("_res")))
+    unknown = sorted(ops - KNOWN_STEPS)
+    if unknown:
+        updates["skipped_steps"].append((F.col("_op").isin(*unknown), F.concat("skipped_steps", F.array("_op"))))
+    exprs = {}
+    for field, branches in updates.items():
+        case = None
+        for cond, value in branches:
+            case = F.when(cond, value) if case is None else case.when(cond, value)
+        exprs[field] = case.otherwise(F.col(field))
+    return df.withColumns(exprs) if exprs else df
 
 
 def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown: bool = False) -> DataFrame:
@@ -284,9 +311,9 @@ def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown:
     Adds ``date_ranges`` (parsed dates, when a date step ran) and
     ``skipped_steps`` (unknown step names, in order).  Records of a
     collection missing from the registry pass through unchanged.  The
-    registry side (steps, variant indexes, defaults) is broadcast when
-    small enough, so the records are not shuffled by collection, whose
-    sizes are very uneven.
+    registry side (steps, defaults, vocabularies) is broadcast when small
+    enough, so the records are not shuffled by collection, whose sizes are
+    very uneven.
     """
     variants = step_variants(collections)
     if fail_on_unknown:
@@ -295,15 +322,11 @@ def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown:
             raise ValueError(f"unknown enrichment steps: {unknown}")
     fields = [f for f in LIST_FIELDS if f in records.columns]
     reg = (
-        _with_variant_ids(collections.select(F.col("id").alias("_cid"), _steps_of_registry().alias("_steps")), variants)
-        .withColumns(_vocabulary_columns())
+        collections.select(F.col("id").alias("_cid"), _steps_of_registry().alias("_steps"))
         .join(registry_defaults(collections), F.col("_cid") == F.col("_reg_id"))
         .drop("_reg_id")
+        .withColumns(_vocabulary_columns())
     )
-    # The registry side is small; materialising it first keeps its little
-    # stages out of the large query, which adaptive execution would
-    # otherwise re-optimise after each of them.
-    reg = reg.cache()
     df = records.join(broadcast_if_small(reg), F.col("collection_id") == F.col("_cid"), "left").drop("_cid").withColumns({
         "_date_src": F.lit(None).cast("array<string>"),
         "_date_earliest": F.lit(False),
@@ -311,16 +334,9 @@ def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown:
     })
     cache: dict = {}
     for pos in sorted(variants):
-        updates = _position_updates(pos, variants[pos], fields, cache)
-        exprs = {}
-        for field, branches in updates.items():
-            case = None
-            for cond, value in branches:
-                case = F.when(cond, value) if case is None else case.when(cond, value)
-            exprs[field] = case.otherwise(F.col(field))
-        if exprs:
-            df = df.withColumns(exprs)
+        df = _apply_position(df, pos, variants[pos], fields, cache)
     df = dates.normalize_dates(df, "_date_src", "_ranges")
     df = df.withColumn(
         "date_ranges", F.when(F.col("_date_earliest"), F.slice("_ranges", 1, 1)).otherwise(F.col("_ranges")))
-    return df.drop("_steps", "_vix", "_reg_rights", "_reg_type", "_date_src", "_date_earliest", "_ranges", *VOCABULARY_COLUMNS)
+    return df.drop("_steps", "_reg_rights", "_reg_type", "_date_src", "_date_earliest", "_ranges", "_op", "_args",
+                   "_tgt", "_src", "_sel", "_srcv", "_res", *VOCABULARY_COLUMNS)
