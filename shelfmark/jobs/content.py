@@ -58,3 +58,18 @@ def assemble_ocr_text(spark: SparkSession, root: str, min_confidence: float = 50
     return content.assemble_ocr_text(read_table(spark, root, "ocr_blocks"), min_confidence)
 
 
+
+
+def harvest_record_content(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
+    """Every record's media and thumbnail: requested, cache-checked, stored and described.
+
+    The per-record content table is written beside the other content outputs.
+    """
+    now = now or datetime(2026, 12, 31, tzinfo=timezone.utc)
+    out = content.record_content(
+        read_table(spark, root, "mapped_records"), read_table(spark, root, "content_cache"),
+        read_table(spark, root, "file_blobs"), read_table(spark, root, "probes"), now,
+    )
+    path = output_dir(spark, "record_content")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import publishing, structure, versions
+from shelfmark.operators import documents, publishing, structure, versions
 from shelfmark.session import output_dir
 from shelfmark.sources.tables import read_table
 
@@ -82,3 +82,17 @@ def merge_component_records(spark: SparkSession, root: str, now: str = "2027-01-
 def flatten_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """Every component record of the asset folder tree with its top record and position."""
     return structure.flatten_hierarchy(read_table(spark, root, "nodes"))
+
+
+def build_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Search documents of every current record, written as the staged document table."""
+    rows = structure.current_rows(read_table(spark, root, "mapped_records"))
+    docs = documents.to_search_documents(rows, read_table(spark, root, "collections"))
+    cols = [
+        "id", "harvest_id", "collection_id", "version", "title", "creator", "subject", "type", "date", "description",
+        "rights", "language", "coverage", "facet_decade", "sort_title", "sort_date_start", "sort_date_end", "url_item",
+        "data_provider", "collection_data", "repository_data", "campus_data",
+    ]
+    path = output_dir(spark, "documents", "staged")
+    docs.select(*cols).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import cleaning, dates, enrichment, identity, registry, summaries, vocabulary
+from shelfmark.operators import cleaning, dates, documents, enrichment, identity, registry, summaries, vocabulary
 from shelfmark.operators import structure
 from shelfmark.sources.tables import read_table
 
@@ -190,3 +190,8 @@ def enrich_collection_records(spark: SparkSession, root: str) -> DataFrame:
     """Every collection's ordered enrichment steps from the registry applied to its records."""
     out = enrichment.enrich_records(_records(spark, root), read_table(spark, root, "collections"))
     return out.select(*KEY, "collection_id", *enrichment.LIST_FIELDS, "date_ranges", "skipped_steps")
+
+
+def unpack_json_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the descriptive fields that hold JSON, parsed; invalid JSON stays text."""
+    return documents.unpack_json_fields(_records(spark, root), enrichment.LIST_FIELDS)

@@ -219,3 +219,42 @@ def assemble_ocr_text(blocks: DataFrame, min_confidence: float = 50.0) -> DataFr
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
     )
+
+
+def record_content(records: DataFrame, cache: DataFrame, blobs: DataFrame, probes: DataFrame, now: datetime) -> DataFrame:
+    """Media and thumbnail of every record: requested, checked against the
+    cache, and described as stored.
+
+    Each request is 'rejected' (credentials over plain HTTP), 'reuse' (a
+    valid cached file: its path and checksum) or 'fetch' (the downloaded
+    bytes give checksum, size and storage path, as in the manifest).  The
+    result has one row per record (harvest_id, mapped_at) with a ``media``
+    and a ``thumbnail`` struct; each record has at most two requests, so
+    the regrouping never gathers more than two rows per key.
+    """
+    keep = ["harvest_id", "mapped_at", "collection_id"]
+    reqs = content_requests(records, keep)
+    decisions = plan_content_refresh(refresh_requests(records), cache, probes, now)
+    decided = reqs.join(decisions, ["collection_id", "url", "component"], "left")
+    fetch = decided.filter(~F.col("rejected") & ~F.coalesce(F.col("hit"), F.lit(False))).drop("hit", "cache_path", "md5")
+    fetched = content_manifest(fetch, blobs).select(
+        *keep, "component", "url", F.lit("fetch").alias("action"), "path", "md5", "size", F.col("stored_mimetype").alias("mimetype")
+    )
+    reused = decided.filter(~F.col("rejected") & F.coalesce(F.col("hit"), F.lit(False))).select(
+        *keep, "component", "url", F.lit("reuse").alias("action"), F.col("cache_path").alias("path"), "md5",
+        F.lit(None).cast("bigint").alias("size"), "mimetype",
+    )
+    rejected = decided.filter(F.col("rejected")).select(
+        *keep, "component", "url", F.lit("rejected").alias("action"), F.lit(None).cast("string").alias("path"),
+        F.lit(None).cast("string").alias("md5"), F.lit(None).cast("bigint").alias("size"), "mimetype",
+    )
+    unfetched = fetch.join(blob_digests(blobs).select("url"), "url", "left_anti").select(
+        *keep, "component", "url", F.lit("missing").alias("action"), F.lit(None).cast("string").alias("path"),
+        F.lit(None).cast("string").alias("md5"), F.lit(None).cast("bigint").alias("size"), "mimetype",
+    )
+    parts = fetched.unionByName(reused).unionByName(rejected).unionByName(unfetched)
+    item = F.struct("url", "action", "path", "md5", "size", "mimetype")
+    return parts.groupBy(*keep).agg(
+        F.max(F.when(F.col("component") == "media", item)).alias("media"),
+        F.max(F.when(F.col("component") == "thumbnail", item)).alias("thumbnail"),
+    )
