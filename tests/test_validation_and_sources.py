@@ -200,3 +200,24 @@ def test_legacy_keys_and_registry_ids(spark):
     row = df.select(documents.registry_id(F.col("u")).alias("id"), documents.double_colon_key(F.col("k")).alias("key")).first()
     assert row.id == "26"
     assert row.key == "abc::Name: with colon::26"
+
+
+def test_extract_json_ld_from_listed_pages(spark):
+    sitemaps = spark.createDataFrame(
+        [(1, "<urlset><url><loc> http://x/a </loc></url><url><loc>http://x/b</loc></url><url><loc>http://x/c</loc></url></urlset>")],
+        "collection_id bigint, body string",
+    )
+    html = spark.createDataFrame(
+        [
+            ("http://x/a", '<script type="application/ld+json">{"wrong": 1}</script>'
+                           '<script id="rec" type="application/ld+json">{"name": "A"}</script>'),
+            ("http://x/b", '<script id="rec" type="application/ld+json">{broken</script>'),
+        ],
+        "url string, html string",
+    )
+    from shelfmark.sources.json_pages import extract_json_ld
+
+    got = {r.url: r.name for r in extract_json_ld(sitemaps, html, "rec").select(
+        "url", F.try_variant_get("record", "$.name", "string").alias("name")).collect()}
+    # page c is listed but was never fetched; page b holds invalid JSON
+    assert got == {"http://x/a": "A", "http://x/b": None, "http://x/c": None}
