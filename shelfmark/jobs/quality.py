@@ -129,8 +129,10 @@ def validate_collections(spark: SparkSession, root: str, mapper_type: str | None
     )
     findings = constraint.unionByName(baseline).join(chosen, "collection_id")
     out = findings.select("mapper_type", "collection_id", "harvest_id", "check", "field", "level", "kind", "detail")
+    # Range partitioning on (mapper type, collection, harvest id) splits a very large collection
+    # over several tasks; its part files then hold consecutive harvest-id ranges, each sorted.
     (
-        out.repartition("mapper_type", "collection_id")
+        out.repartitionByRange("mapper_type", "collection_id", "harvest_id")
         .sortWithinPartitions("mapper_type", "collection_id", "harvest_id", "check", "field", "kind")
         .write.mode("overwrite").partitionBy("mapper_type", "collection_id")
         .option("header", True).option("quoteAll", True).option("escape", '"')
