@@ -264,7 +264,8 @@ def _step_branches(name: str, fields: list[str]) -> list[tuple[str, tuple[Column
         elif name == "lookup":
             up["language"].append((hit, _lookup_languages(F.col("language"))))
         elif name == "enrich_date":
-            up["_date_src"].append((hit, F.col("_sel")))
+            # the field argument is optional; without it the step parses ``date``
+            up["_date_src"].append((hit, F.when(F.col("_tgt").isNull(), F.col("date")).otherwise(F.col("_sel"))))
             up["_date_earliest"].append((hit, F.lit(False)))
         elif name == "enrich_earliest_date":
             up["_date_src"].append((hit, F.col("date")))
