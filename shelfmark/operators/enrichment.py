@@ -280,12 +280,12 @@ def _apply_position(df: DataFrame, pos: int, variants: list, fields: list[str],
     targets = {v[1] for v in variants if v[0] in TARGETED_STEPS | {"enrich_date"} and v[1] in fields}
     sources = {v[2] for v in variants if v[0] == "copy_prop" and v[2] in fields}
     step = F.get(F.col("_steps"), pos)
-    df = df.withColumns({"_op": step["op"], "_args": step["args"], "_tgt": _target(step["args"]),
-                         "_src": step["args"]["src"]})
-    picked = {"_sel": _pick(F.col("_tgt"), sorted(targets))}
+    target = _target(step["args"])
+    current = {"_op": step["op"], "_args": step["args"], "_tgt": target, "_src": step["args"]["src"],
+               "_sel": _pick(target, sorted(targets))}
     if sources:
-        picked["_srcv"] = _pick(F.col("_src"), sorted(sources))
-    df = df.withColumns(picked)
+        current["_srcv"] = _pick(step["args"]["src"], sorted(sources))
+    df = df.withColumns(current)
     targeted = _targeted_result(ops, cache)
     if targeted is not None:
         df = df.withColumn("_res", targeted)
