@@ -27,10 +27,17 @@ def child_version(parent_version, stage: str, stamp: str):
     return F.concat_ws("/", parent_version, F.lit(stage), F.lit(stamp))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it holds."""
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], spread: str | None = None) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions it holds.
+
+    Rows are first range-partitioned on the partition columns (then
+    ``spread``), so each task writes a few contiguous partition folders
+    instead of a small file into every one; ``spread`` lets one very large
+    partition value be split over several tasks.
+    """
+    keys = [*partition_cols, *([spread] if spread and spread in df.columns else [])]
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(*keys).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -44,7 +51,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -
 
 def write_records_snapshot(records: DataFrame, path: str) -> None:
     """Store records partitioned by collection and version (replacing those versions)."""
-    write_partitioned(records, path, ["collection_id", "version"])
+    write_partitioned(records, path, ["collection_id", "version"], spread="harvest_id")
 
 
 def record_lineage(lineage: DataFrame, path: str) -> None:
