@@ -91,9 +91,21 @@ def compare_with_tolerance(spark: SparkSession, root: str) -> DataFrame:
     return validation.compare_with_tolerance(read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))
 
 
+def _stored_field_changes(spark: SparkSession, records: DataFrame, index: DataFrame) -> DataFrame:
+    """Field changes written once as a table in the shared folder and read back.
+
+    The grouping reads the changes several times (pairs, totals,
+    exceptions); the written table saves recomputing the join of records
+    and index for each, and cuts the lineage.
+    """
+    path = output_dir(spark, "field_changes")
+    validation.field_changes(records, index).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def change_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Changes between published and new records grouped by edit signature and classed."""
-    changes = validation.field_changes(read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))
+    changes = _stored_field_changes(spark, read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))
     return validation.change_patterns(changes)
 
 
@@ -102,7 +114,7 @@ def collection_qa_report(spark: SparkSession, root: str) -> DataFrame:
     records = read_table(spark, root, "mapped_records")
     index = read_table(spark, root, "index_docs")
     totals = records.groupBy("collection_id").agg(F.countDistinct("harvest_id").cast("bigint").alias("records"))
-    patterns = validation.change_patterns(validation.field_changes(records, index))
+    patterns = validation.change_patterns(_stored_field_changes(spark, records, index))
     return validation.qa_report(quality.diff_ids(records, index), quality.missing_fields(records), patterns, totals)
 
 

@@ -312,7 +312,8 @@ def change_patterns(changes: DataFrame, examples: int = 3) -> DataFrame:
     'all', in at least 80% 'most', in two or more 'multiple', otherwise
     'record-specific'.  ``examples`` lists up to three records carrying the
     change (smallest harvest ids); for 'most', ``exceptions`` lists up to
-    three changed records lacking it.
+    three changed records lacking it.  ``changes`` is read several times, so
+    pass a stored table rather than a computed plan.
     """
     distinct_pairs = changes.select("field", "old", "new").distinct()
     signed_pairs = distinct_pairs.withColumn(
