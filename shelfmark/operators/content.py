@@ -13,6 +13,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.session import shared_dir
+
 # Image types that are stored as JPEG 2000 derivatives.
 JP2_SOURCE_TYPES = ["image/jpeg", "image/gif", "image/tiff", "image/png", "image/jp2", "image/jpx", "image/jpm"]
 
@@ -235,7 +237,10 @@ def record_content(records: DataFrame, cache: DataFrame, blobs: DataFrame, probe
     keep = ["harvest_id", "mapped_at", "collection_id"]
     reqs = content_requests(records, keep)
     decisions = plan_content_refresh(refresh_requests(records), cache, probes, now)
-    decided = reqs.join(decisions, ["collection_id", "url", "component"], "left")
+    # The decided requests feed four branches; a reliable checkpoint (in the
+    # session's shared checkpoint folder) computes them once.
+    shared_dir(records.sparkSession)
+    decided = reqs.join(decisions, ["collection_id", "url", "component"], "left").checkpoint()
     fetch = decided.filter(~F.col("rejected") & ~F.coalesce(F.col("hit"), F.lit(False))).drop("hit", "cache_path", "md5")
     fetched = content_manifest(fetch, blobs).select(
         *keep, "component", "url", F.lit("fetch").alias("action"), "path", "md5", "size", F.col("stored_mimetype").alias("mimetype")

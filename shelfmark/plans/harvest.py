@@ -54,7 +54,11 @@ def harvest_collection(spark: SparkSession, root: str, collection_id: int = 285,
     parsed = parse_oai_records(latest_version_pages(pages), HARVESTED_ELEMENTS)
     mapped = _complete_mapping(map_oai_collection(parsed), now)
     registry = read_table(spark, root, "collections").filter(F.col("id") == collection_id)
-    enriched = enrichment.enrich_records(mapped, registry)
+    stamp = now.strftime("%Y%m%dT%H%M%S")
+    # Content and component merging both read the enriched records: store them once.
+    enriched_path = output_dir(spark, "harvests", str(collection_id), stamp, "enriched")
+    enrichment.enrich_records(mapped, registry).write.mode("overwrite").parquet(enriched_path)
+    enriched = spark.read.parquet(enriched_path)
     attached = content.record_content(
         enriched, read_table(spark, root, "content_cache").filter(F.col("collection_id") == collection_id),
         read_table(spark, root, "file_blobs"), read_table(spark, root, "probes"), now,
@@ -67,7 +71,6 @@ def harvest_collection(spark: SparkSession, root: str, collection_id: int = 285,
         "children", F.col("media.path").alias("media_path"), F.col("thumbnail.path").alias("thumbnail_path"),
         F.lit(now).alias("indexed_at"),
     )
-    stamp = now.strftime("%Y%m%dT%H%M%S")
     docs_path = output_dir(spark, "harvests", str(collection_id), stamp, "documents")
     staged.write.mode("overwrite").parquet(docs_path)
     written = spark.read.parquet(docs_path)
