@@ -221,3 +221,33 @@ def test_extract_json_ld_from_listed_pages(spark):
         "url", F.try_variant_get("record", "$.name", "string").alias("name")).collect()}
     # page c is listed but was never fetched; page b holds invalid JSON
     assert got == {"http://x/a": "A", "http://x/b": None, "http://x/c": None}
+
+
+def test_blacklight_roles_notes_images_and_sensitive_records(spark):
+    from shelfmark.operators.json_sources import map_blacklight
+
+    docs = (
+        '{"response": {"docs": ['
+        '{"id": "d1", "relationship_json_tesim": [{"Photographer": ["P1", "P2"]}],'
+        ' "title_json_tesim": [{"name": "T1", "variant": "V1"}],'
+        ' "date_json_tesim": [{"type": "issued", "value": "1999"}, {"type": "creation", "value": "1901"}],'
+        ' "otherNote_json_tesim": [{"type": "note", "value": "n"}, {"type": "arrangement", "value": "a"},'
+        '   {"type": "physical description", "value": "1 print"}],'
+        ' "files_tesim": [{"id": "2.jpg", "use": "image-preview"}, {"id": "3.jpg", "use": "image-service"}]},'
+        '{"id": "d2", "relationship_json_tesim": [{"Author": ["A"], "Editor": ["E"]}],'
+        ' "component_1_files_tesim": [{"id": "9.jpg", "use": "image-preview"}]},'
+        '{"id": "d3", "otherNote_json_tesim": [{"type": "note", "value": "Culturally sensitive content: withheld"}]}'
+        ']}}'
+    )
+    pages = spark.createDataFrame([(1, "v", 0, docs)], "collection_id bigint, version string, page_no int, body string")
+    probes = spark.createDataFrame([], "url string, status int, probed_at timestamp")
+    rows = {r.local_id: r for r in map_blacklight(read_json_records(pages), probes, object_url="https://o/").collect()}
+    # d3 carries a culturally sensitive note and is left out (made-up note text)
+    assert set(rows) == {"d1", "d2"}
+    d1, d2 = rows["d1"], rows["d2"]
+    assert d1.creator == ["P1", "P2"] and d1.contributor is None
+    assert d1.date == ["1901"] and d1.alternative_title == ["V1"]
+    assert d1.description == ["a", "n"] and d1.format == ["1 print"]
+    assert d1.is_shown_by == "https://o/d1/_3.jpg"
+    assert d2.creator == ["A"] and d2.contributor == ["E"]
+    assert d2.is_shown_by == "https://o/d2/_1_9.jpg"
