@@ -17,7 +17,7 @@ def _values(tag: str, keep=None) -> Column:
     return null_if_empty(F.transform(F.filter("elements", ok), lambda e: e["text"]))
 
 
-def map_qualified_elements(hits: DataFrame, landing_base: str = "http://www.oac.cdlib.org/") -> DataFrame:
+def map_qualified_elements(hits: DataFrame, landing_base: str = "https://findingaids.example/") -> DataFrame:
     """Search hits to the mapped schema.
 
     Titles qualified 'alternative' become alternative titles; types

@@ -37,7 +37,7 @@ def _size(attrs: Column, key: str) -> Column:
     return F.coalesce(F.try_element_at(attrs, F.lit(key)).try_cast("int"), F.lit(0))
 
 
-def read_search_hits(pages: DataFrame, image_host: str = "http://content.cdlib.org") -> DataFrame:
+def read_search_hits(pages: DataFrame, image_host: str = "https://content.example") -> DataFrame:
     """Rows of (page keys, hit_pos, ark, elements, reference_images, thumbnail)."""
     hits = pages.select(*PAGE_KEY, F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(_HIT), 1)).alias("hit_pos", "hit"))
     meta = F.regexp_extract(F.col("hit"), _META, 1)
