@@ -1,0 +1,15 @@
+"""The broadcast hint is given only to sides within the row limit."""
+
+from __future__ import annotations
+
+from shelfmark.functions.joins import broadcast_if_small
+
+
+def _hinted(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_only_below_the_limit(spark):
+    side = spark.range(5)
+    assert _hinted(broadcast_if_small(side, max_rows=5))
+    assert not _hinted(broadcast_if_small(side, max_rows=4))
