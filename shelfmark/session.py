@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OWN_CHECKPOINT_DIRS: dict[str, str] = {}
 
@@ -65,3 +66,18 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's written tables, under the shared folder."""
     return "/".join([shared_dir(spark), "shelfmark", *parts])
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder of its own for one run of ``name``, under the shared folder.
+
+    Two runs never write to the same place, so the result of an earlier run
+    stays readable while a later one runs.
+    """
+    return output_dir(spark, name, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read it back: computed once, lineage cut."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
