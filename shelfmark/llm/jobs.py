@@ -3,11 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmark.llm.language import identify_language, train_language_model
 from shelfmark.llm.ngram_join import ngram_join
+from shelfmark.llm import vector_dedup
 from shelfmark.sources.tables import read_table
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of documents that share most of its five-word shingles."""
     return ngram_join(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled documents.
+
+    The fourth quarter (``held_out``, by a checksum of the id) never takes part
+    in the learning, so the predictions on it measure the accuracy.
+    """
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = train_language_model(docs.filter(~held_out).select("doc_id", "text", "lang"))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group it belongs to."""
+    return vector_dedup.similar_vectors(read_table(spark, root, "embeddings"))
