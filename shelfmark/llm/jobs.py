@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm import vector_dedup
+from shelfmark.llm.chat import rotate_perspectives
 from shelfmark.llm.language import identify_language, train_language_model
 from shelfmark.llm.ngram_join import ngram_join
-from shelfmark.llm import vector_dedup
+from shelfmark.llm.packing import pack_sequences
+from shelfmark.llm.token_store import store_and_read
 from shelfmark.sources.tables import read_table
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of documents that share most of its five-word shingles."""
     return ngram_join(read_table(spark, root, "documents"))
@@ -32,3 +42,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding with its number of near duplicates and the group it belongs to."""
     return vector_dedup.similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids written to packed files, read back and summed up."""
+    return store_and_read(read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens."""
+    return pack_sequences(read_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0)
+
+
+def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as training text for each of its speakers."""
+    return rotate_perspectives(read_table(spark, root, "conversations"))
