@@ -19,4 +19,4 @@ def create(uri: str) -> pa.NativeFile:
     """Open a new file for writing; its folder is made if absent."""
     system, path = locate(uri)
     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    return system.open_output_stream(path)
+    return system.open_output_stream(path, compression=None)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm import vector_dedup
 from shelfmark.llm.chat import rotate_perspectives
+from shelfmark.llm.decontaminate import find_benchmark_passages
 from shelfmark.llm.language import identify_language, train_language_model
+from shelfmark.llm.line_templates import drop_recurring_lines
 from shelfmark.llm.ngram_join import ngram_join
 from shelfmark.llm.packing import pack_sequences
 from shelfmark.llm.token_store import store_and_read
+from shelfmark.llm.warc import archive_and_read
 from shelfmark.sources.tables import read_table
 
 
@@ -57,3 +60,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation as training text for each of its speakers."""
     return rotate_perspectives(read_table(spark, root, "conversations"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in compressed web archives, equal pages stored once."""
+    return archive_and_read(read_table(spark, root, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of a benchmark item in a document, edited or not."""
+    return find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that recur in others."""
+    return drop_recurring_lines(read_table(spark, root, "documents"))

@@ -72,14 +72,15 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (A-Z lower-cased, split on ASCII white space).
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and last byte of every word (A-Z lower-cased, split on ASCII white space).
 
-    Returns the hashes of all words in order and, per document, the position
-    of its first word (one more entry at the end).
+    The fourth result is, per document, the position of its first word (one
+    more entry at the end).
     """
     if len(data) == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
     inside = ~_SPACE[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -92,7 +93,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     running = np.cumsum(_VALUES[data] * power[: len(data)], dtype=np.uint64)
     before = np.where(begin > 0, running[begin - 1], np.uint64(0))
     hashes = mix((running[end] - before) * inverse[begin] + (end - begin).astype(np.uint64))
-    return hashes, np.searchsorted(begin, offsets)
+    return hashes, begin, end, np.searchsorted(begin, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +102,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     A document with fewer words has its whole sequence as one shingle; one
     without words has none.
     """
-    words, first = word_hashes(data, offsets)
+    words, _, _, first = word_spans(data, offsets)
     n_words = np.diff(first)
     weights = mix(np.arange(101, 101 + width, dtype=np.uint64))
     padded = np.concatenate([words, np.zeros(width, np.uint64)])
