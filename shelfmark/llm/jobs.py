@@ -14,6 +14,7 @@ from shelfmark.llm.language import identify_language, train_language_model
 from shelfmark.llm.line_templates import drop_recurring_lines
 from shelfmark.llm.ngram_join import ngram_join
 from shelfmark.llm.packing import pack_sequences
+from shelfmark.llm.page_text import extract_text
 from shelfmark.llm.token_store import store_and_read
 from shelfmark.llm.warc import archive_and_read
 from shelfmark.sources.tables import read_table
@@ -75,3 +76,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that recur in others."""
     return drop_recurring_lines(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, root, "pages"))
