@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import connected_components
@@ -51,18 +51,28 @@ def _slot_counts(docs: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
+def _classes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One hash for each whole set."""
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
+    return mix(running[at[1:]] - running[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, width: int, percent: int, heavy: np.ndarray) -> DataFrame:
-    """Per document: set size, class (hash of the whole set) and prefix in the global order."""
+    """Per document: set size, class (hash of the whole set) and prefix in the global order.
+
+    A task gives the prefix of each class once, so copies add no postings.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(1)):
                 hashes, at = shingle_sets(data, offsets, width)
                 sizes = np.diff(at)
-                running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
-                classes = mix(running[at[1:]] - running[at[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+                classes = _classes(hashes, at)
                 order = (heavy[hashes >> np.uint64(64 - SLOT_BITS)] << np.uint64(58)) | (hashes >> np.uint64(6))
-                lengths = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+                fresh = np.array([not (c in seen or seen.add(c)) for c in classes.tolist()], bool)
+                lengths = np.where((sizes > 0) & fresh, sizes - -(-percent * sizes // 100) + 1, 0)
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     order[a:b].sort()
                 ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -80,14 +90,19 @@ def _signatures(docs: DataFrame, width: int, percent: int, heavy: np.ndarray) ->
 
 
 def _segments(docs: DataFrame, width: int) -> DataFrame:
-    """The shingle set of each class, cut at fixed points of the hash range: (class, fragment, shingles)."""
+    """The shingle set of each class, cut at fixed points of the hash range: (class, fragment, shingles).
+
+    Rows whose text is not of the class that they are asked for give nothing.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(1)):
                 hashes, at = shingle_sets(data, offsets, width)
+                same = _classes(hashes, at) == batch.column(0).slice(first, len(at) - 1).to_numpy()
                 owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
+                hashes, owner = hashes[same[owner]], owner[same[owner]]
                 piece = owner * FRAGMENTS + np.searchsorted(pivots, hashes, "right")
                 begins = np.flatnonzero(np.diff(piece, prepend=-1))
                 rows = pa.array(first + owner[begins])
@@ -105,9 +120,10 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Of candidate ``pairs`` (a, a_size, b, b_size), those that are similar enough."""
     left = segments.select(F.col("class").alias("a"), "fragment", F.col("shingles").alias("a_shingles"))
     right = segments.select(F.col("class").alias("b"), "fragment", F.col("shingles").alias("b_shingles"))
-    partial = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    overlap = F.sum(partial).alias("overlap")
-    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "a_size", "b_size").agg(overlap)
+    partial = F.max(F.size(F.array_intersect("a_shingles", "b_shingles"))).alias("partial")
+    pair = ["a", "b", "a_size", "b_size"]
+    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy(*pair, "fragment").agg(partial)
+    counted = counted.groupBy(*pair).agg(F.sum("partial").alias("overlap"))
     return counted.filter(F.expr(f"100 * overlap >= {percent} * (a_size + b_size - overlap)")).select("a", "b")
 
 
@@ -139,22 +155,21 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     signed = stored(_signatures(docs, width, percent, heavy), f"{folder}/signatures")
 
     sized = signed.select("class", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "shingle"))
-    member = F.struct("class", "size", "pos")
-    shared = (
-        sized.groupBy("shingle").agg(F.min(member).alias("leader"), F.max("class").alias("other"))
-        .filter("leader.class <> other").select("shingle", "leader")
-    )
-    postings = stored(sized.join(shared, "shingle").distinct(), f"{folder}/postings")
+    in_list = Window.partitionBy("shingle")
+    lists = sized.withColumns({"leader": F.min("class").over(in_list), "last": F.max("class").over(in_list)})
+    postings = stored(lists.filter("leader <> last").drop("last").distinct(), f"{folder}/postings")
 
     chosen = postings.select("class").distinct()
     first_doc = signed.groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(chosen, "class", "left_semi")
-    segments = stored(_segments(docs.join(first_doc, "doc_id"), width).distinct(), f"{folder}/segments")
+    segments = stored(_segments(docs.join(first_doc, "doc_id"), width), f"{folder}/segments")
 
     def candidates(a: str, b: str) -> list[Column]:
         return [F.col(f"{s}.{c}").alias(f"{t}_{c}" if c != "class" else t) for s, t in ((a, "a"), (b, "b"))
                 for c in ("class", "size", "pos")]
 
-    to_leader = postings.select(F.col("leader").alias("x"), member.alias("y")).filter("x.class <> y.class")
+    member = F.struct("class", "size", "pos")
+    leaders = postings.filter("class = leader").select("shingle", member.alias("x"))
+    to_leader = postings.filter("class <> leader").select("shingle", member.alias("y")).join(leaders, "shingle")
     stars = to_leader.select(*candidates("x", "y")).filter(_reachable(percent)).drop("a_pos", "b_pos").distinct()
     same_id = signed.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b"))
     same_id = same_id.filter("doc_id is not null and a <> b").select("a", "b")

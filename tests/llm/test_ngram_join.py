@@ -30,6 +30,7 @@ def test_matches_brute_force_on_chains_copies_and_odd_rows(spark):
     rows += [(300, "Copy of ONE text\tthat is short"), (301, "copy of one text that is short"), (302, "two words"),
              (303, "Two  words"), (304, ""), (305, None), (306, " \n "), (None, "two words"), (None, None),
              (307, "same id first text"), (307, "same id second text"), (307, "same id first text"),
+             (309, " ".join(words[:50])), (309, " ".join(words[200:260])), (310, " ".join(words[201:260])),
              (308, " ".join(f"long{i}" for i in range(50_000)))]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, class string, shingle int")
     found = sorted((tuple(r) for r in ngram_join(docs).collect()), key=str)
