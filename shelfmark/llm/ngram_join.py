@@ -8,7 +8,7 @@ All shingles have one global order: frequent ones last, otherwise by hash.
 3. The order of hashes is cut into ``FRAGMENTS`` ranges.  A candidate pair's
    overlap is counted separately in each range and summed, so a very long
    document is never compared in one piece.
-4. Within a posting list every class is first compared with one leader, not
+4. Within a posting list every class is first paired with one leader, not
    with all others.  Only lists that still hold several components are then
    compared across those components, so a large group of near copies costs a
    number of comparisons in proportion to its size, and no link that would
@@ -127,10 +127,18 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     return counted.filter(F.expr(f"100 * overlap >= {percent} * (a_size + b_size - overlap)")).select("a", "b")
 
 
-def _reachable(percent: int) -> Column:
-    """Whether two sets whose first common shingle is this one can be similar enough."""
-    rest = F.least(F.col("a_size") - F.col("a_pos"), F.col("b_size") - F.col("b_pos"))
-    return rest * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+def _candidates(together: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x``, ``y`` of (class, size) that share enough postings to be similar enough.
+
+    Beyond its prefix a set of n has ceil(percent * n / 100) - 1 shingles.  The
+    overlap is at most the common postings and the larger of both such rests.
+    """
+    pair = [F.col(f"{s}.{c}").alias(n) for s, c, n in
+            (("x", "class", "a"), ("x", "size", "a_size"), ("y", "class", "b"), ("y", "size", "b_size"))]
+    counted = together.select(*pair).groupBy("a", "a_size", "b", "b_size").agg(F.count(F.lit(1)).alias("common"))
+    rest = F.ceil(F.greatest("a_size", "b_size") * percent / 100) - 1
+    enough = (F.col("common") + rest) * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+    return counted.filter(enough).drop("common")
 
 
 def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -154,7 +162,7 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     heavy = np.clip(np.log2(np.maximum(counts, 1) / mean), 0, 31).astype(np.uint64)
     signed = stored(_signatures(docs, width, percent, heavy), f"{folder}/signatures")
 
-    sized = signed.select("class", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "shingle"))
+    sized = signed.select("class", F.col("n_shingles").alias("size"), F.explode("prefix").alias("shingle"))
     in_list = Window.partitionBy("shingle")
     lists = sized.withColumns({"leader": F.min("class").over(in_list), "last": F.max("class").over(in_list)})
     postings = stored(lists.filter("leader <> last").drop("last").distinct(), f"{folder}/postings")
@@ -163,29 +171,22 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     first_doc = signed.groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(chosen, "class", "left_semi")
     segments = stored(_segments(docs.join(first_doc, "doc_id"), width), f"{folder}/segments")
 
-    def candidates(a: str, b: str) -> list[Column]:
-        return [F.col(f"{s}.{c}").alias(f"{t}_{c}" if c != "class" else t) for s, t in ((a, "a"), (b, "b"))
-                for c in ("class", "size", "pos")]
-
-    member = F.struct("class", "size", "pos")
+    member = F.struct("class", "size")
     leaders = postings.filter("class = leader").select("shingle", member.alias("x"))
     to_leader = postings.filter("class <> leader").select("shingle", member.alias("y")).join(leaders, "shingle")
-    stars = to_leader.select(*candidates("x", "y")).filter(_reachable(percent)).drop("a_pos", "b_pos").distinct()
+    stars = stored(_candidates(to_leader, percent), f"{folder}/stars")
     same_id = signed.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b"))
     same_id = same_id.filter("doc_id is not null and a <> b").select("a", "b")
     links = stored(_links(stars, segments, percent).union(same_id), f"{folder}/star_links")
-    labels = connected_components(links, f"{folder}/stars")
+    labels = connected_components(links, f"{folder}/star_groups")
 
     labelled = postings.drop("leader").join(labels.withColumnRenamed("node", "class"), "class", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("label", "class")), f"{folder}/labelled")
     mixed = labelled.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo <> hi")
     open_lists = labelled.join(mixed.select("shingle"), "shingle", "left_semi")
-    side = F.struct("class", "size", "pos", "label")
-    across = (
-        open_lists.select("shingle", side.alias("x")).join(open_lists.select("shingle", side.alias("y")), "shingle")
-        .filter("x.label < y.label").select(*candidates("x", "y"))
-        .filter(_reachable(percent)).drop("a_pos", "b_pos").distinct()
-    )
+    side = F.struct("class", "size", "label")
+    left, right = (open_lists.select("shingle", side.alias(n)) for n in "xy")
+    across = _candidates(left.join(right, "shingle").filter("x.label < y.label"), percent)
     more = _links(across.join(stars.select("a", "b"), ["a", "b"], "left_anti"), segments, percent)
     labels = connected_components(links.union(more), f"{folder}/all")
 
