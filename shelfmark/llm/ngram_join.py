@@ -130,15 +130,17 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 def _candidates(together: DataFrame, percent: int) -> DataFrame:
     """Pairs ``x``, ``y`` of (class, size) that share enough postings to be similar enough.
 
-    Beyond its prefix a set of n has ceil(percent * n / 100) - 1 shingles.  The
-    overlap is at most the common postings and the larger of both such rests.
+    The smaller set must have ``percent`` of the size of the larger.  Beyond its
+    prefix a set of n has ceil(percent * n / 100) - 1 shingles; the overlap is at
+    most the common postings and the larger of both such rests.
     """
     pair = [F.col(f"{s}.{c}").alias(n) for s, c, n in
             (("x", "class", "a"), ("x", "size", "a_size"), ("y", "class", "b"), ("y", "size", "b_size"))]
     counted = together.select(*pair).groupBy("a", "a_size", "b", "b_size").agg(F.count(F.lit(1)).alias("common"))
     rest = F.ceil(F.greatest("a_size", "b_size") * percent / 100) - 1
     enough = (F.col("common") + rest) * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
-    return counted.filter(enough).drop("common")
+    alike = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    return counted.filter(alike & enough).drop("common")
 
 
 def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -167,17 +169,21 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     lists = sized.withColumns({"leader": F.min("class").over(in_list), "last": F.max("class").over(in_list)})
     postings = stored(lists.filter("leader <> last").drop("last").distinct(), f"{folder}/postings")
 
-    chosen = postings.select("class").distinct()
-    first_doc = signed.groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(chosen, "class", "left_semi")
-    segments = stored(_segments(docs.join(first_doc, "doc_id"), width), f"{folder}/segments")
+    first_doc = signed.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{folder}/{name}_pairs")
+        chosen = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        texts = docs.join(first_doc.join(chosen, "class", "left_semi"), "doc_id")
+        return _links(pairs, stored(_segments(texts, width), f"{folder}/{name}_segments"), percent)
 
     member = F.struct("class", "size")
     leaders = postings.filter("class = leader").select("shingle", member.alias("x"))
     to_leader = postings.filter("class <> leader").select("shingle", member.alias("y")).join(leaders, "shingle")
-    stars = stored(_candidates(to_leader, percent), f"{folder}/stars")
+    stars = _candidates(to_leader, percent)
     same_id = signed.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b"))
     same_id = same_id.filter("doc_id is not null and a <> b").select("a", "b")
-    links = stored(_links(stars, segments, percent).union(same_id), f"{folder}/star_links")
+    links = stored(linked(stars, "star").union(same_id), f"{folder}/star_links")
     labels = connected_components(links, f"{folder}/star_groups")
 
     labelled = postings.drop("leader").join(labels.withColumnRenamed("node", "class"), "class", "left")
@@ -187,8 +193,7 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     side = F.struct("class", "size", "label")
     left, right = (open_lists.select("shingle", side.alias(n)) for n in "xy")
     across = _candidates(left.join(right, "shingle").filter("x.label < y.label"), percent)
-    more = _links(across.join(stars.select("a", "b"), ["a", "b"], "left_anti"), segments, percent)
-    labels = connected_components(links.union(more), f"{folder}/all")
+    labels = connected_components(links.union(linked(across, "across")), f"{folder}/all")
 
     grouped = signed.select("doc_id", "n_shingles", "class").join(
         labels.withColumnRenamed("node", "class"), "class", "left"
