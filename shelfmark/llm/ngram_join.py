@@ -166,8 +166,8 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     sized = signed.select("class", F.col("n_shingles").alias("size"), F.explode("prefix").alias("shingle"))
     in_list = Window.partitionBy("shingle")
-    lists = sized.withColumns({"leader": F.min("class").over(in_list), "last": F.max("class").over(in_list)})
-    postings = stored(lists.filter("leader <> last").drop("last").distinct(), f"{folder}/postings")
+    lists = sized.withColumns({"first": F.min("class").over(in_list), "last": F.max("class").over(in_list)})
+    postings = stored(lists.filter("first <> last").drop("first", "last").distinct(), f"{folder}/postings")
 
     first_doc = signed.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
@@ -177,16 +177,19 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         texts = docs.join(first_doc.join(chosen, "class", "left_semi"), "doc_id")
         return _links(pairs, stored(_segments(texts, width), f"{folder}/{name}_segments"), percent)
 
-    member = F.struct("class", "size")
-    leaders = postings.filter("class = leader").select("shingle", member.alias("x"))
-    to_leader = postings.filter("class <> leader").select("shingle", member.alias("y")).join(leaders, "shingle")
+    # An edited copy has shingles of its own, its original shares them all: originals make good leaders.
+    central = postings.groupBy("class").agg((F.count(F.lit(1)) / F.max("size")).alias("shared"))
+    ranked = postings.select("shingle", "class", "size").join(central, "class")
+    leaders = ranked.groupBy("shingle").agg(F.max(F.struct("shared", "class", "size")).alias("x"))
+    to_leader = postings.select("shingle", F.struct("class", "size").alias("y")).join(leaders, "shingle")
+    to_leader = to_leader.filter("x.class <> y.class")
     stars = _candidates(to_leader, percent)
     same_id = signed.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b"))
     same_id = same_id.filter("doc_id is not null and a <> b").select("a", "b")
     links = stored(linked(stars, "star").union(same_id), f"{folder}/star_links")
     labels = connected_components(links, f"{folder}/star_groups")
 
-    labelled = postings.drop("leader").join(labels.withColumnRenamed("node", "class"), "class", "left")
+    labelled = postings.join(labels.withColumnRenamed("node", "class"), "class", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("label", "class")), f"{folder}/labelled")
     mixed = labelled.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo <> hi")
     open_lists = labelled.join(mixed.select("shingle"), "shingle", "left_semi")
