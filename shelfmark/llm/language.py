@@ -51,9 +51,9 @@ def count_pieces(docs: DataFrame) -> DataFrame:
 class LanguageModel:
     """Log frequencies of words and character n-grams per language."""
 
-    def __init__(self, languages: list[str], pieces: dict[tuple[int, str], np.ndarray]):
-        self.languages = languages
-        self.pieces = pieces
+    def __init__(self, languages: list[str], rows: list[dict[str, int]], logs: np.ndarray):
+        """``rows`` has, for words and for each n-gram size, the row of each piece in ``logs``."""
+        self.languages, self.rows, self.logs = languages, rows, logs
         self._forget()
 
     def _forget(self) -> None:
@@ -61,17 +61,18 @@ class LanguageModel:
         self._scores = np.zeros((1024, len(self.languages)))
 
     def __reduce__(self):
-        return LanguageModel, (self.languages, self.pieces)
+        return LanguageModel, (self.languages, self.rows, self.logs)
 
     def score_word(self, word: str) -> np.ndarray:
         """Log frequency per language of the word, or the mean over its longest known n-grams."""
-        known = self.pieces.get((0, word))
+        known = self.rows[0].get(word)
         if known is not None:
-            return known
+            return self.logs[known]
         for size in range(LONGEST_GRAM, 0, -1):
-            found = [self.pieces[size, g] for g in _grams(word, size) if (size, g) in self.pieces]
+            rows = self.rows[size]
+            found = [rows[g] for g in _grams(word, size) if g in rows]
             if found:
-                return np.mean(found, axis=0)
+                return self.logs[found].sum(axis=0) / len(found)
         return np.zeros(len(self.languages))
 
     def _row(self, word: str) -> int:
@@ -106,7 +107,7 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 2000, max
     labelled = labelled.filter("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {})
+        return LanguageModel([], [], np.zeros((0, 0)))
     place = (F.xxhash64(F.col("doc_id")).bitwiseAND(F.lit((1 << 30) - 1))) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))])
     chosen = labelled.filter(place <= share[F.col("lang")])
@@ -115,12 +116,18 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 2000, max
     rows = counted.select("lang", "size", "piece", "n").toArrow().to_pylist()
     languages = sorted({r["lang"] for r in rows})
     at = {lang: i for i, lang in enumerate(languages)}
-    counts: dict[tuple[int, str], np.ndarray] = {}
+    pieces: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+    for r in rows:
+        pieces[r["size"]].setdefault(r["piece"], sum(map(len, pieces)))
+    counts = np.full((sum(map(len, pieces)), len(languages)), 0.5)
     totals = np.ones((LONGEST_GRAM + 1, len(languages)))
     for r in rows:
-        counts.setdefault((r["size"], r["piece"]), np.full(len(languages), 0.5))[at[r["lang"]]] += r["n"]
+        counts[pieces[r["size"]][r["piece"]], at[r["lang"]]] += r["n"]
         totals[r["size"], at[r["lang"]]] += r["n"]
-    return LanguageModel(languages, {k: np.log(v / totals[k[0]]) for k, v in counts.items()})
+    for size, known in enumerate(pieces):
+        of_size = np.fromiter(known.values(), np.int64, len(known))
+        counts[of_size] /= totals[size]
+    return LanguageModel(languages, pieces, np.log(counts))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -109,8 +109,12 @@ def recurring_lines(docs: DataFrame, folder: str, min_docs: int, agree: float) -
         found = merge_lines(np.stack(group["tokens"].to_numpy()), agree)
         return pd.DataFrame({"line": group["line"], "template": group["line"].to_numpy()[found]})
 
-    templates = sized.select(leaf.alias("leaf"), F.size("tokens").alias("n"), "line", "tokens").groupBy("leaf", "n")
-    templates = stored(templates.applyInPandas(merge, "line bigint, template bigint"), f"{folder}/templates")
+    leaves = stored(sized.select(leaf.alias("leaf"), F.size("tokens").alias("n"), "line", "tokens"), f"{folder}/leaves")
+    several = leaves.groupBy("leaf", "n").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1").drop("lines")
+    merged = leaves.join(several, ["leaf", "n"], "left_semi").groupBy("leaf", "n")
+    alone = leaves.join(several, ["leaf", "n"], "left_anti").select("line", F.col("line").alias("template"))
+    templates = alone.union(merged.applyInPandas(merge, "line bigint, template bigint"))
+    templates = stored(templates, f"{folder}/templates")
     placed = places.select("doc", "number", "line").join(templates, "line")
     in_docs = placed.select("template", "doc").distinct().groupBy("template").agg(
         F.count(F.lit(1)).alias("docs"), F.min("doc").alias("keeper")
