@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import run_dir, stored
+
 _LOCAL_BITS = 33
 
 
@@ -32,7 +34,9 @@ def row_number_within(
     order columns get distinct, arbitrary positions among themselves.
     """
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + [_as_col(c) for c in order_cols]
+    # Sorting again may cut the partitions elsewhere, so both uses below read one stored copy.
     ordered = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = stored(ordered, run_dir(df.sparkSession, "row_numbers"))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     ordered = ordered.withColumn("_part", part).withColumn("_local", local)
