@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import content
-from shelfmark.session import output_dir
+from shelfmark.session import run_dir
 from shelfmark.sources.tables import read_table
 
 KEY = ["harvest_id", "mapped_at"]
@@ -18,7 +18,7 @@ def list_content_requests(spark: SparkSession, root: str) -> DataFrame:
     """Media and thumbnail requests of every record; rejected ones reported apart."""
     reqs = content.content_requests(read_table(spark, root, "mapped_records"))
     cols = ["harvest_id", "mapped_at", "collection_id", "component", "url", "filename", "mimetype", "rejected"]
-    reqs.filter("rejected").select(*cols).write.mode("overwrite").parquet(output_dir(spark, "rejected_requests"))
+    reqs.filter("rejected").select(*cols).write.mode("overwrite").parquet(run_dir(spark, "rejected_requests"))
     return reqs.select(*cols)
 
 
@@ -30,7 +30,7 @@ def build_content_manifest(spark: SparkSession, root: str) -> DataFrame:
     reqs = content.content_requests(read_table(spark, root, "mapped_records"))
     manifest = content.content_manifest(reqs, read_table(spark, root, "file_blobs"))
     cols = ["harvest_id", "mapped_at", "component", "url", "md5", "size", "path", "stored_mimetype"]
-    manifest.select(*cols, "collection_id", "derivative").write.mode("overwrite").parquet(output_dir(spark, "content_manifest"))
+    manifest.select(*cols, "collection_id", "derivative").write.mode("overwrite").parquet(run_dir(spark, "content_manifest"))
     return manifest.select(*cols)
 
 
@@ -70,6 +70,6 @@ def harvest_record_content(spark: SparkSession, root: str, now: datetime | None
         read_table(spark, root, "mapped_records"), read_table(spark, root, "content_cache"),
         read_table(spark, root, "file_blobs"), read_table(spark, root, "probes"), now,
     )
-    path = output_dir(spark, "record_content")
+    path = run_dir(spark, "record_content")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

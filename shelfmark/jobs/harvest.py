@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import summaries, versions
 from shelfmark.operators.mapping import map_oai_collection as map_oai
-from shelfmark.session import output_dir
+from shelfmark.session import output_dir, run_dir
 from shelfmark.sources.oai import HARVESTED_ELEMENTS, distinct_pages, parse_oai_records
 from shelfmark.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def harvest_oai_records(spark: SparkSession, root: str) -> DataFrame:
     version, and the stored rows are returned.
     """
     records = _harvested_records(spark, root)
-    path = output_dir(spark, "vernacular_records")
+    path = run_dir(spark, "vernacular_records")
     versions.write_records_snapshot(records, path)
     stored = versions.read_partitioned(spark, path, records.schema)
     written = read_table(spark, root, "oai_pages").select("collection_id", "version").distinct()
@@ -67,7 +67,7 @@ def map_oai_collection(spark: SparkSession, root: str, now: datetime | None = No
     stored = mapped.withColumnRenamed("version", "parent_version").withColumn(
         "version", versions.child_version(F.col("parent_version"), "mapped_metadata", stamp)
     )
-    path = output_dir(spark, "mapped_records")
+    path = run_dir(spark, "mapped_records")
     versions.write_records_snapshot(stored, path)
     lineage = stored.groupBy("collection_id", "version", "parent_version").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("pages")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import documents, publishing, structure, versions
-from shelfmark.session import output_dir
+from shelfmark.session import output_dir, run_dir
 from shelfmark.sources.tables import read_table
 
 INDEX_COLUMNS = ["id", "harvest_id", "collection_id", "version", "indexed_at"]
@@ -42,16 +42,16 @@ def unpublish_collections(spark: SparkSession, root: str, collection_ids: list[i
 
     The remaining index is written as a new table version.
     """
-    collection_ids = collection_ids or [285, 322]
+    collection_ids = [285, 322] if collection_ids is None else collection_ids
     remaining, removed = publishing.unpublish(read_table(spark, root, "index_docs"), collection_ids)
-    remaining.write.mode("overwrite").parquet(output_dir(spark, "index", "unpublished"))
+    remaining.write.mode("overwrite").parquet(run_dir(spark, "index/unpublished"))
     return removed
 
 
 def backfill_index(spark: SparkSession, root: str) -> DataFrame:
     """Sort titles filled and initial lineage added; the rewritten index is written out."""
     out = publishing.backfill_index(read_table(spark, root, "index_docs"))
-    path = output_dir(spark, "index", "backfilled")
+    path = run_dir(spark, "index/backfilled")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("id", "indexed_at", "sort_title", "lineage_version", "lineage_page", "changed")
 
@@ -93,6 +93,6 @@ def build_search_documents(spark: SparkSession, root: str) -> DataFrame:
         "rights", "language", "coverage", "facet_decade", "sort_title", "sort_date_start", "sort_date_end", "url_item",
         "data_provider", "collection_data", "repository_data", "campus_data",
     ]
-    path = output_dir(spark, "documents", "staged")
+    path = run_dir(spark, "documents/staged")
     docs.select(*cols).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import publishing, quality, summaries, validation
-from shelfmark.session import output_dir
+from shelfmark.session import run_dir
 from shelfmark.sources.tables import read_table
 
 REVIEW_BASE = "https://review.example/record/"
@@ -17,14 +17,14 @@ def admit_records(spark: SparkSession, root: str) -> DataFrame:
     """Admission decision and reason for every mapped record; rejects kept in a side table."""
     decided = quality.admit_records(read_table(spark, root, "mapped_records"))
     rejects = decided.filter(~F.col("admitted")).select("harvest_id", "collection_id", "version", "mapped_at", "reason")
-    rejects.write.mode("overwrite").parquet(output_dir(spark, "rejected_records"))
+    rejects.write.mode("overwrite").parquet(run_dir(spark, "rejected_records"))
     return decided.select("harvest_id", "collection_id", "admitted", "reason")
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Constraint findings of every mapped record, written as a findings table."""
     findings = quality.check_constraints(read_table(spark, root, "mapped_records"))
-    path = output_dir(spark, "findings")
+    path = run_dir(spark, "findings")
     findings.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("harvest_id", "mapped_at", "collection_id", "rule", "field", "level")
 
@@ -35,7 +35,7 @@ def export_findings(spark: SparkSession, root: str) -> DataFrame:
     out = publishing.findings_export(findings, REVIEW_BASE).select(
         "line_no", "harvest_id", "rule", "field", "level", "review_url"
     )
-    publishing.write_csv(out, output_dir(spark, "findings_csv"), ["line_no"])
+    publishing.write_csv(out, run_dir(spark, "findings_csv"), ["line_no"])
     return out
 
 
@@ -71,7 +71,7 @@ def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
     """
     records = read_table(spark, root, "mapped_records")
     target = read_table(spark, root, "index_docs").columns
-    quality.conform_to_schema(records, target).write.mode("overwrite").parquet(output_dir(spark, "conformed_records"))
+    quality.conform_to_schema(records, target).write.mode("overwrite").parquet(run_dir(spark, "conformed_records"))
     return quality.conform_report(records, target)
 
 
@@ -98,7 +98,7 @@ def _stored_field_changes(spark: SparkSession, records: DataFrame, index: DataFr
     exceptions); the written table saves recomputing the join of records
     and index for each, and cuts the lineage.
     """
-    path = output_dir(spark, "field_changes")
+    path = run_dir(spark, "field_changes")
     validation.field_changes(records, index).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -148,6 +148,6 @@ def validate_collections(spark: SparkSession, root: str, mapper_type: str | None
         .sortWithinPartitions("mapper_type", "collection_id", "harvest_id", "check", "field", "kind")
         .write.mode("overwrite").partitionBy("mapper_type", "collection_id")
         .option("header", True).option("quoteAll", True).option("escape", '"')
-        .csv(output_dir(spark, "validation"))
+        .csv(run_dir(spark, "validation"))
     )
     return out

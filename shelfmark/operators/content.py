@@ -216,7 +216,7 @@ def assemble_ocr_text(blocks: DataFrame, min_confidence: float = 50.0) -> DataFr
     parts = F.split(F.col("path"), "/")
     return out.select(
         "path",
-        F.expr("try_cast(split(path, '/')[1] AS BIGINT)").alias("collection_id"),
+        F.expr("try_cast(get(split(path, '/'), 1) AS BIGINT)").alias("collection_id"),
         F.get(parts, 2).alias("record_key"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),

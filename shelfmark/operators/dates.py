@@ -22,7 +22,7 @@ def decade_facets(text: Column, as_of_year: int) -> Column:
     Years from 1000 to ``as_of_year`` count; without any, ``['unknown']``.
     """
     years = F.filter(
-        F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_YEAR), 0), lambda y: y.cast("int")),
+        F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_YEAR), 0), lambda y: y.try_cast("int")),
         lambda y: (y >= 1000) & (y <= as_of_year),
     )
     lo = F.floor(F.array_min(years) / 10) * 10
@@ -102,15 +102,15 @@ def _month_map() -> Column:
 
 def _ymd(y: Column, m: Column | None = None, d: Column | None = None) -> Column:
     """Bound text of year, year-month or full-date precision; null when impossible."""
-    yi = y.cast("int")
+    yi = y.try_cast("int")
     ys = F.lpad(yi.cast("string"), 4, "0")
     if m is None:
         return F.when((yi >= 1) & (yi <= 9999), ys)
-    mi = m.cast("int")
+    mi = m.try_cast("int")
     ym = F.concat(ys, F.lit("-"), F.lpad(mi.cast("string"), 2, "0"))
     if d is None:
         return F.when((yi >= 1) & (mi >= 1) & (mi <= 12), ym)
-    full = F.concat(ym, F.lit("-"), F.lpad(d.cast("int").cast("string"), 2, "0"))
+    full = F.concat(ym, F.lit("-"), F.lpad(d.try_cast("int").cast("string"), 2, "0"))
     return F.when((yi >= 1) & F.try_to_date(full, "yyyy-MM-dd").isNotNull(), full)
 
 
@@ -288,7 +288,7 @@ def normalize_dates(df: DataFrame, field: str = "date", target: str | None = Non
     digits = F.forall(vals, lambda x: utrim(x).rlike(r"^\d+$"))
     ascending = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size(vals) - 1, F.lit(1))),
-        lambda i: (F.size(vals) < 2) | (F.get(vals, i - 1).cast("long") < F.get(vals, i).cast("long")),
+        lambda i: (F.size(vals) < 2) | (F.get(vals, i - 1).try_cast("long") < F.get(vals, i).try_cast("long")),
     )
     year_list = (F.size(vals) >= 2) & digits & ascending
     pieces = F.filter(

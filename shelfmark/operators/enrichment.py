@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrays import concat_lists, items, null_if_empty
 from shelfmark.functions.text import strip_markup, upper_first, utrim
 from shelfmark.operators import dates, vocabulary
-from shelfmark.operators.cleaning import DATE_LIKE, DEDUPE_FIELDS, MARKUP_FIELDS, normalize_subject, repair_format, tidy_punctuation
+from shelfmark.operators.cleaning import DEDUPE_FIELDS, MARKUP_FIELDS, is_date_text, normalize_subject, repair_format, tidy_punctuation
 from shelfmark.operators.registry import registry_defaults
 from shelfmark.functions.joins import broadcast_if_small
 
@@ -96,7 +96,7 @@ def _move_dates(subject: Column, temporal: Column) -> tuple[Column, Column]:
         return utrim(F.regexp_replace(x, r"[().?]", ""))
 
     def is_date(x: Column) -> Column:
-        return x.isNotNull() & clean(x).rlike(DATE_LIKE)
+        return x.isNotNull() & is_date_text(clean(x))
 
     new = F.array_except(F.array_distinct(F.transform(F.filter(subject, is_date), clean)), items(temporal))
     return (

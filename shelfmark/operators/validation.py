@@ -19,13 +19,10 @@ at or above a minimum level.
 
 from __future__ import annotations
 
-import difflib
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shelfmark.functions.arrays import items, list_blank
 from shelfmark.operators.identity import latest_by
@@ -245,37 +242,26 @@ def compare_with_tolerance(
     return checked.unionByName(others)
 
 
-def edit_signature(old: str | None, new: str | None) -> str:
-    """A short description of how ``old`` became ``new``.
+_RUNS = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
 
-    Changed pieces are listed as '-removed +added' (only the pieces that
-    differ, in text order).  When the texts share little (quick ratio below
-    0.7), or listing pieces would be about as long as the whole pair, the
-    signature is the whole pair 'old -> new'.
+
+def edit_signature(old: Column, new: Column) -> Column:
+    """What was taken out of ``old`` and put into ``new``, so that equal corrections read the same.
+
+    Both texts are cut into runs of letters, digits and other marks; the runs
+    that only one of them has are listed.  Texts with less than half of their
+    distinct runs in common count as rewritten.
     """
-    if old is None or new is None:
-        return f"{old} -> {new}"
-    matcher = difflib.SequenceMatcher(None, old, new)
-    whole = f"{old} -> {new}"
-    if matcher.quick_ratio() < 0.7:
-        return whole
-    parts = []
-    for tag, i1, i2, j1, j2 in matcher.get_opcodes():
-        if tag == "replace":
-            parts.append(f"-{old[i1:i2]} +{new[j1:j2]}")
-        elif tag == "delete":
-            parts.append(f"-{old[i1:i2]}")
-        elif tag == "insert":
-            parts.append(f"+{new[j1:j2]}")
-    if not parts:
-        return "no change"
-    text = " ".join(parts)
-    return whole if len(text) >= len(whole) * 0.8 else text
-
-
-@F.pandas_udf(StringType())
-def _signatures(old: pd.Series, new: pd.Series) -> pd.Series:
-    return pd.Series([edit_signature(o, n) for o, n in zip(old, new)])
+    before, after = (F.array_distinct(F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(_RUNS), F.lit(0))) for c in (old, new))
+    gone, fresh = F.array_except(before, after), F.array_except(after, before)
+    differ = F.size(gone) + F.size(fresh)
+    listed = F.concat(F.lit("["), F.array_join(gone, " "), F.lit("] to ["), F.array_join(fresh, " "), F.lit("]"))
+    return (
+        F.when(old.eqNullSafe(new), "unchanged")
+        .when(differ == 0, "same words, other order or spacing")
+        .when(differ * 2 > F.size(before) + F.size(after), "rewritten")
+        .otherwise(listed)
+    )
 
 
 CHANGE_FIELDS = ["title", "creator", "subject", "type", "date", "description", "rights", "language"]
@@ -306,8 +292,7 @@ def field_changes(records: DataFrame, index: DataFrame, fields: list[str] = CHAN
 def change_patterns(changes: DataFrame, examples: int = 3) -> DataFrame:
     """Group field changes by edit signature and class each group.
 
-    Signatures are computed once per distinct (field, old, new) pair by a
-    vectorised Python helper and joined back.  Per collection, ``changed`` is
+    Per collection, ``changed`` is
     the number of records with any change; a signature found in all of them is
     'all', in at least 80% 'most', in two or more 'multiple', otherwise
     'record-specific'.  ``examples`` lists up to three records carrying the
@@ -315,10 +300,8 @@ def change_patterns(changes: DataFrame, examples: int = 3) -> DataFrame:
     three changed records lacking it.  ``changes`` is read several times, so
     pass a stored table rather than a computed plan.
     """
-    distinct_pairs = changes.select("field", "old", "new").distinct()
-    signed_pairs = distinct_pairs.withColumn(
-        "signature", F.concat(F.col("field"), F.lit(": "), _signatures(F.col("old"), F.col("new"))))
-    signed = changes.join(signed_pairs, ["field", "old", "new"]).select("collection_id", "harvest_id", "field", "signature")
+    signature = F.concat(F.col("field"), F.lit(": "), edit_signature(F.col("old"), F.col("new")))
+    signed = changes.select("collection_id", "harvest_id", "field", signature.alias("signature"))
     per_record = signed.select("collection_id", "harvest_id", "field", "signature").distinct()
     changed = changes.groupBy("collection_id").agg(F.countDistinct("harvest_id").cast("bigint").alias("changed"))
     counts = per_record.groupBy("collection_id", "field", "signature").agg(F.count(F.lit(1)).cast("bigint").alias("records"))

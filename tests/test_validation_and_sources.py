@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shelfmark.operators import documents, marc, search_hits, validation, xml_export
+from shelfmark.operators.cleaning import is_date_text
 from shelfmark.operators.json_sources import map_archive_items, map_videos
 from shelfmark.sources.json_pages import read_json_records
 from shelfmark.sources.marc_pages import read_marc_records
@@ -86,11 +87,18 @@ def test_tolerances_accept_known_differences(spark):
     assert [r.accepted_by for r in rows] == ["trailing dot or space"]
 
 
-def test_edit_signature():
-    assert validation.edit_signature("1920-01-01Z", "1920-01-01+00:00") == "-Z ++00:00"
-    assert validation.edit_signature("abc", "xyz") == "abc -> xyz"
-    assert validation.edit_signature("same", "same") == "no change"
-    assert validation.edit_signature(None, "x") == "None -> x"
+def test_edit_signature(spark):
+    pairs = [("Map of 1920. Coloured.", "Map of 1921. Coloured."), ("abc", "xyz"), ("same", "same"), (None, "x"), ("a b", "b a")]
+    table = spark.createDataFrame(pairs, "old string, new string")
+    found = [r[0] for r in table.select(validation.edit_signature(F.col("old"), F.col("new"))).collect()]
+    assert found == ["[1920] to [1921]", "rewritten", "unchanged", "rewritten", "same words, other order or spacing"]
+
+
+def test_dates_told_by_their_digits(spark):
+    texts = {"1901-05/1902-06": True, "05/1901 - 06/1902": True, "1900-1910": True, "12-13": False, "1-2-3": True,
+             "1-2-3-4-5": False, "1-2-3-4-5-6": True, "1920s": True, "19th century": True, "Tudor period": True, "map": False}
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r[0]: r[1] for r in table.select("text", is_date_text(F.col("text"))).collect()} == texts
 
 
 def test_change_patterns_classes(spark):
@@ -103,7 +111,7 @@ def test_change_patterns_classes(spark):
         "collection_id bigint, harvest_id string, field string, old string, new string",
     )
     got = {(r.signature, r["class"], r.records) for r in validation.change_patterns(changes).collect()}
-    assert ("title: -.", "all", 3) in got
+    assert ("title: [.] to []", "all", 3) in got
     assert ("type: text -> image", "record-specific", 1) in got
 
 
