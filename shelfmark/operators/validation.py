@@ -250,16 +250,17 @@ def edit_signature(old: Column, new: Column) -> Column:
 
     Both texts are cut into runs of letters, digits and other marks; the runs
     that only one of them has are listed.  Texts with less than half of their
-    distinct runs in common count as rewritten.
+    distinct runs in common count as rewritten; short ones are given in full.
     """
     before, after = (F.array_distinct(F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(_RUNS), F.lit(0))) for c in (old, new))
     gone, fresh = F.array_except(before, after), F.array_except(after, before)
     differ = F.size(gone) + F.size(fresh)
     listed = F.concat(F.lit("["), F.array_join(gone, " "), F.lit("] to ["), F.array_join(fresh, " "), F.lit("]"))
+    full = F.concat_ws(" -> ", *(F.coalesce(c, F.lit("(none)")) for c in (old, new)))
     return (
         F.when(old.eqNullSafe(new), "unchanged")
         .when(differ == 0, "same words, other order or spacing")
-        .when(differ * 2 > F.size(before) + F.size(after), "rewritten")
+        .when(differ * 2 > F.size(before) + F.size(after), F.when(F.length(full) <= 80, full).otherwise("rewritten"))
         .otherwise(listed)
     )
 

@@ -88,10 +88,12 @@ def test_tolerances_accept_known_differences(spark):
 
 
 def test_edit_signature(spark):
-    pairs = [("Map of 1920. Coloured.", "Map of 1921. Coloured."), ("abc", "xyz"), ("same", "same"), (None, "x"), ("a b", "b a")]
+    pairs = [("Map of 1920. Coloured.", "Map of 1921. Coloured."), ("abc", "xyz"), ("same", "same"), (None, "x"), ("a b", "b a"),
+             ("old " * 30, "new " * 30)]
     table = spark.createDataFrame(pairs, "old string, new string")
     found = [r[0] for r in table.select(validation.edit_signature(F.col("old"), F.col("new"))).collect()]
-    assert found == ["[1920] to [1921]", "rewritten", "unchanged", "rewritten", "same words, other order or spacing"]
+    assert found == ["[1920] to [1921]", "abc -> xyz", "unchanged", "(none) -> x",
+                     "same words, other order or spacing", "rewritten"]
 
 
 def test_dates_told_by_their_digits(spark):
