@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm.batches import bound_text_batches
 from shelfmark.llm.shingles import mix, text_chunks, word_spans
 
 SAMPLED = 2
 AGREEMENT = 0.5
 ITEMS_A_PASS = 20_000
 _WINDOWS_A_STEP = 20_000
+_WORDS_A_SEARCH = 500_000
 _FILTER_BITS = 22
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
@@ -169,33 +171,41 @@ def find_benchmark_passages(
     """
 
     def search(index: ItemIndex):
+        def found_in(near: list[tuple]) -> pa.RecordBatch:
+            rows: tuple[list, ...] = ([], [], [], [], [])
+            first = np.cumsum([0] + [len(d[2]) for d in near])
+            words = np.concatenate([np.zeros(0, np.uint64), *(d[2] for d in near)])
+            for (doc, item), (edits, a, b) in sorted(index.matches(words, first).items()):
+                doc_id, text, _, begin, end = near[doc]
+                start, stop = begin[a - first[doc]], end[b - 1 - first[doc]]
+                before = len(text[:start].decode())
+                after = before + len(text[start:stop].decode())
+                for column, value in zip(rows, (doc_id, index.ids[item], edits, before, after), strict=True):
+                    column.append(value)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in rows], ["doc_id", "item_id", "n_edits", "start", "end"]
+            )
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            near: list[tuple] = []
+            waiting = 0
             for batch in batches:
-                near = []
                 for first_row, data, offsets in text_chunks(batch.column(1)):
                     words, begin, end, first = word_spans(_LETTERS[data], offsets)
                     starts = np.concatenate([np.zeros(0, np.int64), *index.windows(words, first).values()])
                     for doc in np.unique(np.searchsorted(first, starts, "right") - 1).tolist():
-                        a, b = first[doc], first[doc + 1]
-                        text = data[offsets[doc] : offsets[doc + 1]].tobytes()
-                        near.append((first_row + doc, text, words[a:b], begin[a:b] - offsets[doc], end[a:b] + 1 - offsets[doc]))
-                rows: tuple[list, ...] = ([], [], [], [], [])
-                first = np.cumsum([0] + [len(d[2]) for d in near])
-                words = np.concatenate([np.zeros(0, np.uint64), *(d[2] for d in near)])
-                for (doc, item), (edits, a, b) in sorted(index.matches(words, first).items()):
-                    row, text, _, begin, end = near[doc]
-                    start, stop = begin[a - first[doc]], end[b - 1 - first[doc]]
-                    before = len(text[:start].decode())
-                    after = before + len(text[start:stop].decode())
-                    found = batch.column(0)[row].as_py(), index.ids[item], edits, before, after
-                    for column, value in zip(rows, found, strict=True):
-                        column.append(value)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in rows], ["doc_id", "item_id", "n_edits", "start", "end"]
-                )
+                        a, b, at = first[doc], first[doc + 1], offsets[doc]
+                        near.append((batch.column(0)[first_row + doc].as_py(), data[at : offsets[doc + 1]].tobytes(),
+                                     words[a:b].copy(), begin[a:b] - at, end[a:b] + 1 - at))
+                        waiting += b - a
+                if waiting >= _WORDS_A_SEARCH:
+                    yield found_in(near)
+                    near, waiting = [], 0
+            yield found_in(near)
 
         return run
 
+    bound_text_batches(docs.sparkSession)
     passes = -(-max(benchmark.count(), 1) // ITEMS_A_PASS)
     found = None
     for k in range(passes):

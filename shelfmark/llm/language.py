@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.llm.batches import bound_text_batches
+
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 _WORD = re.compile(r"[^\W\d_]+")
@@ -104,6 +106,7 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 2000, max
     n-gram sizes the ``max_pieces`` most frequent.  Rows with a null text or
     language teach nothing.
     """
+    bound_text_batches(labelled.sparkSession)
     labelled = labelled.filter("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
@@ -136,6 +139,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without any letter, gives ``und`` and 0.  Columns of
     those names are replaced; all others are kept.
     """
+    bound_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm.batches import bound_text_batches
 from shelfmark.llm.shingles import mix, text_chunks, word_spans
 from shelfmark.session import run_dir, stored
 
@@ -90,7 +91,7 @@ def merge_lines(tokens: np.ndarray, agree: float) -> np.ndarray:
 
 
 def recurring_lines(docs: DataFrame, folder: str, min_docs: int, agree: float) -> DataFrame:
-    """Lines (``doc``, ``number``) to drop: of a template in ``min_docs`` or more documents, all but the first document's."""
+    """Lines (``doc``, ``number``) to drop: of a template in ``min_docs`` or more documents, all but one document's."""
     places = stored(_lines(docs, False), f"{folder}/places")
     shared = places.groupBy("path0").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a <> b").select("path0")
     variants = _lines(docs, True).join(shared, "path0", "left_semi").groupBy("path0", "path1", "path2", "line").agg(
@@ -125,12 +126,13 @@ def recurring_lines(docs: DataFrame, folder: str, min_docs: int, agree: float) -
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, agree: float = 0.7) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs in ``min_docs`` or more documents.
 
-    The document with the lowest id keeps its lines, so nothing is lost from
-    the corpus; a passage that only two documents share stays in both.  Every
+    One of those documents, always the same, keeps its lines, so nothing is lost
+    from the corpus; a passage that only two documents share stays in both.  Every
     other column is kept and ``n_lines_dropped`` is added.  Blank lines stay
     where they are, a null text stays null, rows that repeat ``doc_id`` and
-    text count as one document.  Documents with a null id come after all others.
+    text count as one document.
     """
+    bound_text_batches(docs.sparkSession)
     folder = run_dir(docs.sparkSession, "line_templates")
     key = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), F.xxhash64("text"))
     keyed = docs.withColumn("_doc", F.xxhash64(key))

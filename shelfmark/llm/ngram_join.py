@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.llm.batches import bound_text_batches
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.shingles import mix, shingle_sets, text_chunks
 from shelfmark.session import run_dir, stored
@@ -157,6 +158,7 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     linked with it, or null.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     folder = run_dir(spark, "ngram_join")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     counts = _slot_counts(docs, width)

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm.batches import bound_text_batches
 from shelfmark.llm.tokens import word_tokenizer
 from shelfmark.session import run_dir, stored
 
@@ -103,6 +104,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
             columns = [*batch.columns, pa.array(placed[:, 0] + first), pa.array(placed[:, 1].copy())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "sequence_id", "offset"])
 
+    bound_text_batches(docs.sparkSession)
     folder = run_dir(docs.sparkSession, "pack_sequences")
     pieces = stored(cut_pieces(docs, tokenizer, end_id, length), f"{folder}/pieces")
     tasks = -(-max(pieces.count(), 1) // PIECES_PER_TASK)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm import simple8b
+from shelfmark.llm.batches import bound_text_batches
 from shelfmark.llm.files import create, locate
 from shelfmark.llm.tokens import word_tokenizer
 from shelfmark.session import run_dir, stored
@@ -134,6 +135,7 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -
                               ("n_docs", pa.int64()), ("n_ids", pa.int64())]),
         )
 
+    bound_text_batches(docs.sparkSession)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(write, "part int, number int, uri string, n_docs bigint, n_ids bigint")
     return stored(files, f"{folder}/files")
