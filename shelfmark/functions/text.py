@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from html import unescape
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,18 +31,27 @@ def upper_first(c: Column | str) -> Column:
 MARKUP_PATTERN = r"<!--.*?-->|<[A-Za-z/][^>]*>"
 
 
+# Names that browsers accept without the closing semicolon, such as ``&copy``.
+_OPEN_NAMES = "|".join(sorted((n for n in html5 if not n.endswith(";")), key=lambda n: (-len(n), n)))
+# Numbers 128 to 159 stand for the characters of Windows-1252, not for control characters.
+_WINDOWS = {chr(n): unescape(f"&#{n};") for n in range(128, 160) if unescape(f"&#{n};") != chr(n)}
+
+
 def decode_entities(c: Column | str) -> Column:
     """Decode HTML character references (named, decimal and hex) in the JVM.
 
     Uses the HTML 4 entity table of Apache Commons Text, which ships with
-    Spark, plus ``&apos;`` from HTML 5.
+    Spark, plus ``&apos;`` from HTML 5.  Old names also count without their
+    semicolon, and numbers 128 to 159 give the Windows-1252 characters.
     """
+    c = F.regexp_replace(col_(c), f"&({_OPEN_NAMES})(?![A-Za-z0-9]*;)", "&$1;")
     decoded = F.call_function(
         "java_method",
         F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"),
-        col_(c),
+        c,
     )
+    decoded = F.translate(decoded, "".join(_WINDOWS), "".join(_WINDOWS.values()))
     return F.replace(decoded, F.lit("&apos;"), F.lit("'"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import summaries, versions
 from shelfmark.operators.mapping import map_oai_collection as map_oai
 from shelfmark.session import output_dir, run_dir
-from shelfmark.sources.oai import HARVESTED_ELEMENTS, distinct_pages, parse_oai_records
+from shelfmark.sources.oai import HARVESTED_ELEMENTS, distinct_pages, parse_oai_records, unparsed_pages
 from shelfmark.sources.tables import read_table
 
 HARVESTED_COLUMNS = ["collection_id", "version", "page_no", "request_url", "local_id", "datestamp", *HARVESTED_ELEMENTS]
@@ -30,14 +30,14 @@ def harvest_oai_records(spark: SparkSession, root: str) -> DataFrame:
     """Live records of every stored OAI-PMH page, each page read once.
 
     The records are stored as a vernacular snapshot per collection and
-    version, and the stored rows are returned.
+    version, and the stored rows are returned.  Pages that cannot be parsed
+    are listed in a side table with the number of records they hold.
     """
     records = _harvested_records(spark, root)
     path = run_dir(spark, "vernacular_records")
-    versions.write_records_snapshot(records, path)
-    stored = versions.read_partitioned(spark, path, records.schema)
-    written = read_table(spark, root, "oai_pages").select("collection_id", "version").distinct()
-    return stored.join(written, ["collection_id", "version"], "left_semi").select(*HARVESTED_COLUMNS)
+    versions.write_records_snapshot(records, f"{path}/records", spread="local_id")
+    unparsed_pages(distinct_pages(read_table(spark, root, "oai_pages"))).write.parquet(f"{path}/unparsed_pages")
+    return versions.read_partitioned(spark, f"{path}/records", records.schema).select(*HARVESTED_COLUMNS)
 
 
 def harvest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -69,18 +69,15 @@ def map_oai_collection(spark: SparkSession, root: str, now: datetime | None = No
     )
     path = run_dir(spark, "mapped_records")
     versions.write_records_snapshot(stored, path)
-    lineage = stored.groupBy("collection_id", "version", "parent_version").agg(
+    back = versions.read_partitioned(spark, path, stored.schema)
+    lineage = back.groupBy("collection_id", "version", "parent_version").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("pages")
     ).select(
         "collection_id", F.lit("mapped_metadata").alias("stage"), "version", "parent_version",
         F.lit(now).alias("created_at"), "rows", "pages",
     )
     versions.record_lineage(lineage, output_dir(spark, "versions"))
-    back = versions.read_partitioned(spark, path, stored.schema)
-    keys = stored.select("collection_id", "version").distinct()
-    return back.join(keys, ["collection_id", "version"], "left_semi").select(
-        "collection_id", F.col("parent_version").alias("version"), *mapped.columns[2:]
-    )
+    return back.select("collection_id", F.col("parent_version").alias("version"), *mapped.columns[2:])
 
 
 def latest_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import documents, publishing, structure, versions
-from shelfmark.session import output_dir, run_dir
+from shelfmark.session import output_dir, run_dir, stored
 from shelfmark.sources.tables import read_table
 
 INDEX_COLUMNS = ["id", "harvest_id", "collection_id", "version", "indexed_at"]
@@ -71,17 +71,24 @@ def merge_component_records(spark: SparkSession, root: str, now: str = "2027-01-
     Orphan children are counted per collection in a side table.
     """
     merged, orphans = structure.merge_component_records(read_table(spark, root, "mapped_records"))
-    stored = merged.withColumnRenamed("version", "parent_version").withColumn(
+    staged = merged.withColumnRenamed("version", "parent_version").withColumn(
         "version", versions.child_version(F.col("parent_version"), "merged", now)
     )
-    versions.write_records_snapshot(stored, output_dir(spark, "merged_records"))
+    versions.write_records_snapshot(staged, output_dir(spark, "merged_records"))
     orphans.write.mode("overwrite").parquet(output_dir(spark, "orphan_children"))
     return merged.select("harvest_id", "collection_id", "children", "thumbnail_url")
 
 
 def flatten_hierarchy(spark: SparkSession, root: str) -> DataFrame:
-    """Every component record of the asset folder tree with its top record and position."""
-    return structure.flatten_hierarchy(read_table(spark, root, "nodes"))
+    """Every component record of the asset folder tree with its top record and position.
+
+    Records whose parents run in a circle have no top record; they are listed in a side table.
+    """
+    nodes = read_table(spark, root, "nodes")
+    folder = run_dir(spark, "hierarchy_report")
+    placed = stored(structure.flatten_hierarchy(nodes), f"{folder}/placed")
+    structure.components_without_top(nodes, placed).write.parquet(f"{folder}/without_top")
+    return placed
 
 
 def build_search_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -189,7 +189,7 @@ def lookup_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def enrich_collection_records(spark: SparkSession, root: str) -> DataFrame:
     """Every collection's ordered enrichment steps from the registry applied to its records."""
     out = enrichment.enrich_records(_records(spark, root), read_table(spark, root, "collections"))
-    return out.select(*KEY, "collection_id", *enrichment.LIST_FIELDS, "date_ranges", "skipped_steps")
+    return out.select(*KEY, "collection_id", *enrichment.LIST_FIELDS, "date_ranges", "temporal_ranges", "skipped_steps")
 
 
 def unpack_json_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -236,7 +236,8 @@ def record_content(records: DataFrame, cache: DataFrame, blobs: DataFrame, probe
     """
     keep = ["harvest_id", "mapped_at", "collection_id"]
     reqs = content_requests(records, keep)
-    decisions = plan_content_refresh(refresh_requests(records), cache, probes, now)
+    asked = reqs.select("collection_id", "url", "component").distinct()
+    decisions = plan_content_refresh(asked, cache, probes, now)
     # The decided requests feed four branches; a reliable checkpoint (in the
     # session's shared checkpoint folder) computes them once.
     shared_dir(records.sparkSession)

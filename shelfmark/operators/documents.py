@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import first_item, null_if_empty
-from shelfmark.functions.joins import broadcast_if_small
 from shelfmark.functions.text import utrim
 from shelfmark.operators.dates import decade_facets, sort_dates
 from shelfmark.operators.identity import public_id
@@ -54,11 +53,9 @@ def to_search_documents(
     the registry's provider, collection, repository and campus fields.
     """
     present = [f for f in DOCUMENT_LIST_FIELDS if f in records.columns]
-    reg = broadcast_if_small(
-        registry_fields(collections).join(
-            collections.select(F.col("id").alias("collection_id"), F.col("harvest_type").alias("_harvest_type")),
-            "collection_id",
-        )
+    reg = registry_fields(collections).join(
+        collections.select(F.col("id").alias("collection_id"), F.col("harvest_type").alias("_harvest_type")),
+        "collection_id",
     )
     df = records.join(reg, "collection_id", "left")
     cleaned = {f: clean_list(F.col(f)) for f in present}

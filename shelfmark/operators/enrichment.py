@@ -16,7 +16,7 @@ distinct list is cheap.
 
 Date parsing (``enrich_date``, ``enrich_earliest_date``) is expensive, so
 at its position the step only records which values to parse; the values
-are parsed once after all steps, into ``date_ranges``.  Steps with an
+are parsed once after all steps, into ``date_ranges`` and ``temporal_ranges``.  Steps with an
 unknown name are skipped and listed in ``skipped_steps``, or rejected up
 front with ``fail_on_unknown``.
 """
@@ -33,7 +33,6 @@ from shelfmark.functions.text import strip_markup, upper_first, utrim
 from shelfmark.operators import dates, vocabulary
 from shelfmark.operators.cleaning import DEDUPE_FIELDS, MARKUP_FIELDS, is_date_text, normalize_subject, repair_format, tidy_punctuation
 from shelfmark.operators.registry import registry_defaults
-from shelfmark.functions.joins import broadcast_if_small
 
 LIST_FIELDS = [
     "title", "alternative_title", "creator", "contributor", "description", "date", "temporal", "type", "format",
@@ -264,9 +263,11 @@ def _step_branches(name: str, fields: list[str]) -> list[tuple[str, tuple[Column
         elif name == "lookup":
             up["language"].append((hit, _lookup_languages(F.col("language"))))
         elif name == "enrich_date":
-            # the field argument is optional; without it the step parses ``date``
-            up["_date_src"].append((hit, F.when(F.col("_tgt").isNull(), F.col("date")).otherwise(F.col("_sel"))))
-            up["_date_earliest"].append((hit, F.lit(False)))
+            of_date = hit & F.col("_tgt").eqNullSafe(F.lit("date"))
+            up["_date_src"].append((of_date, F.col("date")))
+            up["_date_earliest"].append((of_date, F.lit(False)))
+            other = F.when(F.col("_tgt").isNull(), F.col("temporal")).otherwise(F.col("_sel"))
+            up["_temporal_src"].append((hit & ~of_date, other))
         elif name == "enrich_earliest_date":
             up["_date_src"].append((hit, F.col("date")))
             up["_date_earliest"].append((hit, F.lit(True)))
@@ -309,12 +310,13 @@ def _apply_position(df: DataFrame, pos: int, variants: list, fields: list[str],
 def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown: bool = False) -> DataFrame:
     """Apply every collection's ordered enrichment steps to its records.
 
-    Adds ``date_ranges`` (parsed dates, when a date step ran) and
-    ``skipped_steps`` (unknown step names, in order).  Records of a
+    Adds ``date_ranges`` (parsed ``date``), ``temporal_ranges`` (parsed
+    ``temporal``, which ``enrich_date`` reads unless it names a field), each
+    null where no such step ran, and ``skipped_steps`` (unknown step names, in order).  Records of a
     collection missing from the registry pass through unchanged.  The
-    registry side (steps, defaults, vocabularies) is broadcast when small
-    enough, so the records are not shuffled by collection, whose sizes are
-    very uneven.
+    registry side (steps, defaults, vocabularies) is small, so Spark
+    broadcasts it by its measured size and the records are not shuffled by
+    collection, whose sizes are very uneven.
     """
     variants = step_variants(collections)
     if fail_on_unknown:
@@ -328,9 +330,10 @@ def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown:
         .drop("_reg_id")
         .withColumns(_vocabulary_columns())
     )
-    df = records.join(broadcast_if_small(reg), F.col("collection_id") == F.col("_cid"), "left").drop("_cid").withColumns({
+    df = records.join(reg, F.col("collection_id") == F.col("_cid"), "left").drop("_cid").withColumns({
         "_date_src": F.lit(None).cast("array<string>"),
         "_date_earliest": F.lit(False),
+        "_temporal_src": F.lit(None).cast("array<string>"),
         "skipped_steps": F.array().cast("array<string>"),
     })
     cache: dict = {}
@@ -339,5 +342,9 @@ def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown:
     df = dates.normalize_dates(df, "_date_src", "_ranges")
     df = df.withColumn(
         "date_ranges", F.when(F.col("_date_earliest"), F.slice("_ranges", 1, 1)).otherwise(F.col("_ranges")))
-    return df.drop("_steps", "_reg_rights", "_reg_type", "_date_src", "_date_earliest", "_ranges", "_op", "_args",
+    if any(op == "enrich_date" and target != "date" for found in variants.values() for op, target, _ in found):
+        df = dates.normalize_dates(df, "_temporal_src", "temporal_ranges")
+    else:
+        df = df.withColumn("temporal_ranges", F.lit(None).cast(df.schema["date_ranges"].dataType))
+    return df.drop("_steps", "_reg_rights", "_reg_type", "_date_src", "_date_earliest", "_temporal_src", "_ranges", "_op", "_args",
                    "_tgt", "_src", "_sel", "_srcv", "_res", *VOCABULARY_COLUMNS)

@@ -8,11 +8,14 @@ tasks rather than one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import first_item
 from shelfmark.functions.ordering import row_number_within
+from shelfmark.session import run_dir, stored
 
 FOLDER_KINDS = ["Organization", "Folder"]
 
@@ -101,17 +104,8 @@ def merge_component_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return merged, orphan_counts
 
 
-def flatten_hierarchy(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Assign every component record to its top record, in a fixed order.
-
-    Folders are Organization and Folder nodes (and parent ids missing from
-    the table).  A top record is a non-folder whose parent is a folder or
-    none; a component is a non-folder under a non-folder.  A record's
-    components are its children by (pos, id), then each child's components
-    in the same way.  The tree is walked one level per iteration with a join
-    (the depth is small); each component carries its path of sibling ranks,
-    which becomes the sort key of its position.
-    """
+def _tops_and_components(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Non-folders under a folder or nothing, and non-folders under a non-folder."""
     n = nodes.select("id", "parent_id", "kind", "pos", "collection_id")
     is_folder = F.col("kind").isin(*FOLDER_KINDS)
     ids = n.select(F.col("id").alias("_pid"), is_folder.alias("_pfolder"))
@@ -119,24 +113,51 @@ def flatten_hierarchy(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
         "_parent_folder", F.col("parent_id").isNull() | F.col("_pid").isNull() | F.col("_pfolder")
     )
     non_folder = tagged.filter(~is_folder)
-    tops = non_folder.filter(F.col("_parent_folder")).select(F.col("id").alias("_nid"), F.col("id").alias("top_id"), F.array().cast("array<bigint>").alias("path"))
-    components = non_folder.filter(~F.col("_parent_folder")).select("id", "parent_id", "pos", "collection_id")
+    return non_folder.filter("_parent_folder").select("id"), non_folder.filter("not _parent_folder").select(
+        "id", "parent_id", "pos", "collection_id"
+    )
+
+
+def components_without_top(nodes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Component records that ``flatten_hierarchy`` did not place: their line of parents runs in a circle."""
+    _, components = _tops_and_components(nodes)
+    found = placed.select(F.col("component_id").alias("id"))
+    return components.select("id", "parent_id", "collection_id").join(found, "id", "left_anti")
+
+
+def flatten_hierarchy(nodes: DataFrame) -> DataFrame:
+    """Assign every component record to its top record, in a fixed order.
+
+    Folders are Organization and Folder nodes (and parent ids missing from
+    the table).  A top record is a non-folder whose parent is a folder or
+    none; a component is a non-folder under a non-folder.  A record's
+    components are its children by (pos, id), then each child's components
+    in the same way.  The tree is walked one level per iteration with a
+    join, however deep it is, and every level is stored; each component
+    carries its path of sibling ranks, which becomes the sort key of its
+    position.  A record never appears below itself.
+    """
+    folder = run_dir(nodes.sparkSession, "hierarchy")
+    tops, components = _tops_and_components(nodes)
     ranked = row_number_within(components, ["parent_id"], [F.col("pos").asc_nulls_last(), F.col("id").asc()], "_rank")
-    level = tops
-    found = None
-    for _ in range(max_depth):
-        nxt = ranked.join(level, F.col("parent_id") == F.col("_nid")).select(
-            F.col("id").alias("_nid"), "top_id", F.concat("path", F.array(F.col("_rank"))).alias("path"),
-            "collection_id",
+    ranked = stored(ranked, f"{folder}/ranked")
+    level = tops.select(
+        F.col("id").alias("_nid"), F.col("id").alias("top_id"), F.array().cast("array<bigint>").alias("path"),
+        F.array("id").alias("_line"),
+    )
+    levels: list[DataFrame] = []
+    while True:
+        below = ranked.join(level, F.col("parent_id") == F.col("_nid")).filter(~F.array_contains("_line", F.col("id")))
+        below = below.select(
+            F.col("id").alias("_nid"), "top_id", F.concat("path", F.array("_rank")).alias("path"),
+            F.concat("_line", F.array("id")).alias("_line"), "collection_id",
         )
-        nxt = nxt.cache()
-        if nxt.isEmpty():
-            nxt.unpersist()
+        below = stored(below, f"{folder}/level{len(levels)}")
+        levels.append(below)
+        if below.isEmpty():
             break
-        found = nxt if found is None else found.unionByName(nxt)
-        level = nxt.drop("collection_id")
-    if found is None:
-        return nodes.sparkSession.createDataFrame([], "component_id string, top_id string, collection_id bigint, position int, depth int")
+        level = below.drop("collection_id")
+    found = reduce(DataFrame.union, levels).drop("_line")
     depth = F.size("path")
     key = F.flatten(
         F.transform(

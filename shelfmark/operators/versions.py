@@ -35,7 +35,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sprea
     instead of a small file into every one; ``spread`` lets one very large
     partition value be split over several tasks.
     """
-    keys = [*partition_cols, *([spread] if spread and spread in df.columns else [])]
+    keys = [*partition_cols, *([spread] if spread else [])]
     (
         df.repartitionByRange(*keys).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -49,9 +49,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.schema(schema).parquet(path)
 
 
-def write_records_snapshot(records: DataFrame, path: str) -> None:
-    """Store records partitioned by collection and version (replacing those versions)."""
-    write_partitioned(records, path, ["collection_id", "version"], spread="harvest_id")
+def write_records_snapshot(records: DataFrame, path: str, spread: str = "harvest_id") -> None:
+    """Store records partitioned by collection and version (replacing those versions).
+
+    The record id in ``spread`` divides a large collection over several tasks.
+    """
+    write_partitioned(records, path, ["collection_id", "version"], spread=spread)
 
 
 def record_lineage(lineage: DataFrame, path: str) -> None:

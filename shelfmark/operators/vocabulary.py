@@ -61,7 +61,43 @@ LANGUAGES = [
     ("urd", "ur", "urd", "Urdu"), ("vie", "vi", "vie", "Vietnamese"), ("cym", "cy", "wel", "Welsh"),
     ("yid", "yi", "yid", "Yiddish"), ("haw", None, "haw", "Hawaiian"), ("nav", "nv", "nav", "Navajo"),
     ("chr", None, "chr", "Cherokee"), ("tlh", None, "tlh", "Klingon"), ("und", None, "und", "Undetermined"),
-    ("mul", None, "mul", "Multiple languages"), ("zxx", None, "zxx", "No linguistic content"),
+    ("aar", "aa", "aar", "Afar"), ("abk", "ab", "abk", "Abkhazian"), ("afr", "af", "afr", "Afrikaans"),
+    ("aka", "ak", "aka", "Akan"), ("sqi", "sq", "alb", "Albanian"), ("amh", "am", "amh", "Amharic"),
+    ("arg", "an", "arg", "Aragonese"), ("asm", "as", "asm", "Assamese"), ("aym", "ay", "aym", "Aymara"),
+    ("aze", "az", "aze", "Azerbaijani"), ("bak", "ba", "bak", "Bashkir"), ("bam", "bm", "bam", "Bambara"),
+    ("eus", "eu", "baq", "Basque"), ("bel", "be", "bel", "Belarusian"), ("bod", "bo", "tib", "Tibetan"),
+    ("bos", "bs", "bos", "Bosnian"), ("bre", "br", "bre", "Breton"), ("mya", "my", "bur", "Burmese"),
+    ("che", "ce", "che", "Chechen"), ("cor", "kw", "cor", "Cornish"), ("cos", "co", "cos", "Corsican"),
+    ("cre", "cr", "cre", "Cree"), ("div", "dv", "div", "Dhivehi"), ("dzo", "dz", "dzo", "Dzongkha"),
+    ("epo", "eo", "epo", "Esperanto"), ("ewe", "ee", "ewe", "Ewe"), ("fao", "fo", "fao", "Faroese"),
+    ("fij", "fj", "fij", "Fijian"), ("fry", "fy", "fry", "Western Frisian"), ("ful", "ff", "ful", "Fulah"),
+    ("kat", "ka", "geo", "Georgian"), ("gla", "gd", "gla", "Scottish Gaelic"), ("glg", "gl", "glg", "Galician"),
+    ("glv", "gv", "glv", "Manx"), ("grn", "gn", "grn", "Guarani"), ("guj", "gu", "guj", "Gujarati"),
+    ("hat", "ht", "hat", "Haitian"), ("hau", "ha", "hau", "Hausa"), ("her", "hz", "her", "Herero"),
+    ("ibo", "ig", "ibo", "Igbo"), ("isl", "is", "ice", "Icelandic"), ("iku", "iu", "iku", "Inuktitut"),
+    ("jav", "jv", "jav", "Javanese"), ("kal", "kl", "kal", "Kalaallisut"), ("kan", "kn", "kan", "Kannada"),
+    ("kas", "ks", "kas", "Kashmiri"), ("kaz", "kk", "kaz", "Kazakh"), ("khm", "km", "khm", "Khmer"),
+    ("kik", "ki", "kik", "Kikuyu"), ("kin", "rw", "kin", "Kinyarwanda"), ("kir", "ky", "kir", "Kirghiz"),
+    ("kon", "kg", "kon", "Kongo"), ("kur", "ku", "kur", "Kurdish"), ("lao", "lo", "lao", "Lao"),
+    ("lin", "ln", "lin", "Lingala"), ("ltz", "lb", "ltz", "Luxembourgish"), ("lug", "lg", "lug", "Ganda"),
+    ("mkd", "mk", "mac", "Macedonian"), ("mah", "mh", "mah", "Marshallese"), ("mal", "ml", "mal", "Malayalam"),
+    ("mri", "mi", "mao", "Maori"), ("mar", "mr", "mar", "Marathi"), ("msa", "ms", "may", "Malay"),
+    ("mlg", "mg", "mlg", "Malagasy"), ("mlt", "mt", "mlt", "Maltese"), ("mon", "mn", "mon", "Mongolian"),
+    ("nep", "ne", "nep", "Nepali"), ("nob", "nb", "nob", "Norwegian Bokmål"), ("nno", "nn", "nno", "Norwegian Nynorsk"),
+    ("nya", "ny", "nya", "Nyanja"), ("oci", "oc", "oci", "Occitan"), ("oji", "oj", "oji", "Ojibwa"),
+    ("ori", "or", "ori", "Oriya"), ("orm", "om", "orm", "Oromo"), ("oss", "os", "oss", "Ossetian"),
+    ("pan", "pa", "pan", "Punjabi"), ("pli", "pi", "pli", "Pali"), ("pus", "ps", "pus", "Pushto"),
+    ("que", "qu", "que", "Quechua"), ("roh", "rm", "roh", "Romansh"), ("run", "rn", "run", "Rundi"),
+    ("san", "sa", "san", "Sanskrit"), ("sin", "si", "sin", "Sinhala"), ("smo", "sm", "smo", "Samoan"),
+    ("sna", "sn", "sna", "Shona"), ("snd", "sd", "snd", "Sindhi"), ("som", "so", "som", "Somali"),
+    ("sot", "st", "sot", "Southern Sotho"), ("srd", "sc", "srd", "Sardinian"), ("sun", "su", "sun", "Sundanese"),
+    ("swa", "sw", "swa", "Swahili"), ("tah", "ty", "tah", "Tahitian"), ("tam", "ta", "tam", "Tamil"),
+    ("tat", "tt", "tat", "Tatar"), ("tel", "te", "tel", "Telugu"), ("tgk", "tg", "tgk", "Tajik"),
+    ("tir", "ti", "tir", "Tigrinya"), ("ton", "to", "ton", "Tonga"), ("tsn", "tn", "tsn", "Tswana"),
+    ("tuk", "tk", "tuk", "Turkmen"), ("twi", "tw", "twi", "Twi"), ("uig", "ug", "uig", "Uighur"),
+    ("uzb", "uz", "uzb", "Uzbek"), ("wln", "wa", "wln", "Walloon"), ("wol", "wo", "wol", "Wolof"),
+    ("xho", "xh", "xho", "Xhosa"), ("yor", "yo", "yor", "Yoruba"), ("zha", "za", "zha", "Zhuang"),
+    ("zul", "zu", "zul", "Zulu"), ("mul", None, "mul", "Multiple languages"), ("zxx", None, "zxx", "No linguistic content"),
 ]
 
 

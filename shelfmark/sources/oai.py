@@ -73,6 +73,9 @@ def resumption_token(body: Column | str) -> Column:
 
 
 def _normalized_body(body: Column) -> Column:
+    # A bare '&' would make the whole page unreadable; inside CDATA it is allowed.
+    escaped = F.regexp_replace(body, r"&(?!#?[A-Za-z0-9]+;)", "&amp;")
+    body = F.when(F.instr(body, "<![CDATA[") > 0, body).otherwise(escaped)
     no_prefix = F.regexp_replace(body, r"<(/?)[A-Za-z_][\w.\-]*:", "<$1")
     opened = F.regexp_replace(no_prefix, r"(<metadata(?:\s[^>]*)?>\s*<)[A-Za-z_][\w.\-]*", "$1md")
     return F.regexp_replace(opened, r"</[A-Za-z_][\w.\-]*>(\s*</metadata>)", "</md>$1")
@@ -93,6 +96,13 @@ def _clean_values(c: Column) -> Column:
     return F.when(F.size(kept) > 0, kept)
 
 
+def unparsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages that hold records but are not well-formed XML: page key and number of ``records``."""
+    page = F.from_xml(_normalized_body(F.col("body")), "ListRecords STRUCT<record: ARRAY<STRUCT<header: STRING>>>")
+    n = record_element_count("body")
+    return pages.filter((n > 0) & page["ListRecords"].isNull()).select(*PAGE_KEY, n.alias("records"))
+
+
 def parse_oai_records(pages: DataFrame, elements: list[str] | None = None, keep_deleted: bool = False) -> DataFrame:
     """One row per ``record`` element of the given pages.
 

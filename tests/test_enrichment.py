@@ -27,7 +27,7 @@ def test_steps_apply_in_order_per_collection(spark):
             (1, "One", "PD", None, "I", [_step("strip_html")],
              [_step("copy_prop", src="contributor", dest="creator"), _step("capitalize_value", field="title"),
               _step("not_a_step"), _step("required_values_from_collection_registry", field="rights", mode="fill"),
-              _step("enrich_date")]),
+              _step("enrich_date"), _step("enrich_earliest_date")]),
             # collection 2: the same steps in another order and with other arguments
             (2, "Two", None, None, None, [],
              [_step("set_prop", prop="type", value="text"), _step("move_date_values"),
@@ -37,7 +37,7 @@ def test_steps_apply_in_order_per_collection(spark):
     )
     records = spark.createDataFrame(
         [
-            ("1--a", 1, ["<b>old</b> mill"], ["Ann"], ["Bob"], None, None, ["1920s"], None, None, None, None, None),
+            ("1--a", 1, ["<b>old</b> mill"], ["Ann"], ["Bob"], None, ["1890-1895"], ["1920s"], None, None, None, None, None),
             ("2--b", 2, ["Dam"], None, None, ["1950s; boats", "bridges"], None, ["1970", "1960-1965"], ["image"], None,
              ["CC0"], None, None),
             # a collection missing from the registry passes through
@@ -51,6 +51,8 @@ def test_steps_apply_in_order_per_collection(spark):
     assert a.creator == ["Ann", "Bob"]
     assert a.rights == ["public domain"]
     assert a.skipped_steps == ["not_a_step"]
+    # without a field the date step reads ``temporal``; both date steps keep their result
+    assert [(d.begin, d.end) for d in a.temporal_ranges] == [("1890", "1895")]
     assert [(d.begin, d.end) for d in a.date_ranges] == [("1920", "1929")]
     b = out["2--b"]
     assert b.type == ["text"]
