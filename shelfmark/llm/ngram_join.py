@@ -176,7 +176,9 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{folder}/{name}_pairs")
         chosen = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        texts = docs.join(first_doc.join(chosen, "class", "left_semi"), "doc_id")
+        # Stored first, so that Spark knows the size: where it is small, the texts are not shuffled.
+        wanted = stored(first_doc.join(chosen, "class", "left_semi"), f"{folder}/{name}_docs")
+        texts = docs.join(wanted, "doc_id")
         return _links(pairs, stored(_segments(texts, width), f"{folder}/{name}_segments"), percent)
 
     # An edited copy has shingles of its own, its original shares them all: originals make good leaders.
