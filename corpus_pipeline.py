@@ -20,6 +20,12 @@ from shelfmark.session import run_dir, stored
 from shelfmark.sources.tables import read_table
 
 
+def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Documents whose ``doc_id`` is not in ``ids``, which are stored first: where few, the texts are not shuffled."""
+    ids = stored(ids.select("doc_id").distinct(), run_dir(docs.sparkSession, name))
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language is recognised; without any labelled document, those with a letter."""
     model = train_language_model(docs.select("doc_id", "text", "lang"))
@@ -37,14 +43,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents that share most of their text, keep the one with the lowest id."""
-    others = ngram_join(docs).filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, ngram_join(docs).filter("component_id < doc_id"), "near_copies")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = find_benchmark_passages(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, find_benchmark_passages(docs, read_table(spark, root, "benchmark")), "leaks")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -94,6 +94,8 @@ def recurring_lines(docs: DataFrame, folder: str, min_docs: int, agree: float) -
     """Lines (``doc``, ``number``) to drop: of a template in ``min_docs`` or more documents, all but one document's."""
     places = stored(_lines(docs, False), f"{folder}/places")
     shared = places.groupBy("path0").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a <> b").select("path0")
+    # Stored, so that Spark knows the size: where it is small, the lines are not shuffled to find the shared ones.
+    shared = stored(shared, f"{folder}/shared")
     variants = _lines(docs, True).join(shared, "path0", "left_semi").groupBy("path0", "path1", "path2", "line").agg(
         F.first("tokens").alias("tokens")
     )
@@ -138,6 +140,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, agree: float = 0.7)
     keyed = docs.withColumn("_doc", F.xxhash64(key))
     texts = keyed.filter("text is not null").select(F.col("_doc").alias("doc"), "text")
     drops = recurring_lines(texts, folder, min_docs, agree).groupBy("doc").agg(F.collect_set("number").alias("_drop"))
+    drops = stored(drops, f"{folder}/drops")
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, drop: pd.Series) -> pd.Series:
