@@ -122,7 +122,8 @@ def recurring_lines(docs: DataFrame, folder: str, min_docs: int, agree: float) -
     in_docs = placed.select("template", "doc").distinct().groupBy("template").agg(
         F.count(F.lit(1)).alias("docs"), F.min("doc").alias("keeper")
     )
-    return placed.join(in_docs.filter(F.col("docs") >= min_docs), "template").filter("doc <> keeper").select("doc", "number")
+    recurring = stored(in_docs.filter(F.col("docs") >= min_docs), f"{folder}/recurring")
+    return placed.join(recurring, "template").filter("doc <> keeper").select("doc", "number")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, agree: float = 0.7) -> DataFrame:
