@@ -3,6 +3,8 @@
 A line's path in the tree is its number of tokens and its leading tokens;
 tokens with a digit are variable fields from the start.  Lines that meet at a
 leaf and agree in most tokens share a template, in which the rest is variable.
+A leaf with many lines is merged in parts first, then the templates of its parts
+are merged in the same way, so a template is found however many lines it has.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from shelfmark.llm.batches import bound_text_batches
 from shelfmark.llm.shingles import mix, text_chunks, word_spans
 from shelfmark.session import run_dir, stored
 
-DEPTHS = (4, 8, 16)
-LEAF_LINES = 2000
+DEPTH = 4
+PART_LINES = 2000
+VARIABLE = 0
 _FIELD = np.uint64(0x5EED)
 
 
@@ -37,7 +40,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _lines(docs: DataFrame, with_tokens: bool) -> DataFrame:
-    """Every line with a token: document key, line number, hash of its tokens, path hashes and, if asked, 16 bits a token."""
+    """Every line with a token: document key, line number, hash of its tokens, hash of its path and, if asked, 16 bits a token."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,75 +52,122 @@ def _lines(docs: DataFrame, with_tokens: bool) -> DataFrame:
                 place = np.arange(len(words)) - np.repeat(first[:-1], sizes)
                 mixed = mix(words + mix(place.astype(np.uint64) + np.uint64(1)))
                 running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
-                paths = [mix(running[np.minimum(first[:-1] + d, first[1:])] - running[first[:-1]]
-                             + sizes.astype(np.uint64)).view(np.int64)[sizes > 0] for d in (*DEPTHS, 1 << 40)]
+                path, line = [mix(running[np.minimum(first[:-1] + d, first[1:])] - running[first[:-1]]
+                                  + sizes.astype(np.uint64)).view(np.int64)[sizes > 0] for d in (DEPTH, 1 << 40)]
                 rows = pa.array((first_row + owner)[sizes > 0])
-                columns = [batch.column(0).take(rows), pa.array(number[sizes > 0].astype(np.int32)), pa.array(paths[-1]),
-                           *(pa.array(p) for p in paths[:-1])]
-                names = ["doc", "number", "line", "path0", "path1", "path2"]
+                columns = [batch.column(0).take(rows), pa.array(number[sizes > 0].astype(np.int32)), pa.array(line),
+                           pa.array(path)]
+                names = ["doc", "number", "line", "path"]
                 if with_tokens:
                     bounds = np.append(first[:-1][sizes > 0], len(words)).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(bounds, (words >> np.uint64(48)).astype(np.uint16).view(np.int16)))
+                    short = np.maximum(words >> np.uint64(48), VARIABLE + 1).astype(np.uint16).view(np.int16)
+                    columns.append(pa.ListArray.from_arrays(bounds, short))
                     names.append("tokens")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc bigint, number int, line bigint, path0 bigint, path1 bigint, path2 bigint"
+    schema = "doc bigint, number int, line bigint, path bigint"
     return docs.select("doc", "text").mapInArrow(read, schema + ", tokens array<smallint>" * with_tokens)
 
 
-def merge_lines(tokens: np.ndarray, agree: float) -> np.ndarray:
-    """Template of each row of ``tokens`` (equally long lines): the row number of its first line.
+def merge_lines(tokens: np.ndarray, agree: float) -> tuple[np.ndarray, np.ndarray]:
+    """Template of each row of ``tokens`` (equally long lines or templates): the row number of its first line.
 
-    Lines come in a fixed order.  Each joins the template that it agrees with
+    Rows come in a fixed order.  Each joins the template that it agrees with
     most, if in at least ``agree`` of the positions; there, what differs
-    becomes a variable field, which agrees with nothing.
+    becomes ``VARIABLE``, which agrees with nothing.  Also returns the tokens of
+    the templates, in the order of their first lines.
     """
     template_of = np.zeros(len(tokens), np.int64)
     templates = np.zeros_like(tokens)
-    constant = np.zeros(tokens.shape, bool)
     firsts: list[int] = []
     for row, line in enumerate(tokens):
         n = len(firsts)
-        same = ((templates[:n] == line) & constant[:n]).sum(axis=1)
+        same = ((templates[:n] == line) & (line != VARIABLE)).sum(axis=1)
         best = int(same.argmax()) if n else -1
         if n and same[best] >= agree * len(line):
-            constant[best] &= templates[best] == line
+            templates[best][templates[best] != line] = VARIABLE
         else:
             best = n
-            templates[n], constant[n] = line, True
+            templates[n] = line
             firsts.append(row)
         template_of[row] = firsts[best]
-    return template_of
+    return template_of, templates[: len(firsts)]
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by their first three columns, cut anew so that rows equal in these stay together."""
+    held: list[pa.RecordBatch] = []
+    key = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        if held and (keys[:, 0] != key).any():
+            cuts = np.append(0, cuts)
+        last = int(cuts[-1]) if len(cuts) else 0
+        if len(cuts):
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+        key = keys[:, -1]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _merge_parts(lines: DataFrame, agree: float) -> DataFrame:
+    """Lines or templates (``path``, ``n``, ``part``, ``line``, ``tokens``) with their ``template``; its tokens are at its first line."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_parts(batches):
+            keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            line, tokens = batch.column(3).to_numpy(), batch.column(4).flatten().to_numpy().copy()
+            offsets = np.append(0, np.cumsum(keys[1]))
+            bounds = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            template = np.empty_like(line)
+            for a, b in zip([0, *bounds], [*bounds, len(line)], strict=True):
+                part = tokens[offsets[a] : offsets[b]].reshape(b - a, -1)
+                found, merged = merge_lines(part, agree)
+                part[np.unique(found)] = merged
+                template[a:b] = line[a:b][found]
+            column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(template), column],
+                                             ["path", "n", "part", "line", "template", "tokens"])
+
+    dealt = lines.select("path", "n", "part", "line", "tokens").repartition("path", "n", "part")
+    schema = "path bigint, n int, part bigint, line bigint, template bigint, tokens array<smallint>"
+    return dealt.sortWithinPartitions("path", "n", "part", "line").mapInArrow(merge, schema)
+
+
+def find_templates(variants: DataFrame, folder: str, agree: float) -> DataFrame:
+    """Template (``template``, the hash of its first line) of every distinct line (``path``, ``line``, ``tokens``).
+
+    The parts of a large leaf are merged in parallel, then their templates in one
+    task; its time grows with the square of the number of templates left.
+    """
+    variants = variants.withColumn("n", F.size("tokens"))
+    leaves = variants.groupBy("path", "n").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1")
+    leaves = stored(leaves, f"{folder}/leaves")
+    # Part -1 is a whole leaf; the others are merged once more.
+    part = F.when(F.col("lines") <= PART_LINES, F.lit(-1)).otherwise(F.expr(f"pmod(line, ceil(lines / {PART_LINES}))"))
+    parts = _merge_parts(variants.join(leaves, ["path", "n"]).withColumn("part", part.cast("bigint")), agree)
+    parts = parts.withColumn("tokens", F.when(F.expr("part >= 0 and line = template"), F.col("tokens")))
+    parts = stored(parts, f"{folder}/parts")
+    wholes = _merge_parts(parts.filter("tokens is not null").withColumn("part", F.lit(-1).cast("bigint")), agree)
+    wholes = stored(wholes.select(F.col("line").alias("template"), F.col("template").alias("whole")), f"{folder}/wholes")
+    merged = parts.join(wholes, "template", "left").select("line", F.coalesce("whole", "template").alias("template"))
+    alone = variants.join(leaves, ["path", "n"], "left_anti").select("line", F.col("line").alias("template"))
+    return alone.union(merged)
 
 
 def recurring_lines(docs: DataFrame, folder: str, min_docs: int, agree: float) -> DataFrame:
     """Lines (``doc``, ``number``) to drop: of a template in ``min_docs`` or more documents, all but one document's."""
     places = stored(_lines(docs, False), f"{folder}/places")
-    shared = places.groupBy("path0").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a <> b").select("path0")
+    shared = places.groupBy("path").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a <> b").select("path")
     # Stored, so that Spark knows the size: where it is small, the lines are not shuffled to find the shared ones.
     shared = stored(shared, f"{folder}/shared")
-    variants = _lines(docs, True).join(shared, "path0", "left_semi").groupBy("path0", "path1", "path2", "line").agg(
-        F.first("tokens").alias("tokens")
-    )
-    variants = stored(variants, f"{folder}/variants")
-    leaf = F.col("line")
-    sized = variants
-    for level in range(len(DEPTHS) - 1, -1, -1):
-        many = variants.groupBy(f"path{level}").agg(F.count(F.lit(1)).alias(f"n{level}"))
-        sized = sized.join(many, f"path{level}")
-        leaf = F.when(F.col(f"n{level}") <= LEAF_LINES, F.col(f"path{level}")).otherwise(leaf)
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("line", ignore_index=True)
-        found = merge_lines(np.stack(group["tokens"].to_numpy()), agree)
-        return pd.DataFrame({"line": group["line"], "template": group["line"].to_numpy()[found]})
-
-    leaves = stored(sized.select(leaf.alias("leaf"), F.size("tokens").alias("n"), "line", "tokens"), f"{folder}/leaves")
-    several = leaves.groupBy("leaf", "n").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1").drop("lines")
-    merged = leaves.join(several, ["leaf", "n"], "left_semi").groupBy("leaf", "n")
-    alone = leaves.join(several, ["leaf", "n"], "left_anti").select("line", F.col("line").alias("template"))
-    templates = alone.union(merged.applyInPandas(merge, "line bigint, template bigint"))
-    templates = stored(templates, f"{folder}/templates")
+    variants = _lines(docs, True).join(shared, "path", "left_semi").groupBy("path", "line").agg(F.first("tokens").alias("tokens"))
+    templates = stored(find_templates(stored(variants, f"{folder}/variants"), folder, agree), f"{folder}/templates")
     placed = places.select("doc", "number", "line").join(templates, "line")
     in_docs = placed.select("template", "doc").distinct().groupBy("template").agg(
         F.count(F.lit(1)).alias("docs"), F.min("doc").alias("keeper")

@@ -35,6 +35,18 @@ def test_recurring_templates_stay_in_one_document_only(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_templates_with_thousands_of_variants(spark):
+    # Names and texts are made up for the test.
+    def name(i):
+        return "".join(chr(97 + i // 26**k % 26) for k in range(4))
+
+    rows = [(i, f"{name(7 * i)}\nThanks for reading this, {name(i)}\n"
+                f"This post was written {name(i)} and first shown on the pages of our club") for i in range(4500)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.n_lines_dropped for r in found) == [0] + [2] * 4499
+    assert all(r.text.split("\n")[0] == name(7 * r.doc_id) for r in found)
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # Made-up dialogue.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann B", "Hi <|end|>"), (1, 2, "Bo", "Hello"), (1, 2, "Bo", "Hello"), (1, 3, "Ann B", None),
