@@ -30,7 +30,7 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Findings with line numbers and review links, written as one quoted CSV."""
+    """Findings with line numbers and review links, written as quoted CSV files in line order."""
     findings = quality.check_constraints(read_table(spark, root, "mapped_records"))
     out = publishing.findings_export(findings, REVIEW_BASE).select(
         "line_no", "harvest_id", "rule", "field", "level", "review_url"

@@ -149,13 +149,13 @@ def findings_export(findings: DataFrame, review_base: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, order: list[str]) -> None:
-    """One CSV file with a header, every value quoted, rows in ``order``.
+    """A folder of CSV files, each with a header, every value quoted, rows in ``order``.
 
-    The sort runs in parallel over range partitions; the ordered partitions
-    are then concatenated by one writer.
+    The sort and the writing run in parallel over range partitions, one file
+    each; in the order of their names, the files hold the sorted rows.
     """
     (
-        df.orderBy(*order).coalesce(1).write.mode("overwrite")
+        df.orderBy(*order).write.mode("overwrite")
         .option("header", True).option("quoteAll", True).option("escape", '"')
         .csv(path)
     )

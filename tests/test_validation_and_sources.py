@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfmark.operators import documents, marc, search_hits, validation, xml_export
+from shelfmark.operators import documents, marc, publishing, search_hits, validation, xml_export
 from shelfmark.operators.cleaning import is_date_text
 from shelfmark.operators.json_sources import map_archive_items, map_videos
 from shelfmark.sources.json_pages import read_json_records
@@ -261,3 +261,17 @@ def test_blacklight_roles_notes_images_and_sensitive_records(spark):
     assert d1.is_shown_by == "https://o/d1/_3.jpg"
     assert d2.creator == ["A"] and d2.contributor == ["E"]
     assert d2.is_shown_by == "https://o/d2/_1_9.jpg"
+
+
+def test_csv_files_hold_the_sorted_rows_in_the_order_of_their_names(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(1000).selectExpr("999 - id as line_no", "'a \"b\", c' as rule")
+        publishing.write_csv(rows, str(tmp_path / "rows"), ["line_no"])
+    finally:
+        spark.conf.set(setting, before)
+    files = [f.read_text().splitlines() for f in sorted((tmp_path / "rows").glob("part-*"))]
+    assert len(files) > 1 and {f[0] for f in files} == {'"line_no","rule"'}
+    assert [line for f in files for line in f[1:]] == [f'"{i}","a ""b"", c"' for i in range(1000)]
