@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import vector_dedup
+from shelfmark.llm.byte_bpe import decode_ids, encode_text, read_ranks, sentencepiece_model
 from shelfmark.llm.chat import rotate_perspectives
 from shelfmark.llm.decontaminate import find_benchmark_passages
 from shelfmark.llm.language import identify_language, train_language_model
@@ -53,6 +54,20 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return store_and_read(read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
 
 
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as token ids of a multilingual vocabulary and back, with checksums of the ids and the text."""
+    model = sentencepiece_model(read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken")))
+    ids = read_table(spark, root, "documents").select("doc_id", encode_text("text", model).alias("ids"))
+    # A built-in function between the two Python functions makes Spark encode once, not once for each column.
+    both = ids.select("doc_id", "ids", decode_ids(F.coalesce("ids", F.lit(b"")), model).alias("decoded"))
+    return both.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences of at most 2048 tokens."""
     return pack_sequences(read_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0)
