@@ -18,6 +18,7 @@ from shelfmark.llm.packing import pack_sequences
 from shelfmark.llm.page_text import extract_text
 from shelfmark.llm.token_store import store_and_read
 from shelfmark.llm.warc import archive_and_read
+from shelfmark.llm.whitening import whiten
 from shelfmark.sources.tables import read_table
 
 
@@ -54,6 +55,11 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return store_and_read(read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four strongest principal components of the distinct ones."""
+    return whiten(read_table(spark, root, "embeddings"), most=4)
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as token ids of a multilingual vocabulary and back, with checksums of the ids and the text."""
     model = sentencepiece_model(read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken")))
