@@ -12,6 +12,7 @@ from shelfmark.llm.byte_bpe import decode_ids, encode_text, read_ranks, sentence
 from shelfmark.llm.chat import rotate_perspectives
 from shelfmark.llm.decontaminate import find_benchmark_passages
 from shelfmark.llm.language import identify_language, train_language_model
+from shelfmark.llm.lexical_search import rank_documents
 from shelfmark.llm.line_templates import drop_recurring_lines
 from shelfmark.llm.ngram_join import ngram_join
 from shelfmark.llm.packing import pack_sequences
@@ -94,6 +95,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that recur in others."""
     return drop_recurring_lines(read_table(spark, root, "documents"))
