@@ -24,7 +24,7 @@ SPLIT_PATTERN = (
 #: Bytes are written as the 256 characters from here on: letters that no normalisation or white-space rule touches.
 _FIRST_SYMBOL = 0x100
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
-_REMEMBERED_TOKENS = 400_000
+_REMEMBERED_TOKENS = 200_000
 _REMEMBERED_LENGTH = 40
 _CHARACTERS_A_STEP = 500_000
 
