@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import summaries, versions
 from shelfmark.operators.mapping import map_oai_collection as map_oai
-from shelfmark.session import output_dir, run_dir
+from shelfmark.session import output_dir, run_dir, stored
+from shelfmark.sources import fetching
 from shelfmark.sources.oai import HARVESTED_ELEMENTS, distinct_pages, parse_oai_records, unparsed_pages
 from shelfmark.sources.tables import read_table
 
@@ -40,6 +41,15 @@ def harvest_oai_records(spark: SparkSession, root: str) -> DataFrame:
     return versions.read_partitioned(spark, f"{path}/records", records.schema).select(*HARVESTED_COLUMNS)
 
 
+def fetch_collection_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of every harvest job, following cursors to the end; a job that fails has one row saying why.
+
+    The pages are stored, and the stored rows are returned.
+    """
+    pages = fetching.fetch_pages(read_table(spark, root, "harvest_jobs"), read_table(spark, root, "http_responses"))
+    return stored(pages, run_dir(spark, "vernacular_pages"))
+
+
 def harvest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Pages, live and deleted records of each latest harvest against the expected count."""
     return summaries.harvest_summary(read_table(spark, root, "oai_pages"), read_table(spark, root, "collections"))
@@ -64,12 +74,12 @@ def map_oai_collection(spark: SparkSession, root: str, now: datetime | None = No
     now = now or datetime(2027, 1, 1, tzinfo=timezone.utc)
     stamp = now.strftime("%Y-%m-%dT%H:%M:%S")
     mapped = map_oai(_harvested_records(spark, root))
-    stored = mapped.withColumnRenamed("version", "parent_version").withColumn(
+    versioned = mapped.withColumnRenamed("version", "parent_version").withColumn(
         "version", versions.child_version(F.col("parent_version"), "mapped_metadata", stamp)
     )
     path = run_dir(spark, "mapped_records")
-    versions.write_records_snapshot(stored, path)
-    back = versions.read_partitioned(spark, path, stored.schema)
+    versions.write_records_snapshot(versioned, path)
+    back = versions.read_partitioned(spark, path, versioned.schema)
     lineage = back.groupBy("collection_id", "version", "parent_version").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("pages")
     ).select(
