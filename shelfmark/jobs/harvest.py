@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import summaries, versions
+from shelfmark.operators.mapper_rules import FURTHER_ELEMENTS, map_by_registry, unknown_mappers
 from shelfmark.operators.mapping import map_oai_collection as map_oai
 from shelfmark.session import output_dir, run_dir, stored
 from shelfmark.sources import fetching
@@ -65,21 +66,21 @@ def resume_interrupted_harvests(spark: SparkSession, root: str) -> DataFrame:
     return summaries.interrupted_harvests(read_table(spark, root, "oai_pages"))
 
 
-def map_oai_collection(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
-    """Map every collection's harvested OAI records and store the mapped snapshot.
+def _store_mapped(mapped: DataFrame, now: datetime | None) -> tuple[DataFrame, str]:
+    """Store mapped rows as a mapped-stage version of each collection, child of the harvested version.
 
-    The mapped rows are stored under a mapped-stage version whose parent
-    is the harvested version, and a lineage row per collection records it.
+    A lineage row per collection records it.  Returns the stored rows, with
+    the harvested version, and the run's folder.
     """
     now = now or datetime(2027, 1, 1, tzinfo=timezone.utc)
     stamp = now.strftime("%Y-%m-%dT%H:%M:%S")
-    mapped = map_oai(_harvested_records(spark, root))
     versioned = mapped.withColumnRenamed("version", "parent_version").withColumn(
         "version", versions.child_version(F.col("parent_version"), "mapped_metadata", stamp)
     )
+    spark = mapped.sparkSession
     path = run_dir(spark, "mapped_records")
-    versions.write_records_snapshot(versioned, path)
-    back = versions.read_partitioned(spark, path, versioned.schema)
+    versions.write_records_snapshot(versioned, f"{path}/records")
+    back = versions.read_partitioned(spark, f"{path}/records", versioned.schema)
     lineage = back.groupBy("collection_id", "version", "parent_version").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("pages")
     ).select(
@@ -87,7 +88,32 @@ def map_oai_collection(spark: SparkSession, root: str, now: datetime | None = No
         F.lit(now).alias("created_at"), "rows", "pages",
     )
     versions.record_lineage(lineage, output_dir(spark, "versions"))
-    return back.select("collection_id", F.col("parent_version").alias("version"), *mapped.columns[2:])
+    return back.drop("version").withColumnRenamed("parent_version", "version").select(*mapped.columns), path
+
+
+def map_oai_collection(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
+    """Map every collection's harvested OAI records as plain Dublin Core and store the mapped snapshot."""
+    return _store_mapped(map_oai(_harvested_records(spark, root)), now)[0]
+
+
+REGISTRY_MAPPED = [
+    "harvest_id", "collection_id", "version", "mapper_type", "title", "creator", "subject", "date", "description", "type",
+    "language", "rights", "spatial", "is_shown_at", "is_shown_by",
+]
+
+
+def map_registry_collections(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
+    """Map the harvested records of all collections, each by the mapper that its registry entry names.
+
+    The mapped rows are stored as a new version per collection.  Collections
+    whose mapper is unknown are mapped as plain Dublin Core and listed in a
+    side table, ``unknown_mappers``.
+    """
+    pages = distinct_pages(read_table(spark, root, "oai_pages"))
+    parsed = parse_oai_records(pages, [*HARVESTED_ELEMENTS, *FURTHER_ELEMENTS])
+    mapped, path = _store_mapped(map_by_registry(parsed, read_table(spark, root, "collections")), now)
+    unknown_mappers(mapped).write.parquet(f"{path}/unknown_mappers")
+    return mapped.select(*REGISTRY_MAPPED)
 
 
 def latest_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import content, documents, enrichment, publishing, structure
-from shelfmark.operators.mapping import map_oai_collection
+from shelfmark.operators.mapper_rules import FURTHER_ELEMENTS, map_by_registry
 from shelfmark.session import output_dir
 from shelfmark.sources.oai import HARVESTED_ELEMENTS, latest_version_pages, parse_oai_records
 from shelfmark.sources.tables import read_table
@@ -25,13 +25,14 @@ IMAGE_URL = r"(?i)^https?://.*(?:thumb|\.jpe?g$|\.png$|\.gif$|\.tiff?$)"
 
 
 def _complete_mapping(mapped: DataFrame, now: datetime) -> DataFrame:
-    """Mapped records with the landing page and image chosen from identifiers,
-    the mapping time, and every list field of the record schema present."""
+    """Mapped records with the mapping time and every list field of the record schema.
+
+    Where the mapper names no landing page or image, identifiers give them."""
     http = F.filter("identifier", lambda x: x.rlike(r"^https?://"))
     images = F.filter("identifier", lambda x: x.rlike(IMAGE_URL))
     out = mapped.withColumns({
-        "is_shown_at": F.get(F.filter(http, lambda x: ~x.rlike(IMAGE_URL)), 0),
-        "is_shown_by": F.try_element_at(images, F.lit(-1)),
+        "is_shown_at": F.coalesce("is_shown_at", F.get(F.filter(http, lambda x: ~x.rlike(IMAGE_URL)), 0)),
+        "is_shown_by": F.coalesce("is_shown_by", F.try_element_at(images, F.lit(-1))),
         "mapped_at": F.lit(now),
         "parent_id": F.lit(None).cast("string"),
         "pos": F.lit(None).cast("int"),
@@ -51,9 +52,9 @@ def harvest_collection(spark: SparkSession, root: str, collection_id: int = 285,
     """
     now = now or datetime(2027, 1, 1, tzinfo=timezone.utc)
     pages = read_table(spark, root, "oai_pages").filter(F.col("collection_id") == collection_id)
-    parsed = parse_oai_records(latest_version_pages(pages), HARVESTED_ELEMENTS)
-    mapped = _complete_mapping(map_oai_collection(parsed), now)
+    parsed = parse_oai_records(latest_version_pages(pages), [*HARVESTED_ELEMENTS, *FURTHER_ELEMENTS])
     registry = read_table(spark, root, "collections").filter(F.col("id") == collection_id)
+    mapped = _complete_mapping(map_by_registry(parsed, registry), now)
     stamp = now.strftime("%Y%m%dT%H%M%S")
     # Content and component merging both read the enriched records: store them once.
     enriched_path = output_dir(spark, "harvests", str(collection_id), stamp, "enriched")
