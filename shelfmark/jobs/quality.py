@@ -64,6 +64,11 @@ def diff_records(spark: SparkSession, root: str) -> DataFrame:
     return quality.diff_records(read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))
 
 
+def diff_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Field-level changes since the mapping behind each published record, found through the version table."""
+    return quality.diff_mappings(*(read_table(spark, root, t) for t in ("mapped_records", "index_docs", "snapshots")))
+
+
 def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
     """Fields absent from the published schema with how many records carry them.
 

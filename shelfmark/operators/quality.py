@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import is_blank, items, list_blank
 from shelfmark.operators.identity import ARK_PRESENT, latest_by
+from shelfmark.operators.versions import ancestors_at
 
 
 def _rule_results(checks: list[tuple[str, str, Column]]) -> Column:
@@ -142,19 +143,58 @@ def list_changes(cand: Column, pub: Column) -> tuple[Column, Column]:
     return F.array_sort(F.array_except(c, p)), F.array_sort(F.array_except(p, c))
 
 
-def diff_records(records: DataFrame, index: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFrame:
-    """Field-level changes between each published record and its new mapping, order ignored."""
-    cand = current_candidates(records, fields).select("harvest_id", *[F.col(f).alias(f"c_{f}") for f in fields])
-    pub = current_published(index, fields).select("harvest_id", *[F.col(f).alias(f"p_{f}") for f in fields])
-    joined = cand.join(pub, "harvest_id")
+def _field_changes(candidates: DataFrame, baseline: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
+    """One row per record and field that differ between both sides, with the baseline's ``keep`` columns."""
+    cand = candidates.select("harvest_id", *[F.col(f).alias(f"c_{f}") for f in fields])
+    base = baseline.select("harvest_id", *keep, *[F.col(f).alias(f"p_{f}") for f in fields])
     changes = []
     for f in fields:
         added, removed = list_changes(F.col(f"c_{f}"), F.col(f"p_{f}"))
         changes.append(F.struct(F.lit(f).alias("field"), added.alias("added"), removed.alias("removed")))
-    out = joined.select("harvest_id", F.inline(F.array(*changes)))
+    out = cand.join(base, "harvest_id").select("harvest_id", *keep, F.inline(F.array(*changes)))
     return out.filter((F.size("added") > 0) | (F.size("removed") > 0))
 
 
+def diff_records(records: DataFrame, index: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFrame:
+    """Field-level changes between each published record and its new mapping, order ignored."""
+    return _field_changes(current_candidates(records, fields), current_published(index, fields), fields, [])
+
+
+def published_mappings(records: DataFrame, index: DataFrame, snapshots: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFrame:
+    """Each published record as it was mapped for the version that is in the index.
+
+    The index names the version published; its mapped version is found by
+    walking the version table, and is itself where that table lacks it.  The record is
+    the latest of that collection and version.  Where none is stored, as for records published
+    before versions were kept (``initial``), the index row stands in for it.
+    Returns harvest_id, baseline_version (null for such rows) and ``fields``.
+    """
+    named = [f"p_{f}" for f in fields]
+    published = latest_by(index.filter(F.col("harvest_id").isNotNull()), "harvest_id", ["indexed_at", "id"],
+                          ["harvest_id", "collection_id", "version", *fields])
+    published = published.withColumnsRenamed(dict(zip(fields, named, strict=True)))
+    mapped_from = ancestors_at(snapshots, "mapped_metadata")
+    published = published.join(mapped_from, ["collection_id", "version"], "left").select(
+        F.struct("harvest_id", "collection_id", F.coalesce("ancestor", "version").alias("version")).alias("key"), *named
+    )
+    keyed = records.withColumn("key", F.struct("harvest_id", "collection_id", "version"))
+    mapped = latest_by(keyed, "key", ["mapped_at", F.get("title", 0)], ["key", *fields]).withColumn("stored", F.lit(True))
+    chosen = [F.when(F.col("stored"), F.col(f)).otherwise(F.col(p)).alias(f) for f, p in zip(fields, named, strict=True)]
+    return published.join(mapped, "key", "left").select(
+        "key.harvest_id", F.when(F.col("stored"), F.col("key.version")).alias("baseline_version"), *chosen
+    )
+
+
+def diff_mappings(records: DataFrame, index: DataFrame, snapshots: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFrame:
+    """Field-level changes between each record's current mapping and the mapping behind its published version.
+
+    Unlike a comparison with the index, this shows only what the source or the
+    mapping changed, not what enrichment did on the way to the index.
+    """
+    baseline = published_mappings(records, index, snapshots, fields)
+    return _field_changes(current_candidates(records, fields), baseline, fields, ["baseline_version"])
+
+
 def conform_report(records: DataFrame, target_columns: list[str]) -> DataFrame:
     """Per column absent from the target schema: records holding a value in it."""
     extra = [c for c in records.columns if c not in set(target_columns)]

@@ -10,6 +10,8 @@ makes re-recording a version idempotent too.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -107,3 +109,21 @@ def snapshot_content_stage(records: DataFrame, stamp: str) -> tuple[DataFrame, D
     ).withColumn("stage", F.lit("with_content_urls"))
     return staged, lineage
 
+
+
+def ancestors_at(snapshots: DataFrame, stage: str) -> DataFrame:
+    """For every stored version, the version of ``stage`` that it was made from, itself included.
+
+    Walks the parents of all versions together, one join per stage of the
+    chain.  Returns collection_id, version and ancestor; versions whose chain
+    has no such stage, or breaks off before it, are absent.
+    """
+    known = snapshots.select("collection_id", "version", "stage", "parent_version").dropDuplicates(["collection_id", "version"])
+    parents = known.select("collection_id", F.col("version").alias("at"), F.col("stage").alias("at_stage"), F.col("parent_version").alias("up"))
+    walk = known.select("collection_id", "version", F.col("version").alias("at"))
+    found = []
+    for _ in STAGES:
+        here = walk.join(parents, ["collection_id", "at"])
+        found.append(here.filter(F.col("at_stage") == stage).select("collection_id", "version", F.col("at").alias("ancestor")))
+        walk = here.filter((F.col("at_stage") != stage) & F.col("up").isNotNull()).select("collection_id", "version", F.col("up").alias("at"))
+    return reduce(DataFrame.union, found)

@@ -8,7 +8,7 @@ values that Spark may broadcast when the table is small enough.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import null_if_empty
@@ -97,7 +97,9 @@ LANGUAGES = [
     ("tuk", "tk", "tuk", "Turkmen"), ("twi", "tw", "twi", "Twi"), ("uig", "ug", "uig", "Uighur"),
     ("uzb", "uz", "uzb", "Uzbek"), ("wln", "wa", "wln", "Walloon"), ("wol", "wo", "wol", "Wolof"),
     ("xho", "xh", "xho", "Xhosa"), ("yor", "yo", "yor", "Yoruba"), ("zha", "za", "zha", "Zhuang"),
-    ("zul", "zu", "zul", "Zulu"), ("mul", None, "mul", "Multiple languages"), ("zxx", None, "zxx", "No linguistic content"),
+    ("hmn", None, "hmn", "Hmong"), ("nah", None, "nah", "Nahuatl"), ("fil", None, "fil", "Filipino"), ("yue", None, None, "Cantonese"),
+    ("cmn", None, None, "Mandarin"), ("grc", None, "grc", "Ancient Greek"), ("lad", None, "lad", "Ladino"),
+    ("ase", None, None, "American Sign Language"), ("zul", "zu", "zul", "Zulu"), ("mul", None, "mul", "Multiple languages"), ("zxx", None, "zxx", "No linguistic content"),
 ]
 
 
@@ -210,9 +212,98 @@ def resolve_language(values: Column, languages: list[tuple] = LANGUAGES, maps: d
     return null_if_empty(F.when(F.size(resolved) > 0, F.array_distinct(resolved)).otherwise(unresolved))
 
 
-def resolve_languages(df: DataFrame, field: str = "language", target: str | None = None) -> DataFrame:
-    """Resolve language codes and names to ISO 639-3 code and name."""
-    return df.withColumn(target or field, resolve_language(F.col(field)))
+LANGUAGE_COLUMNS = "code string, code_2 string, code_b string, name string"
+
+
+def read_languages(spark: SparkSession, path: str) -> DataFrame:
+    """The full ISO 639-3 code table as its registration authority publishes it (tab-separated, with a heading line).
+
+    Returns code, code_2 (ISO 639-1), code_b (ISO 639-2 bibliographic) and name; ``resolve_languages`` takes it.
+    """
+    table = spark.read.csv(path, sep="\t", header=True)
+    return table.select(*[F.col(c).alias(n) for c, n in (("Id", "code"), ("Part1", "code_2"), ("Part2b", "code_b"), ("Ref_Name", "name"))])
+
+
+def _language_terms(languages: DataFrame) -> DataFrame:
+    """One row per lower-case code or name, with the language it stands for and its number of words.
+
+    A name with a note in brackets, as in 'Modern Greek (1453-)', also counts without it.
+    """
+    bare = utrim(F.regexp_replace("name", r"\([^)]*\)", ""))
+    named = [F.struct(F.lit(kind).alias("kind"), F.lower(c).alias("term")) for kind, c in
+             (("code", F.col("code")), ("code", F.col("code_2")), ("code", F.col("code_b")), ("name", F.col("name")), ("name", bare))]
+    terms = languages.select("code", "name", F.inline(F.array(*named))).filter("term <> ''")
+    return terms.groupBy("kind", "term").agg(F.min(F.struct("code", "name")).alias("language"))
+
+
+def _resolved_values(values: DataFrame, languages: DataFrame) -> DataFrame:
+    """Languages of distinct ``value`` texts: (value, languages); values without any are absent.
+
+    A value is looked up as a code, as a code cleaned of region and script, as
+    a whole name, and by every run of its words; the first kind that finds
+    something decides.  A name inside a longer one that was found does not count.
+    """
+    terms = _language_terms(languages)
+    longest = terms.filter("kind = 'name'").agg(F.max(F.size(F.split("term", " ")))).first()[0] or 1
+    text = F.lower(utrim("value"))
+    words = F.split(utrim(F.regexp_replace(text, r"[^\p{L}\p{M}']+", " ")), " ")
+    starts = F.sequence(F.lit(1), F.size(words))
+    runs = F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(longest), F.size(words) - i + 1)),
+        lambda n: F.struct(F.lit(4).alias("rank"), F.lit("name").alias("kind"), F.array_join(F.slice(words, i, n), " ").alias("term"),
+                           i.alias("at"), (i + n).alias("end")),
+    )))
+    whole = [F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), c.alias("term"), F.lit(0).alias("at"), F.lit(0).alias("end"))
+             for rank, kind, c in ((1, "code", text), (2, "code", F.regexp_extract(text, "^([a-z]{2,3})(?:[-_][a-z0-9]+)+$", 1)), (3, "name", text))]
+    found = values.select("value", F.inline(F.concat(F.array(*whole), runs))).join(terms, ["kind", "term"])
+    hits = found.groupBy("value").agg(F.collect_set(F.struct("rank", "at", "end", "language")).alias("hits"))
+    first = F.filter("hits", lambda h: h["rank"] == F.array_min(F.transform("hits", lambda x: x["rank"])))
+    outer = F.filter("first", lambda h: ~F.exists("first", lambda o: (o["at"] <= h["at"]) & (o["end"] >= h["end"]) & (o["end"] - o["at"] > h["end"] - h["at"])))
+    return hits.select("value", first.alias("first")).select("value", F.transform(F.array_sort(outer), lambda h: h["language"]).alias("languages"))
+
+
+def resolve_languages(
+    df: DataFrame, field: str = "language", target: str | None = None, languages: DataFrame | None = None,
+    keep_unknown: bool = False,
+) -> DataFrame:
+    """Resolve language codes and names to ISO 639-3 code and name, against a table of any size.
+
+    ``languages`` has the columns of ``read_languages``; by default it is the
+    shipped table of common languages.  Values without a match have a null
+    code; they are kept only in records where nothing matches, or everywhere with
+    ``keep_unknown``.  Repeated languages of a record count once.
+    """
+    if languages is None:
+        languages = df.sparkSession.createDataFrame([(c, c2, b, n) for c, c2, b, n in LANGUAGES], LANGUAGE_COLUMNS)
+    values = df.select(F.explode(field).alias("value")).filter("value is not null").distinct()
+    known = _resolved_values(values, languages)
+    unknown = F.array(F.struct(F.lit(None).cast("string").alias("code"), utrim("value").alias("name")))
+    target = target or field
+    out = _with_items_replaced(df, field, target, known, F.coalesce("languages", unknown), flat=True)
+    matched = F.filter(target, lambda x: x["code"].isNotNull())
+    return out if keep_unknown else out.withColumn(target, F.when(F.size(matched) > 0, matched).otherwise(F.col(target)))
+
+
+def _with_items_replaced(df: DataFrame, field: str, target: str, table: DataFrame, new: Column, flat: bool = False) -> DataFrame:
+    """Add ``target``: the items of a list field replaced through ``table``, which has a row per ``value``.
+
+    ``new`` is computed from the item, ``value``, and the table's columns, null
+    where it has no row.  With ``flat`` it is a list: the lists are joined, repeats and
+    null items dropped.  Only distinct lists are taken apart and put together
+    again, so the records themselves are joined once and need no row numbers.
+    """
+    lists = df.select(F.col(field).alias("_list")).filter("_list is not null").distinct()
+    each = lists.select("_list", F.posexplode("_list").alias("_at", "value")).join(table, "value", "left")
+    joined = each.groupBy("_list").agg(F.array_sort(F.collect_list(F.struct("_at", new.alias("_new")))).alias("_items"))
+    items_ = F.transform("_items", lambda i: i["_new"])
+    if flat:
+        present = F.transform(F.filter("_items", lambda i: F.get("_list", i["_at"]).isNotNull()), lambda i: i["_new"])
+        items_ = null_if_empty(F.array_distinct(F.flatten(present)))
+    replaced = joined.select("_list", items_.alias("_replaced"))
+    out = df.join(replaced, F.col(field) == F.col("_list"), "left")
+    empty = F.lit(None) if flat else F.col(field)
+    value = F.when(F.size(field) > 0, F.col("_replaced")).otherwise(empty)
+    return out.withColumn(target, value).drop("_list", "_replaced")
 
 
 def lookup_vocabulary(
@@ -220,23 +311,12 @@ def lookup_vocabulary(
 ) -> DataFrame:
     """Substitute a list field's values through a vocabulary table; unmatched values stay.
 
-    ``vocab`` has columns ``key`` and ``value`` (one row per key); with
-    ``inverse`` the table is read from value to key.  Values are exploded
-    with their positions, equi-joined to the table and regrouped per row in
-    their original order.
+    ``vocab`` has columns ``key`` and ``value``; with ``inverse`` the table is
+    read from value to key.  Where a term has several labels, the smallest counts.
     """
     src, dst = (value, key) if inverse else (key, value)
-    table = vocab.select(F.col(src).alias("_from"), F.col(dst).alias("_to")).dropDuplicates(["_from"])
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    items = rows.select("_row", F.posexplode(field).alias("_pos", "_v"))
-    mapped = items.join(table, F.col("_v") == F.col("_from"), "left").select(
-        "_row", "_pos", F.coalesce("_to", "_v").alias("_v"), F.col("_v").isNull().alias("_null")
-    )
-    regrouped = mapped.groupBy("_row").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_v", "_null"))), lambda s: F.when(~s["_null"], s["_v"])).alias("_new")
-    )
-    out = rows.join(regrouped, "_row", "left")
-    return out.withColumn(field, F.when(F.col(field).isNull(), F.col(field)).otherwise(F.coalesce("_new", F.col(field)))).drop("_row", "_new")
+    table = vocab.filter(F.col(src).isNotNull()).groupBy(F.col(src).alias("value")).agg(F.min(dst).alias("_to"))
+    return _with_items_replaced(df, field, field, table, F.coalesce("_to", "value"))
 
 
 def language_table(spark, languages: list[tuple] = LANGUAGES) -> DataFrame:
