@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import content
-from shelfmark.session import run_dir
+from shelfmark.session import run_dir, stored
 from shelfmark.sources.tables import read_table
 
 KEY = ["harvest_id", "mapped_at"]
@@ -58,6 +58,18 @@ def assemble_ocr_text(spark: SparkSession, root: str, min_confidence: float = 50
     return content.assemble_ocr_text(read_table(spark, root, "ocr_blocks"), min_confidence)
 
 
+def transcribe_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with the recognised text of its scans; texts that belong to no record are listed in a side table."""
+    folder = run_dir(spark, "transcriptions")
+    texts = stored(assemble_ocr_text(spark, root), f"{folder}/texts")
+    records = read_table(spark, root, "mapped_records")
+    content.texts_without_record(records, texts).write.parquet(f"{folder}/without_record")
+    return content.transcriptions(records, texts)
+
+
+def duplicate_media(spark: SparkSession, root: str) -> DataFrame:
+    """Records that share a media file, byte for byte, within and across collections."""
+    return content.duplicate_media(read_table(spark, root, "mapped_records"), read_table(spark, root, "file_blobs"))
 
 
 def harvest_record_content(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from shelfmark.session import output_dir, run_dir, stored
 from shelfmark.sources import fetching
 from shelfmark.sources.oai import HARVESTED_ELEMENTS, distinct_pages, parse_oai_records, unparsed_pages
 from shelfmark.sources.tables import read_table
+from shelfmark.streaming import oai_sync
 
 HARVESTED_COLUMNS = ["collection_id", "version", "page_no", "request_url", "local_id", "datestamp", *HARVESTED_ELEMENTS]
 
@@ -51,6 +52,14 @@ def fetch_collection_pages(spark: SparkSession, root: str) -> DataFrame:
     return stored(pages, run_dir(spark, "vernacular_pages"))
 
 
+def sync_oai_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records that every source holds now, after following all stored pages as a stream."""
+    folder = run_dir(spark, "current_records")
+    # A stream reads a single file only through a pattern; this one matches the table alone, be it a file or a folder.
+    oai_sync.sync_records(spark, f"{root.rstrip('/')}/oai_pages.{{parquet}}", folder).awaitTermination()
+    return oai_sync.current_records(spark, folder)
+
+
 def harvest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Pages, live and deleted records of each latest harvest against the expected count."""
     return summaries.harvest_summary(read_table(spark, root, "oai_pages"), read_table(spark, root, "collections"))

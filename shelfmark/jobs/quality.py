@@ -54,6 +54,11 @@ def index_facets(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return summaries.index_facets(read_table(spark, root, "index_docs"), "type", k)
 
 
+def repository_type_decades(spark: SparkSession, root: str) -> DataFrame:
+    """Published records per repository, resource type and decade."""
+    return summaries.repository_type_decades(read_table(spark, root, "index_docs"), read_table(spark, root, "collections"))
+
+
 def diff_ids(spark: SparkSession, root: str) -> DataFrame:
     """Records dropped since publication and records new in the candidate harvest."""
     return quality.diff_ids(read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))

@@ -132,6 +132,11 @@ def assign_public_id(spark: SparkSession, root: str) -> DataFrame:
     return out.select("harvest_id", "collection_id", "id")
 
 
+def redirect_changed_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Where the addresses of items whose public id has changed must lead."""
+    return identity.redirect_changed_ids(*(read_table(spark, root, t) for t in ("legacy_docs", "mapped_records", "collections")))
+
+
 def latest_record_per_id(spark: SparkSession, root: str) -> DataFrame:
     """One current row per harvest id with copy and variant counts."""
     return identity.latest_record_per_id(_records(spark, root))

@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.arrays import null_if_empty
 from shelfmark.session import shared_dir
 
 # Image types that are stored as JPEG 2000 derivatives.
@@ -264,3 +265,44 @@ def record_content(records: DataFrame, cache: DataFrame, blobs: DataFrame, probe
         F.max(F.when(F.col("component") == "media", item)).alias("media"),
         F.max(F.when(F.col("component") == "thumbnail", item)).alias("thumbnail"),
     )
+
+
+def duplicate_media(records: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Records whose media file is byte for byte that of another record, whatever its address.
+
+    One row per file and record: md5, harvest_id, bytes, and how many records
+    and collections have the file.  Checksums are taken before the join, so
+    file contents are never shuffled.
+    """
+    files = blobs.select("url", F.md5("content").alias("md5"), F.octet_length("content").cast("bigint").alias("bytes"))
+    media = records.select("harvest_id", "collection_id", F.col("media_source.url").alias("url")).filter("url is not null")
+    owners = media.distinct().join(files, "url").select("md5", "bytes", "harvest_id", "collection_id").distinct()
+    shared = owners.groupBy("md5", "bytes").agg(
+        F.count_distinct("harvest_id").alias("records"), F.count_distinct("collection_id").alias("collections")
+    ).filter("records > 1")
+    return owners.select("md5", "bytes", "harvest_id").distinct().join(shared, ["md5", "bytes"]).select(
+        "md5", "harvest_id", "bytes", "records", "collections"
+    )
+
+
+def transcriptions(records: DataFrame, texts: DataFrame) -> DataFrame:
+    """The recognised texts of every record's scans, as its searchable transcription.
+
+    ``texts`` are those of ``assemble_ocr_text``, whose ``record_key`` is the
+    MD5 of a harvest id.  Returns harvest_id, transcription (non-empty texts by
+    path, equal ones once; null if none) and jobs (all its texts, empty ones included).
+    """
+    by_record = texts.groupBy("record_key").agg(
+        F.array_sort(F.collect_list(F.struct("path", "text"))).alias("texts"), F.count(F.lit(1)).alias("jobs")
+    )
+    keyed = records.select("harvest_id").distinct().withColumn("record_key", F.md5(F.encode("harvest_id", "UTF-8")))
+    said = F.array_distinct(F.filter(F.transform("texts", lambda t: t["text"]), lambda t: t != ""))
+    return keyed.join(by_record, "record_key", "left").select(
+        "harvest_id", null_if_empty(said).alias("transcription"), F.coalesce("jobs", F.lit(0)).cast("bigint").alias("jobs")
+    )
+
+
+def texts_without_record(records: DataFrame, texts: DataFrame) -> DataFrame:
+    """Recognised texts whose ``record_key`` belongs to no record."""
+    keys = records.select(F.md5(F.encode("harvest_id", "UTF-8")).alias("record_key")).distinct()
+    return texts.join(keys, "record_key", "left_anti").select("path", "record_key")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import first_item
+from shelfmark.functions.text import utrim
 
 # An ARK: 'ark:/', a five-digit authority number, '/', then a name.
 ARK_PATTERN = r"(?U)ark:/\d{5}/[^/|\s]*"
@@ -81,3 +82,31 @@ def latest_by(df: DataFrame, key: str, order: list[Column | str], keep: list[str
     return df.groupBy(key).agg(F.max(F.struct(*fields)).alias("_m")).select(
         key, *[F.col(f"_m.{c}").alias(c) for c in keep if c != key]
     )
+
+
+def landing_page_key(url: Column | str) -> Column:
+    """A landing page without edge white space, its http or https scheme and one final slash; null if blank."""
+    bare = F.regexp_replace(utrim(url), r"^(?i:https?://)", "")
+    key = F.regexp_replace(bare, "/$", "")
+    return F.when(key != "", key)
+
+
+def redirect_changed_ids(legacy: DataFrame, records: DataFrame, collections: DataFrame) -> DataFrame:
+    """Where each public id that no longer exists must lead: the item now at the same landing page.
+
+    Returns, for every legacy row whose id no mapped record has, harvest_id,
+    old_id, status and new_id: 'moved' with the one successor, else 'lost'
+    (none) or 'ambiguous' (several) and null.
+    """
+    current = assign_public_id(records, collections).select("id", landing_page_key("is_shown_at").alias("page")).filter("id is not null")
+    # One successor is enough to know, so the smallest and greatest id per page tell all three cases apart.
+    at_page = current.filter("page is not null").groupBy("page").agg(F.min("id").alias("new_id"), F.max("id").alias("other"))
+    gone = legacy.select("harvest_id", "id", landing_page_key("url_item").alias("page")).join(
+        current.select("id").distinct(), "id", "left_anti"
+    )
+    one = F.col("new_id") == F.col("other")
+    return gone.join(at_page, "page", "left").select(
+        "harvest_id", F.col("id").alias("old_id"),
+        F.when(one, "moved").when(F.col("new_id").isNull(), "lost").otherwise("ambiguous").alias("status"),
+        F.when(one, F.col("new_id")).alias("new_id"),
+    )

@@ -6,11 +6,13 @@ collection holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.arrays import null_if_empty
 from shelfmark.functions.ordering import row_number_within
 from shelfmark.functions.text import utrim
+from shelfmark.operators.identity import latest_by
 from shelfmark.sources.oai import (
     deleted_record_count,
     distinct_pages,
@@ -167,3 +169,32 @@ def duplicate_ids(index: DataFrame) -> DataFrame:
     )
     ranked = row_number_within(dup, [], [F.col("occurrences").desc(), F.col("id").asc()], "rank")
     return ranked.select("id", "occurrences", "surplus", "collections", F.col("rank").cast("int"))
+
+
+def repository_type_decades(index: DataFrame, collections: DataFrame) -> DataFrame:
+    """Published records per repository, resource type and decade.
+
+    A record counts by its latest index row, once for each combination of its
+    repositories, types and decades; 'unknown' stands for a missing type or
+    decade, and a null repository for records of collections without one.
+    """
+    current = latest_by(index, "id", ["indexed_at", "collection_id", "version", "harvest_id"],
+                        ["id", "collection_id", "type", "facet_decade"])
+    unknown = F.array(F.lit("unknown"))
+
+    def distinct_or_unknown(values: Column) -> Column:
+        return F.coalesce(null_if_empty(F.array_distinct(values)), unknown)
+
+    types = F.filter(F.transform("type", lambda t: F.lower(utrim(t))), lambda t: t != "")
+    decades = F.filter("facet_decade", lambda d: d.isNotNull())
+    named = collections.select(F.col("id").alias("collection_id"), F.explode("repository").alias("r")).select(
+        "collection_id", F.col("r.id").cast("string").alias("repository_id"), F.col("r.name").alias("name")
+    ).filter("repository_id is not null")
+    names = named.groupBy("repository_id").agg(F.min("name").alias("repository_name"))
+    counted = (
+        current.join(named.select("collection_id", "repository_id").distinct(), "collection_id", "left")
+        .select("repository_id", F.explode(distinct_or_unknown(types)).alias("type"), distinct_or_unknown(decades).alias("decades"))
+        .select("repository_id", "type", F.explode("decades").alias("decade"))
+        .groupBy("repository_id", "type", "decade").agg(F.count(F.lit(1)).alias("records"))
+    )
+    return counted.join(names, "repository_id", "left").select("repository_id", "repository_name", "type", "decade", "records")
