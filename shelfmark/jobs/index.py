@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import documents, publishing, structure, versions
+from shelfmark.operators import documents, enrichment, publishing, structure, versions
 from shelfmark.session import output_dir, run_dir, stored
 from shelfmark.sources.tables import read_table
 
@@ -92,9 +92,10 @@ def flatten_hierarchy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_search_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Search documents of every current record, written as the staged document table."""
-    rows = structure.current_rows(read_table(spark, root, "mapped_records"))
-    docs = documents.to_search_documents(rows, read_table(spark, root, "collections"))
+    """Search documents of every current record, enriched by its collection's steps, written as the staged document table."""
+    rows, registry = structure.current_rows(read_table(spark, root, "mapped_records")), read_table(spark, root, "collections")
+    enriched = stored(enrichment.enrich_records(rows, registry), run_dir(spark, "documents/enriched"))
+    docs = documents.to_search_documents(enriched, registry)
     cols = [
         "id", "harvest_id", "collection_id", "version", "title", "creator", "subject", "type", "date", "description",
         "rights", "language", "coverage", "facet_decade", "sort_title", "sort_date_start", "sort_date_end", "url_item",

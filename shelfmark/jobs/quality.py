@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import publishing, quality, summaries, validation
+from shelfmark.operators import documents, publishing, quality, structure, summaries, validation
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import read_table
 
@@ -96,6 +96,20 @@ def compare_to_baseline(spark: SparkSession, root: str, mode: str | None = None,
     )
 
 
+def compare_to_legacy_index(spark: SparkSession, root: str, mode: str | None = None, min_level: str = "WARNING") -> DataFrame:
+    """Findings of every document field against the index of the system before this one.
+
+    Dates compare as instants and registry references by id, since the old
+    index writes both differently.  Landing pages stand in for item addresses.
+    """
+    registry = read_table(spark, root, "collections")
+    rows = structure.current_rows(read_table(spark, root, "mapped_records"))
+    docs = documents.with_registry_names(documents.to_search_documents(rows, registry), registry)
+    return validation.compare_documents(
+        docs.withColumn("url_item", F.col("is_shown_at")), read_table(spark, root, "legacy_docs"), mode=mode, min_level=min_level
+    )
+
+
 def compare_with_tolerance(spark: SparkSession, root: str) -> DataFrame:
     """Baseline findings with known, accepted differences named in ``accepted_by``."""
     return validation.compare_with_tolerance(read_table(spark, root, "mapped_records"), read_table(spark, root, "index_docs"))

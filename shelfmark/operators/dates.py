@@ -69,6 +69,20 @@ def sort_dates(values: Column) -> tuple[Column, Column]:
     return F.coalesce(start, end), F.coalesce(end, start)
 
 
+def sort_dates_of_ranges(ranges: Column) -> tuple[Column, Column]:
+    """(start, end) sort dates of parsed ranges: earliest begin and earliest end, a missing side taking the other's.
+
+    A year or month counts as its first day.
+    """
+    def days(side: str) -> Column:
+        # '1890' and '1890-07' lack the last six and three characters of a whole date.
+        found = F.transform(ranges, lambda r: F.try_to_date(F.concat(r[side], F.substring(F.lit("-01-01"), F.length(r[side]) - 3, 6)), "yyyy-MM-dd"))
+        return F.array_min(found)
+
+    start, end = days("begin"), days("end")
+    return F.coalesce(start, end), F.coalesce(end, start)
+
+
 def add_sort_dates(df: DataFrame, field: str = "date") -> DataFrame:
     """sort_date_start and sort_date_end from a record's date values."""
     start, end = sort_dates(F.col(field))

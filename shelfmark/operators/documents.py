@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import first_item, null_if_empty
 from shelfmark.functions.text import utrim
-from shelfmark.operators.dates import decade_facets, sort_dates
+from shelfmark.operators.dates import RANGE_TYPE, decade_facets, normalize_dates, sort_dates_of_ranges
 from shelfmark.operators.identity import public_id
-from shelfmark.operators.registry import registry_fields, sort_key
+from shelfmark.operators.registry import add_sort_keys, registry_fields, sort_key
 
 DOCUMENT_LIST_FIELDS = [
     "title", "alternative_title", "creator", "contributor", "description", "date", "temporal", "type", "format",
@@ -48,6 +48,7 @@ def to_search_documents(
 
     Values are trimmed and blanks dropped; ``coverage`` copies ``spatial``; an
     empty title becomes 'Title unknown'; types are lower-cased and folded.
+    Sort dates come from parsed date ranges, so 'c. 1890-95' sorts under 1890.
     Adds ``id`` (public id), ``facet_decade`` (from the first date),
     ``sort_title``, ``sort_date_start``/``sort_date_end``, ``url_item`` and
     the registry's provider, collection, repository and campus fields.
@@ -61,7 +62,10 @@ def to_search_documents(
     cleaned = {f: clean_list(F.col(f)) for f in present}
     df = df.withColumns(cleaned)
     title = F.coalesce(F.col("title"), F.array(F.lit(DEFAULT_TITLE)))
-    start, end = sort_dates(F.col("date"))
+    # Enrichment has parsed the dates of some collections; the others' are parsed here.
+    parsed = F.col("date_ranges") if "date_ranges" in records.columns else F.lit(None).cast(f"array<{RANGE_TYPE}>")
+    df = normalize_dates(df.withColumn("_unparsed", F.when(parsed.isNull(), F.col("date"))), "_unparsed", "_ranges")
+    start, end = sort_dates_of_ranges(F.coalesce(parsed, "_ranges"))
     doc_id = public_id(F.col("identifier"), F.col("collection_id"), F.col("local_id"), F.col("_harvest_type"))
     extra = {
         "id": doc_id,
@@ -74,7 +78,27 @@ def to_search_documents(
         "sort_date_end": end,
         "url_item": F.concat(F.lit(item_url), doc_id, F.lit("/")),
     }
-    return df.withColumns(extra).drop("_harvest_type")
+    return df.withColumns(extra).drop("_harvest_type", "_unparsed", "_ranges")
+
+
+def with_registry_names(documents: DataFrame, collections: DataFrame) -> DataFrame:
+    """Search documents with every registry field as a list, as a whole published document holds it.
+
+    Adds the name and the id (``_url``) of the collection, its repositories
+    and their campuses, and the collection's sort key.
+    """
+    keyed = add_sort_keys(documents, collections)
+
+    def part(field: str, n: int) -> Column:
+        return F.transform(field, lambda x: F.get(F.split(x, "::", -1), n))
+
+    collection = F.when(F.col("collection_data").isNotNull(), F.array("collection_data"))
+    return keyed.withColumn("collection_data", collection).withColumns({
+        "collection_name": part("collection_data", 1), "collection_url": part("collection_data", 0),
+        "sort_collection_data": F.when(F.col("sort_collection").isNotNull(), F.array("sort_collection")),
+        "repository_name": F.col("repository_names"), "repository_url": F.col("repository_ids"),
+        "campus_name": part("campus_data", 1), "campus_url": F.col("campus_ids"),
+    })
 
 
 REGISTRY_URL = r"^https?://[^/]+/api/v\d+/(?:collection|repository|campus)/(\d+)/?$"

@@ -31,7 +31,15 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrays import concat_lists, items, null_if_empty
 from shelfmark.functions.text import strip_markup, upper_first, utrim
 from shelfmark.operators import dates, vocabulary
-from shelfmark.operators.cleaning import DEDUPE_FIELDS, MARKUP_FIELDS, is_date_text, normalize_subject, repair_format, tidy_punctuation
+from shelfmark.operators.cleaning import (
+    DEDUPE_FIELDS,
+    MARKUP_FIELDS,
+    MIME_TYPE_TO_RESOURCE,
+    formats_and_type,
+    is_date_text,
+    normalize_subject,
+    tidy_punctuation,
+)
 from shelfmark.operators.registry import registry_defaults
 
 LIST_FIELDS = [
@@ -51,9 +59,6 @@ KNOWN_STEPS = FIELD_STEPS | NO_CHANGE_STEPS | {
     "required_values_from_collection_registry",
 }
 
-MIME_PREFIX_TYPES = {"audio": "sound", "image": "image", "video": "moving image", "text": "text"}
-
-
 def _lit_map(d: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
 
@@ -76,15 +81,6 @@ def _shred(c: Column, delimiter: str = ";") -> Column:
     return F.when(F.instr(joined, delimiter) > 0, null_if_empty(pieces)).otherwise(c)
 
 
-def _formats(fmt: Column, typ: Column) -> tuple[Column, Column]:
-    repaired = F.array_distinct(F.transform(fmt, lambda x: F.when(x.isNotNull(), repair_format(x))))
-    derived = F.array_distinct(F.filter(
-        F.transform(repaired, lambda x: F.try_element_at(F.col("_mime_types"), F.split_part(x, F.lit("/"), F.lit(1)))),
-        lambda x: x.isNotNull(),
-    ))
-    return repaired, F.when(F.coalesce(F.size(typ), F.lit(0)) == 0, null_if_empty(derived)).otherwise(typ)
-
-
 def _dedupe(c: Column) -> Column:
     placeholder = (F.size(c) == 1) & F.get(c, 0).isin("none", "[none]")
     return F.when(c.isNull() | (F.size(c) == 0) | F.coalesce(placeholder, F.lit(False)), F.lit(None)).otherwise(F.array_distinct(c))
@@ -109,7 +105,7 @@ def _vocabulary_columns() -> dict[str, Column]:
     step position refers to them instead of repeating large literals."""
     cols = {**vocabulary.language_map_columns(), **vocabulary.type_maps()}
     cols["_lang_lookup"] = _lit_map({code3: name for code3, _, _, name in vocabulary.LANGUAGES})
-    cols["_mime_types"] = _lit_map(MIME_PREFIX_TYPES)
+    cols["_mime_types"] = _lit_map(MIME_TYPE_TO_RESOURCE)
     return cols
 
 
@@ -235,7 +231,7 @@ def _step_branches(name: str, fields: list[str]) -> list[tuple[str, tuple[Column
     hit = op == name
     if True:
         if name == "enrich_format":
-            fmt, typ = _formats(F.col("format"), F.col("type"))
+            fmt, typ = formats_and_type(F.col("format"), F.col("type"), F.col("_mime_types"))
             up["format"].append((hit, fmt))
             up["type"].append((hit, typ))
         elif name == "enrich_language":

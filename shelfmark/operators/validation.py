@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arrays import items, list_blank
+from shelfmark.functions.arrays import items, list_blank, null_if_empty
 from shelfmark.operators.identity import latest_by
 from shelfmark.operators.publishing import document_id
 
@@ -34,12 +34,17 @@ MODES = ["strict", "order_insensitive", "lax"]
 
 @dataclass(frozen=True)
 class FieldRule:
-    """How one field is compared: level of a mismatch, mode, and whether it is required."""
+    """How one field is compared: level of a mismatch, mode, whether it is required, and what its values are.
+
+    ``values`` of kind ``text`` compare as they are; ``instant`` as points in
+    time, however written; ``registry`` with every registry URL reduced to its id and '::' to ':'.
+    """
 
     field: str
     level: str = "WARNING"
     mode: str = "strict"
     required: bool = False
+    values: str = "text"
 
 
 # Identity and rights fields must match exactly; descriptive fields may be reordered.
@@ -55,6 +60,22 @@ DEFAULT_RULES = [
     FieldRule("language", "WARNING", "strict"),
 ]
 
+# Every field of a published document: those that must be right in content and type, then those that may need review.
+DOCUMENT_RULES = [
+    FieldRule("id", "ERROR"),
+    FieldRule("identifier", "ERROR", "order_insensitive"),
+    FieldRule("title", "ERROR", required=True),
+    FieldRule("type", "ERROR", required=True),
+    *[FieldRule(f, "ERROR") for f in ("rights", "rights_uri", "sort_title", "collection_name", "repository_name", "url_item")],
+    *[FieldRule(f, "ERROR", values="registry") for f in (
+        "collection_data", "collection_url", "sort_collection_data", "repository_data", "repository_url", "campus_data", "campus_url")],
+    *[FieldRule(f, mode="order_insensitive") for f in ("creator", "date", "facet_decade", "format", "subject", "temporal")],
+    *[FieldRule(f) for f in (
+        "alternative_title", "contributor", "coverage", "description", "extent", "genre", "language", "location", "provenance",
+        "publisher", "relation", "rights_holder", "rights_note", "rights_date", "source", "spatial", "transcription", "campus_name")],
+    *[FieldRule(f, values="instant") for f in ("sort_date_start", "sort_date_end")],
+]
+
 FINDING_COLUMNS = ["harvest_id", "collection_id", "field", "level", "kind", "mode", "candidate", "baseline"]
 
 
@@ -98,6 +119,18 @@ def values_equal(cand: Column, base: Column, mode: str, is_list: bool) -> Column
     return F.array_sort(cand).eqNullSafe(F.array_sort(base))
 
 
+_REGISTRY_URL = r"https?://[^/\s]+/api/v\d+/(?:collection|repository|campus)/(\d+)/?"
+
+
+def _comparable(c: Column, rule: FieldRule, dtype: str) -> Column:
+    """A field's value in the form in which it is compared."""
+    if rule.values == "instant":
+        return F.try_to_timestamp(c.cast("string"))
+    if rule.values == "registry":
+        return F.transform(_as_list(c, dtype), lambda x: F.replace(F.regexp_replace(x, _REGISTRY_URL, "$1"), F.lit("::"), F.lit(":")))
+    return c
+
+
 def _level_at_least(level: str, minimum: str) -> bool:
     return LEVELS.index(level) >= LEVELS.index(minimum)
 
@@ -110,17 +143,33 @@ def compare_to_baseline(
     min_level: str = "WARNING",
     new_record_level: str = "WARNING",
 ) -> DataFrame:
-    """Findings from comparing every current mapped record with its published row.
+    """Findings from comparing every current mapped record with its published row; see ``compare_documents``."""
+    fields = [r.field for r in rules]
+    return compare_documents(
+        candidate_documents(records, fields), baseline_documents(index, fields), rules, mode, min_level, new_record_level
+    )
+
+
+def compare_documents(
+    cand: DataFrame,
+    base: DataFrame,
+    rules: list[FieldRule] = DOCUMENT_RULES,
+    mode: str | None = None,
+    min_level: str = "WARNING",
+    new_record_level: str = "WARNING",
+) -> DataFrame:
+    """Findings from comparing documents field by field with a baseline, both with one row per ``harvest_id``.
 
     ``mode`` overrides each rule's own mode.  Kinds: 'required' (a required
     field is empty in the new mapping), 'content mismatch' (values differ
     under the mode) and 'new record' (no published row).  Values are shown
-    as JSON text.
+    as JSON text.  A list and a single value compare as lists.  A field that one
+    side lacks is empty there; one that both lack is not compared.  An empty list is no value.
     """
+    rules = [r for r in rules if r.field in cand.columns or r.field in base.columns]
     fields = [r.field for r in rules]
-    cand = candidate_documents(records, fields)
-    base = baseline_documents(index, fields)
-    cand = cand.select("harvest_id", "collection_id", *[F.col(f).alias(f"c_{f}") for f in fields])
+    lacking = {f: F.lit(None).cast(base.schema[f].dataType) for f in fields if f not in cand.columns}
+    cand = cand.withColumns(lacking).select("harvest_id", "collection_id", *[F.col(f).alias(f"c_{f}") for f in fields])
     base = base.select("harvest_id", F.lit(True).alias("_published"), *[F.col(f).alias(f"b_{f}") for f in fields if f in base.columns])
     joined = cand.join(base, "harvest_id", "left")
     types = dict((n, t.simpleString()) for n, t in ((s.name, s.dataType) for s in joined.schema.fields))
@@ -141,18 +190,22 @@ def compare_to_baseline(
         c = F.col(f"c_{f}")
         b = F.col(f"b_{f}") if f"b_{f}" in joined.columns else F.lit(None).cast(types[f"c_{f}"])
         is_list = types[f"c_{f}"].startswith("array")
-        if f"b_{f}" in joined.columns and types[f"b_{f}"] != types[f"c_{f}"]:
+        if f"b_{f}" in joined.columns and types[f"b_{f}"] != types[f"c_{f}"] and rule.values != "instant":
             c, b = _as_list(c, types[f"c_{f}"]), _as_list(b, types[f"b_{f}"])
             is_list = True
+        if is_list:
+            c, b = null_if_empty(c), null_if_empty(b)
         shown_c = F.to_json(F.array(c)) if not is_list else F.to_json(c)
         shown_b = F.to_json(F.array(b)) if not is_list else F.to_json(b)
+        kind = "array" if is_list else "string"
+        plain_c, plain_b = _comparable(c, rule, kind), _comparable(b, rule, kind)
         if rule.required:
             empty = list_blank(c) if is_list else (c.isNull() | (F.trim(c) == ""))
             checks.append(F.when(empty, F.struct(
                 F.lit(f).alias("field"), F.lit(rule.level).alias("level"), F.lit("required").alias("kind"),
                 F.lit(use).alias("mode"), shown_c.alias("candidate"), F.lit(None).cast("string").alias("baseline"),
             )))
-        differs = published & ~values_equal(c, b, use, is_list)
+        differs = published & ~values_equal(plain_c, plain_b, use, is_list or rule.values == "registry")
         checks.append(F.when(differs, F.struct(
             F.lit(f).alias("field"), F.lit(rule.level).alias("level"), F.lit("content mismatch").alias("kind"),
             F.lit(use).alias("mode"), shown_c.alias("candidate"), shown_b.alias("baseline"),
@@ -250,17 +303,19 @@ def edit_signature(old: Column, new: Column) -> Column:
 
     Both texts are cut into runs of letters, digits and other marks; the runs
     that only one of them has are listed.  Texts with less than half of their
-    distinct runs in common count as rewritten; short ones are given in full.
+    distinct runs in common count as rewritten; short ones are given in full,
+    long ones by a checksum of both texts, so unrelated rewrites never read the same.
     """
     before, after = (F.array_distinct(F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(_RUNS), F.lit(0))) for c in (old, new))
     gone, fresh = F.array_except(before, after), F.array_except(after, before)
     differ = F.size(gone) + F.size(fresh)
     listed = F.concat(F.lit("["), F.array_join(gone, " "), F.lit("] to ["), F.array_join(fresh, " "), F.lit("]"))
     full = F.concat_ws(" -> ", *(F.coalesce(c, F.lit("(none)")) for c in (old, new)))
+    rewritten = F.concat(F.lit("rewritten "), F.md5(F.encode(full, "UTF-8")))
     return (
         F.when(old.eqNullSafe(new), "unchanged")
         .when(differ == 0, "same words, other order or spacing")
-        .when(differ * 2 > F.size(before) + F.size(after), F.when(F.length(full) <= 80, full).otherwise("rewritten"))
+        .when(differ * 2 > F.size(before) + F.size(after), F.when(F.length(full) <= 80, full).otherwise(rewritten))
         .otherwise(listed)
     )
 

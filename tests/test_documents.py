@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shelfmark.operators import documents
 
 REGISTRY = (
@@ -34,4 +36,18 @@ def test_documents_defaults_folding_and_keys(spark):
     assert a.id == "ark:/12345/x1" and a.url_item == "https://i/ark:/12345/x1/"
     assert a.data_provider == "Campus, Repo"
     assert b.sort_title == "title" and b.facet_decade == ["unknown"]
+    assert str(a.sort_date_start) == "1800-01-01" and b.sort_date_start is None
     assert len(b.id) == 32  # no ARK: MD5 of the harvest id
+
+
+def test_sort_dates_come_from_parsed_ranges(spark):
+    registry = spark.createDataFrame([(7, "Coll", "oai", None)], REGISTRY)
+    dates = {"a": ["c. 1890-95"], "b": ["July 1896"], "c": ["5/7/2012", "1920s"], "d": ["undated"], "e": None}
+    rows = [(f"7--{k}", 7, k, ["T"], None, v, None, None, None) for k, v in dates.items()]
+    records = spark.createDataFrame(rows, RECORDS)
+    ranges = "array<struct<begin:string,end:string,display:string>>"
+    enriched = records.withColumn("date_ranges", F.when(F.col("local_id") == "d", F.expr(f"cast(array(named_struct('begin', '1901', 'end', null, 'display', 'x')) as {ranges})")))
+    for table, of_d in ((records, (None, None)), (enriched, ("1901-01-01", "1901-01-01"))):
+        found = documents.to_search_documents(table, registry).collect()
+        got = {r.local_id: tuple(None if d is None else str(d) for d in (r.sort_date_start, r.sort_date_end)) for r in found}
+        assert got == {"a": ("1890-01-01", "1895-01-01"), "b": ("1896-07-01", "1896-07-01"), "c": ("1920-01-01", "1929-01-01"), "d": of_d, "e": (None, None)}

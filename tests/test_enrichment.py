@@ -63,3 +63,12 @@ def test_steps_apply_in_order_per_collection(spark):
     assert b.skipped_steps == []
     c = out["3--c"]
     assert c.title == ["kept"] and c.date_ranges is None
+
+
+def test_only_mime_types_fill_a_missing_type(spark):
+    registry = spark.createDataFrame([(1, "One", None, None, None, [], [_step("enrich_format")])], REGISTRY_SCHEMA)
+    columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
+    rows = [{"harvest_id": f"1--{i}", "collection_id": 1, "format": f} for i, f in enumerate((["text"], ["text/plain"], ["Audio"]))]
+    records = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], RECORD_SCHEMA)
+    got = {r.harvest_id: r.type for r in enrichment.enrich_records(records, registry).collect()}
+    assert got == {"1--0": None, "1--1": ["text"], "1--2": None}

@@ -6,6 +6,7 @@ All records, pages and identifiers below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -89,11 +90,13 @@ def test_tolerances_accept_known_differences(spark):
 
 def test_edit_signature(spark):
     pairs = [("Map of 1920. Coloured.", "Map of 1921. Coloured."), ("abc", "xyz"), ("same", "same"), (None, "x"), ("a b", "b a"),
-             ("old " * 30, "new " * 30)]
+             ("old " * 30, "new " * 30), ("old " * 30, "other " * 30)]
+    long = [f"rewritten {hashlib.md5(f'{old} -> {new}'.encode()).hexdigest()}" for old, new in pairs[-2:]]
+    assert long[0] != long[1]
     table = spark.createDataFrame(pairs, "old string, new string")
     found = [r[0] for r in table.select(validation.edit_signature(F.col("old"), F.col("new"))).collect()]
     assert found == ["[1920] to [1921]", "abc -> xyz", "unchanged", "(none) -> x",
-                     "same words, other order or spacing", "rewritten"]
+                     "same words, other order or spacing", *long]
 
 
 def test_dates_told_by_their_digits(spark):
