@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import documents, publishing, quality, structure, summaries, validation
+from shelfmark.operators import document_checks, documents, publishing, quality, structure, summaries, validation
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import read_table
 
@@ -77,12 +77,19 @@ def diff_mappings(spark: SparkSession, root: str) -> DataFrame:
 def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
     """Fields absent from the published schema with how many records carry them.
 
-    The records projected to the published columns are written out.
+    The records with only the published fields, inside structs too, are written out.
     """
     records = read_table(spark, root, "mapped_records")
-    target = read_table(spark, root, "index_docs").columns
-    quality.conform_to_schema(records, target).write.mode("overwrite").parquet(run_dir(spark, "conformed_records"))
-    return quality.conform_report(records, target)
+    target = read_table(spark, root, "index_docs").schema
+    document_checks.conform_records(records, target).write.parquet(run_dir(spark, "conformed_records"))
+    return document_checks.surplus_fields(records, target)
+
+
+def check_published_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Published documents whose structure, id, address or rights are not as the search index expects."""
+    index = read_table(spark, root, "index_docs")
+    found = index.select("id", "harvest_id", "collection_id", F.parse_json(F.to_json(F.struct("*"))).alias("document"))
+    return document_checks.check_documents(found)
 
 
 def compare_to_baseline(spark: SparkSession, root: str, mode: str | None = None, min_level: str = "WARNING") -> DataFrame:

@@ -193,24 +193,3 @@ def diff_mappings(records: DataFrame, index: DataFrame, snapshots: DataFrame, fi
     """
     baseline = published_mappings(records, index, snapshots, fields)
     return _field_changes(current_candidates(records, fields), baseline, fields, ["baseline_version"])
-
-
-def conform_report(records: DataFrame, target_columns: list[str]) -> DataFrame:
-    """Per column absent from the target schema: records holding a value in it."""
-    extra = [c for c in records.columns if c not in set(target_columns)]
-    if not extra:
-        return records.sparkSession.createDataFrame([], "field string, records bigint")
-    aggs = []
-    for c in extra:
-        dtype = records.schema[c].dataType.simpleString()
-        has = F.col(c).isNotNull() & (F.size(c) > 0) if dtype.startswith("array") else F.col(c).isNotNull()
-        aggs.append(F.count_if(has).cast("bigint").alias(c))
-    wide = records.agg(*aggs)
-    stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("records")) for c in extra]))
-    return wide.select(stacked)
-
-
-def conform_to_schema(records: DataFrame, target_columns: list[str]) -> DataFrame:
-    """Records projected to the target columns they have, in target order."""
-    present = [c for c in target_columns if c in set(records.columns)]
-    return records.select(*present)
