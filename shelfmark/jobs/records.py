@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import cleaning, dates, documents, enrichment, identity, registry, summaries, vocabulary
 from shelfmark.operators import structure
+from shelfmark.session import run_dir
 from shelfmark.sources.tables import read_table
 
 KEY = ["harvest_id", "mapped_at"]
@@ -198,5 +199,7 @@ def enrich_collection_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpack_json_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Values of the descriptive fields that hold JSON, parsed; invalid JSON stays text."""
-    return documents.unpack_json_fields(_records(spark, root), enrichment.LIST_FIELDS)
+    """Records with JSON in their descriptive fields parsed in place; the values found are listed in a side table."""
+    records = _records(spark, root)
+    documents.list_json_values(records, enrichment.LIST_FIELDS).write.parquet(run_dir(spark, "json_values"))
+    return documents.unpack_json_fields(records, enrichment.LIST_FIELDS).select(*KEY, "collection_id", *enrichment.LIST_FIELDS)

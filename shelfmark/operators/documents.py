@@ -140,7 +140,25 @@ def legacy_documents(docs: DataFrame) -> DataFrame:
 
 
 def unpack_json_fields(records: DataFrame, fields: list[str]) -> DataFrame:
-    """String values that hold a JSON object or array, parsed.
+    """Records whose list fields hold VARIANT values: JSON objects and arrays parsed, all other text as it is.
+
+    A mapper reads inside them with ``variant_value``.  Text that only looks
+    like JSON stays text; null items stay null.
+    """
+    def unpacked(x: Column) -> Column:
+        parsed = F.when(F.ltrim(x).rlike(r"^[\[{]"), F.try_parse_json(x))
+        return F.coalesce(parsed, x.cast("variant"))
+
+    return records.withColumns({f: F.transform(f, unpacked) for f in fields})
+
+
+def variant_value(value: Column, path: str = "$") -> Column:
+    """Text at a path of an unpacked value, such as ``$.name``; null where there is none."""
+    return F.try_variant_get(value, path, "string")
+
+
+def list_json_values(records: DataFrame, fields: list[str]) -> DataFrame:
+    """String values that look like JSON, with the parsed value.
 
     One row per (record, field, position) whose trimmed value starts with
     '{' or '['; ``parsed`` is the value as a VARIANT, or null when it is not

@@ -173,7 +173,13 @@ def test_marc_linked_alternate_script(spark):
         '<marc:datafield tag="245" ind1="1" ind2="0"><marc:subfield code="6">880-01</marc:subfield>'
         '<marc:subfield code="a">Title</marc:subfield><marc:subfield code="c">by someone</marc:subfield></marc:datafield>'
         '<marc:datafield tag="880" ind1="1" ind2="0"><marc:subfield code="6">245-01</marc:subfield>'
-        '<marc:subfield code="a">Other script</marc:subfield></marc:datafield>'
+        '<marc:subfield code="a">Other script</marc:subfield><marc:subfield code="c">by other</marc:subfield></marc:datafield>'
+        '<marc:datafield tag="260" ind1=" " ind2=" "><marc:subfield code="6">880-02</marc:subfield>'
+        '<marc:subfield code="a">Town</marc:subfield><marc:subfield code="b">Press</marc:subfield></marc:datafield>'
+        '<marc:datafield tag="880" ind1=" " ind2=" "><marc:subfield code="6">260-02</marc:subfield>'
+        '<marc:subfield code="a">Town, other script</marc:subfield></marc:datafield>'
+        '<marc:datafield tag="651" ind1=" " ind2=" "><marc:subfield code="a">River.</marc:subfield>'
+        '<marc:subfield code="2">local</marc:subfield></marc:datafield>'
         '<marc:datafield tag="650" ind1=" " ind2="0"><marc:subfield code="a">Topic</marc:subfield>'
         '<marc:subfield code="x">Sub</marc:subfield></marc:datafield>'
         '</marc:record></metadata></record>'
@@ -185,7 +191,8 @@ def test_marc_linked_alternate_script(spark):
     row = marc.map_marc(recs).first()
     assert row.local_id == "c1"
     assert row.title == ["Title", "Other script"]
-    assert row.subject == ["Topic Sub"]
+    assert row.publisher == ["Town", "Town, other script", "Press"]
+    assert row.subject == ["River.", "Topic", "Sub"] and row.spatial == ["River"]
 
 
 def test_search_hits_sizes_and_routing(spark):
