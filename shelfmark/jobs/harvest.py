@@ -17,7 +17,7 @@ from shelfmark.operators.mapper_rules import FURTHER_ELEMENTS, map_by_registry,
 from shelfmark.operators.mapping import map_oai_collection as map_oai
 from shelfmark.session import output_dir, run_dir, stored
 from shelfmark.sources import fetching
-from shelfmark.sources.oai import HARVESTED_ELEMENTS, distinct_pages, parse_oai_records, unparsed_pages
+from shelfmark.sources.oai import HARVESTED_ELEMENTS, PAGE_KEY, distinct_pages, parse_oai_records, unparsed_pages
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming import oai_sync
 
@@ -39,8 +39,11 @@ def harvest_oai_records(spark: SparkSession, root: str) -> DataFrame:
     records = _harvested_records(spark, root)
     path = run_dir(spark, "vernacular_records")
     versions.write_records_snapshot(records, f"{path}/records", spread="local_id")
-    unparsed_pages(distinct_pages(read_table(spark, root, "oai_pages"))).write.parquet(f"{path}/unparsed_pages")
-    return versions.read_partitioned(spark, f"{path}/records", records.schema).select(*HARVESTED_COLUMNS)
+    back = versions.read_partitioned(spark, f"{path}/records", records.schema).select(*HARVESTED_COLUMNS)
+    # Only pages without any stored record can be unreadable, so the others are not parsed again.
+    silent = read_table(spark, root, "oai_pages").join(back.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_anti")
+    unparsed_pages(distinct_pages(silent)).write.parquet(f"{path}/unparsed_pages")
+    return back
 
 
 def fetch_collection_pages(spark: SparkSession, root: str) -> DataFrame:

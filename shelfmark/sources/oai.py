@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import utrim
+from shelfmark.functions.text import decode_entities, utrim
 
 PAGE_KEY = ["collection_id", "version", "page_no"]
 
@@ -40,6 +40,9 @@ _RECORD_OPEN = r"<(?:[A-Za-z_][\w.\-]*:)?record[\s>/]"
 _DELETED_HEADER = r"<(?:[A-Za-z_][\w.\-]*:)?header\s[^>]*status\s*=\s*[\"']deleted[\"']"
 
 
+_XML_REFERENCE = r"(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+)"
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per (collection_id, version, page_no); re-fetched copies dropped."""
     return pages.dropDuplicates(PAGE_KEY)
@@ -73,8 +76,11 @@ def resumption_token(body: Column | str) -> Column:
 
 
 def _normalized_body(body: Column) -> Column:
-    # A bare '&' would make the whole page unreadable; inside CDATA it is allowed.
-    escaped = F.regexp_replace(body, r"&(?!#?[A-Za-z0-9]+;)", "&amp;")
+    # XML knows five names only: HTML ones become characters, and any '&' still left over becomes text.
+    # Either would make the whole page unreadable; inside CDATA both are allowed.
+    kept = F.regexp_replace(body, rf"&({_XML_REFERENCE});", "&amp;$1;")
+    plain = F.when(body.rlike(rf"&(?!{_XML_REFERENCE};)[A-Za-z][A-Za-z0-9]*;"), decode_entities(kept)).otherwise(body)
+    escaped = F.regexp_replace(plain, rf"&(?!{_XML_REFERENCE};)", "&amp;")
     body = F.when(F.instr(body, "<![CDATA[") > 0, body).otherwise(escaped)
     no_prefix = F.regexp_replace(body, r"<(/?)[A-Za-z_][\w.\-]*:", "<$1")
     opened = F.regexp_replace(no_prefix, r"(<metadata(?:\s[^>]*)?>\s*<)[A-Za-z_][\w.\-]*", "$1md")

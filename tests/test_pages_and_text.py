@@ -17,11 +17,12 @@ def _page(title: str) -> str:
 
 
 def test_bare_ampersand_is_read_and_broken_pages_are_listed(spark):
-    bodies = [_page("Salt & Pepper"), _page("Fish &amp; Chips"), _page("<b>never closed")]
+    bodies = [_page("Salt & Pepper"), _page("Fish &amp; Chips"), _page("<b>never closed"),
+              _page("caf&eacute;&nbsp;&copy; &amp;eacute; &#233; &nosuch; &lt;i&gt;")]
     rows = [(1, "v1", n, "url", body) for n, body in enumerate(bodies)]
     pages = spark.createDataFrame(rows, "collection_id bigint, version string, page_no int, request_url string, body string")
     titles = {r.page_no: r.title for r in parse_oai_records(pages, ["title"]).collect()}
-    assert titles == {0: ["Salt & Pepper"], 1: ["Fish & Chips"]}
+    assert titles == {0: ["Salt & Pepper"], 1: ["Fish & Chips"], 3: ["café\xa0© &eacute; é &nosuch; <i>"]}
     assert [(r.page_no, r.records) for r in unparsed_pages(pages).collect()] == [(2, 1)]
 
 
