@@ -1,5 +1,8 @@
 from itertools import combinations
 
+import numpy as np
+
+from shelfmark.llm import ngram_join as join
 from shelfmark.llm.ngram_join import ngram_join
 
 
@@ -37,5 +40,18 @@ def test_matches_brute_force_on_chains_copies_and_odd_rows(spark):
     assert found == brute_force(rows)
 
 
+def test_texts_that_differ_too_much_are_not_compared_in_full(spark, monkeypatch):
+    # In a large table most shingles count as equally frequent; then texts with much in common become candidates.
+    monkeypatch.setattr(join, "_slot_counts", lambda docs, width: np.ones(1 << join.SLOT_BITS, np.int64))
+    compared = []
+    monkeypatch.setattr(join, "_links", lambda pairs, *rest, links=join._links: compared.append(pairs.count()) or links(pairs, *rest))
+    common = " ".join(f"w{i}" for i in range(300))
+    rows = [(i, f"{common} {' '.join(f'own{i}x{j}' for j in range(60))}") for i in range(20)]
+    rows.append((20, rows[7][1] + " end"))
+    found = ngram_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(20)} | {20: 7}
+    assert sum(compared) == 1
+
+
 def test_empty_table(spark):
     assert ngram_join(spark.createDataFrame([], "doc_id long, text string")).count() == 0
