@@ -35,6 +35,13 @@ def test_recurring_templates_stay_in_one_document_only(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_are_taken_out_once_and_not_sent_to_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(i, "a line that recurs\nanother") for i in range(4)], "doc_id long, text string")
+    drop_recurring_lines(docs).filter("n_lines_dropped = 0 or text rlike '\\\\S'").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Broadcast" not in plan
+
+
 def test_templates_with_thousands_of_variants(spark):
     # Names and texts are made up for the test.
     def name(i):
