@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import documents, marc, publishing, search_hits, validation, xml_export
 from shelfmark.operators.cleaning import is_date_text
-from shelfmark.operators.json_sources import map_archive_items, map_videos
+from shelfmark.operators.json_sources import attach_details, map_archive_items, map_videos
 from shelfmark.sources.json_pages import read_json_records
 from shelfmark.sources.marc_pages import read_marc_records
 from shelfmark.sources.search_hits import read_search_hits
@@ -285,3 +285,12 @@ def test_csv_files_hold_the_sorted_rows_in_the_order_of_their_names(spark, tmp_p
     files = [f.read_text().splitlines() for f in sorted((tmp_path / "rows").glob("part-*"))]
     assert len(files) > 1 and {f[0] for f in files} == {'"line_no","rule"'}
     assert [line for f in files for line in f[1:]] == [f'"{i}","a ""b"", c"' for i in range(1000)]
+
+
+def test_details_are_joined_without_sending_them_to_the_driver(spark, capsys):
+    listing = spark.createDataFrame([(1, 0, 0, "b"), (1, 0, 1, "a"), (1, 1, 0, "c")], "collection_id long, page_no int, pos int, id string")
+    details = spark.createDataFrame([("a", "A"), ("b", "B"), ("b", "B")], "id string, record string")
+    joined = attach_details(listing, details)
+    assert [r.record for r in joined.orderBy("page_no", "pos").collect()] == ["B", "A", None]
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
