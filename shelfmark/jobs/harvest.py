@@ -38,8 +38,7 @@ def harvest_oai_records(spark: SparkSession, root: str) -> DataFrame:
     """
     records = _harvested_records(spark, root)
     path = run_dir(spark, "vernacular_records")
-    versions.write_records_snapshot(records, f"{path}/records", spread="local_id")
-    back = versions.read_partitioned(spark, f"{path}/records", records.schema).select(*HARVESTED_COLUMNS)
+    back = versions.store_records(records, f"{path}/records")
     # Only pages without any stored record can be unreadable, so the others are not parsed again.
     silent = read_table(spark, root, "oai_pages").join(back.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_anti")
     unparsed_pages(distinct_pages(silent)).write.parquet(f"{path}/unparsed_pages")
@@ -91,15 +90,14 @@ def _store_mapped(mapped: DataFrame, now: datetime | None) -> tuple[DataFrame, s
     )
     spark = mapped.sparkSession
     path = run_dir(spark, "mapped_records")
-    versions.write_records_snapshot(versioned, f"{path}/records")
-    back = versions.read_partitioned(spark, f"{path}/records", versioned.schema)
+    back = versions.store_records(versioned, f"{path}/records")
     lineage = back.groupBy("collection_id", "version", "parent_version").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("pages")
     ).select(
         "collection_id", F.lit("mapped_metadata").alias("stage"), "version", "parent_version",
         F.lit(now).alias("created_at"), "rows", "pages",
     )
-    versions.record_lineage(lineage, output_dir(spark, "versions"))
+    versions.record_lineage(lineage, output_dir(spark, "version_table"), f"{path}/records")
     return back.drop("version").withColumnRenamed("parent_version", "version").select(*mapped.columns), path
 
 
@@ -136,21 +134,20 @@ def latest_versions(spark: SparkSession, root: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, root: str, now: str = "2027-01-01T00:00:00") -> DataFrame:
     """Store each collection's latest mapped records as a content-stage child version.
 
-    Records are written partitioned by collection and version, lineage rows
-    added to the version table; a rerun with the same ``now`` replaces both.
+    Records are stored in a folder of their own and lineage rows added to the
+    version table; a rerun with the same ``now`` replaces the versions there.
     Returns one lineage row per collection.
     """
     records = read_table(spark, root, "mapped_records")
     staged, lineage = versions.snapshot_content_stage(records, now)
-    versions.write_records_snapshot(staged, output_dir(spark, "content_records"))
+    records_path = run_dir(spark, "content_records")
+    versions.store_records(staged, records_path)
     created = datetime.fromisoformat(now).replace(tzinfo=timezone.utc)
     lineage_rows = lineage.select(
         "collection_id", "stage", "version", "parent_version", F.lit(created).alias("created_at"), "rows", "pages"
     )
-    path = output_dir(spark, "versions")
-    versions.record_lineage(lineage_rows, path)
-    back = versions.read_partitioned(spark, path, versions.LINEAGE_SCHEMA)
-    keys = lineage_rows.select("collection_id", "version")
-    return back.join(keys, ["collection_id", "version"], "left_semi").select(
+    path = output_dir(spark, "version_table")
+    versions.record_lineage(lineage_rows, path, records_path)
+    return versions.read_lineage(spark, path).filter(F.col("records_path") == records_path).select(
         "collection_id", "stage", "version", "parent_version", "rows", "pages"
     )

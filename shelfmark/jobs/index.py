@@ -74,9 +74,17 @@ def merge_component_records(spark: SparkSession, root: str, now: str = "2027-01-
     staged = merged.withColumnRenamed("version", "parent_version").withColumn(
         "version", versions.child_version(F.col("parent_version"), "merged", now)
     )
-    versions.write_records_snapshot(staged, output_dir(spark, "merged_records"))
-    orphans.write.mode("overwrite").parquet(output_dir(spark, "orphan_children"))
-    return merged.select("harvest_id", "collection_id", "children", "thumbnail_url")
+    path = run_dir(spark, "merged_records")
+    back = versions.store_records(staged, f"{path}/records")
+    orphans.write.parquet(f"{path}/orphan_children")
+    lineage = back.groupBy("collection_id", "version", "parent_version").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("page_no").alias("pages")
+    )
+    created = datetime.fromisoformat(now).replace(tzinfo=timezone.utc)
+    versions.record_lineage(
+        lineage.withColumns({"stage": F.lit("merged"), "created_at": F.lit(created)}), output_dir(spark, "version_table"), f"{path}/records"
+    )
+    return back.select("harvest_id", "collection_id", "children", "thumbnail_url")
 
 
 def flatten_hierarchy(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Versioned snapshots of each collection and their lineage.
 
 A version is path-like text; a child's version starts with its parent's,
-e.g. ``<raw>/mapped_metadata/<time>/with_content_urls/<time>``.  Records
-are written partitioned by (collection_id, version) with dynamic partition
-overwrite, so writing the same version again replaces it and other versions
-stay.  Lineage rows go to a version table partitioned the same way, which
-makes re-recording a version idempotent too.
+e.g. ``<raw>/mapped_metadata/<time>/with_content_urls/<time>``.  Each run
+stores the records of all its versions as one table in a folder of its own,
+since a folder per version would take longer than the records themselves
+where there are thousands of collections.  A version table says where the
+records of each version are; recording a version again replaces it there.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.session import stored
+
 STAGES = ["vernacular_metadata", "mapped_metadata", "with_content_urls", "merged"]
 
 LINEAGE_SCHEMA = (
     "collection_id bigint, stage string, version string, parent_version string, "
-    "created_at timestamp, rows bigint, pages bigint"
+    "created_at timestamp, rows bigint, pages bigint, records_path string, recorded_at timestamp"
 )
 
 
@@ -51,18 +53,28 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.schema(schema).parquet(path)
 
 
-def write_records_snapshot(records: DataFrame, path: str, spread: str = "harvest_id") -> None:
-    """Store records partitioned by collection and version (replacing those versions).
+def store_records(records: DataFrame, path: str) -> DataFrame:
+    """Store records of any number of versions as one table in the new folder ``path``; returns the stored rows.
 
-    The record id in ``spread`` divides a large collection over several tasks.
+    Within each file, rows are sorted by collection and version, so that a
+    reader of one version skips most others by their Parquet statistics.
     """
-    write_partitioned(records, path, ["collection_id", "version"], spread=spread)
+    return stored(records.sortWithinPartitions("collection_id", "version"), path)
 
 
-def record_lineage(lineage: DataFrame, path: str) -> None:
-    """Add lineage rows to the version table; an existing version is replaced."""
+def record_lineage(lineage: DataFrame, path: str, records_path: str) -> None:
+    """Add lineage rows to the version table at ``path``, with the folder that holds the versions' records."""
     cols = [c.strip().split(" ")[0] for c in LINEAGE_SCHEMA.split(",")]
-    write_partitioned(lineage.select(*cols), path, ["collection_id", "version"])
+    added = {"records_path": F.lit(records_path), "recorded_at": F.current_timestamp()}
+    lineage.withColumns(added).select(*cols).write.mode("append").parquet(path)
+
+
+def read_lineage(spark: SparkSession, path: str) -> DataFrame:
+    """One lineage row per version of the version table: the one recorded last."""
+    rows = spark.read.schema(LINEAGE_SCHEMA).parquet(path)
+    others = [c for c in rows.columns if c not in ("collection_id", "version")]
+    last = rows.groupBy("collection_id", "version").agg(F.max_by(F.struct(*others), F.struct("recorded_at", "records_path")).alias("r"))
+    return last.select("collection_id", "version", "r.*").select(*rows.columns)
 
 
 def latest_versions(snapshots: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """A table of current source records, kept up to date while harvested OAI-PMH pages arrive.
 
-The table holds the newest state of every record, deletions included, one
-folder per collection.  Each batch of pages is reduced to the newest state
-per record, merged with the stored states of the collections it touches, and
-only those folders are replaced.  The newest of two states is the same
+The table holds the newest state of every record, deletions included, in a
+fixed number of folders that share out the collections.  Each batch of pages
+is reduced to the newest state per record, merged with the stored states of
+the folders it touches, and only those are replaced.  The newest of two states is the same
 whatever order they come in, so applying a batch again after a failure
 changes nothing, and late or repeated pages do no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,7 @@ STATE_SCHEMA = (
     "deleted boolean, title array<string>"
 )
 STATE_COLUMNS = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
+FOLDERS = 64
 _ORDER = ["version", "datestamp", "page_no", "record_pos"]
 
 
@@ -32,6 +33,10 @@ def newest_states(states: DataFrame) -> DataFrame:
     return newest.select("collection_id", "local_id", "s.*").select(*STATE_COLUMNS)
 
 
+def _folder() -> Column:
+    return F.pmod(F.xxhash64("collection_id"), F.lit(FOLDERS)).cast("int")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
@@ -45,10 +50,10 @@ def merge_pages(pages: DataFrame, table: str) -> None:
     if changes.isEmpty():
         return
     if _exists(spark, table):
-        touched = [r[0] for r in changes.select("collection_id").distinct().collect()]
-        before = read_partitioned(spark, table, STATE_SCHEMA).filter(F.col("collection_id").isin(touched))
+        touched = [r[0] for r in changes.select(_folder()).distinct().collect()]
+        before = read_partitioned(spark, table, f"{STATE_SCHEMA}, folder int").filter(F.col("folder").isin(touched)).drop("folder")
         changes = stored(newest_states(changes.unionByName(before)), run_dir(spark, "oai_changes"))
-    write_partitioned(changes, table, ["collection_id"], spread="local_id")
+    write_partitioned(changes.withColumn("folder", _folder()), table, ["folder"], spread="local_id")
 
 
 def sync_records(spark: SparkSession, pages: str, folder: str, files_per_batch: int = 1000) -> StreamingQuery:
