@@ -84,6 +84,14 @@ def _other_parameters(first_params: Column, parameter: Column, harvest_type: Col
     return F.when(harvest_type != "oai", F.array_join(kept, "&"))
 
 
+def answered(asked: DataFrame, links: DataFrame) -> DataFrame:
+    """Open requests with what their answers say.
+
+    Joined by a shuffle at any size: sent to every task, all answers would pass through the driver again for each page.
+    """
+    return asked.join(links.hint("merge"), "url", "left")
+
+
 def fetch_pages(jobs: DataFrame, responses: DataFrame, retries: int = 3) -> DataFrame:
     """All pages of every job, or the pages before a failure and one row with its ``error``.
 
@@ -116,8 +124,7 @@ def fetch_pages(jobs: DataFrame, responses: DataFrame, retries: int = 3) -> Data
     )
     rounds: list[DataFrame] = []
     while not asked.isEmpty():
-        answered = asked.join(links, "url", "left").withColumn("error", outcome)
-        rounds.append(stored(answered, f"{folder}/round{len(rounds)}"))
+        rounds.append(stored(answered(asked, links).withColumn("error", outcome), f"{folder}/round{len(rounds)}"))
         cursor = F.element_at("cursors", F.col("parameter"))
         query = F.concat_ws("&", F.when(F.col("others") != "", F.col("others")), F.concat("parameter", F.lit("="), F.url_encode(cursor)))
         further = rounds[-1].filter(F.col("error").isNull() & cursor.isNotNull() & (cursor != ""))
@@ -129,7 +136,7 @@ def fetch_pages(jobs: DataFrame, responses: DataFrame, retries: int = 3) -> Data
         )
     columns = ["job_id", "collection_id", "harvest_type", "page_no", "url", "attempts", "status", "records"]
     if not rounds:
-        rounds = [asked.join(links, "url", "left").withColumn("error", outcome)]
+        rounds = [answered(asked, links).withColumn("error", outcome)]
     pages = rounds[0].select(*columns, "error")
     for more in rounds[1:]:
         pages = pages.union(more.select(*columns, "error"))

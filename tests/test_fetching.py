@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from shelfmark.sources.fetching import fetch_pages
+from shelfmark.sources.fetching import answered, fetch_pages
 
 PARAMETERS = {"oai": "resumptionToken", "solr": "cursorMark", "blacklight": "cursorMark", "youtube": "pageToken",
               "flickr": "page", "ia": "page"}
@@ -93,3 +93,11 @@ def test_parameters_loops_and_bad_answers(spark):
 def test_no_jobs(spark, data_dir):
     jobs, responses = (spark.read.parquet(f"{data_dir}/odd/{name}.parquet") for name in ("harvest_jobs", "http_responses"))
     assert fetch_pages(jobs.limit(0), responses).count() == 0
+
+
+def test_answers_do_not_pass_through_the_driver(spark):
+    asked = spark.createDataFrame([(1, "http://a/"), (2, "http://b/")], "job_id long, url string")
+    links = spark.createDataFrame([("http://a/", 200)], "url string, status int")
+    found = answered(asked, links)
+    assert sorted(map(tuple, found.select("job_id", "status").collect())) == [(1, 200), (2, None)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
