@@ -194,7 +194,9 @@ def lookup_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_collection_records(spark: SparkSession, root: str) -> DataFrame:
     """Every collection's ordered enrichment steps from the registry applied to its records."""
-    out = enrichment.enrich_records(_records(spark, root), read_table(spark, root, "collections"))
+    # Steps cost far more than reading, and a large file may be read by a few tasks only, so rows are spread first.
+    records = _records(spark, root).repartition("harvest_id", "version", "page_no")
+    out = enrichment.enrich_records(records, read_table(spark, root, "collections"))
     return out.select(*KEY, "collection_id", *enrichment.LIST_FIELDS, "date_ranges", "temporal_ranges", "skipped_steps")
 
 

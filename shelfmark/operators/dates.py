@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arrays import first_item
+from shelfmark.functions.arrays import first_item, null_if_empty
 from shelfmark.functions.text import utrim
 
 _YEAR = r"(?<!\d)\d{4}(?!\d)"
@@ -291,14 +291,16 @@ def _range_of_clean(v: Column) -> Column:
     return let(clean_date_text(v), _range_of)
 
 
-def normalize_dates(df: DataFrame, field: str = "date", target: str | None = None, earliest: bool = False) -> DataFrame:
-    """Parse a record's free-text dates into ranges sorted by begin (nulls last).
+def ranges_of(values: Column) -> Column:
+    """A list of free-text dates as ranges sorted by begin (nulls last), null if there are none.
 
     Values are de-duplicated; two or more ascending all-digit values become
-    one range; otherwise each value is split on ';'.  With ``earliest``
-    only the first range is kept.
+    one range; otherwise each value is split on ';'.
     """
-    vals = F.array_distinct(F.filter(F.col(field), lambda x: x.isNotNull() & (utrim(x) != "")))
+    return let(F.array_distinct(F.filter(values, lambda x: x.isNotNull() & (utrim(x) != ""))), _ranges_of_distinct)
+
+
+def _ranges_of_distinct(vals: Column) -> Column:
     digits = F.forall(vals, lambda x: utrim(x).rlike(r"^\d+$"))
     ascending = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size(vals) - 1, F.lit(1))),
@@ -326,5 +328,13 @@ def normalize_dates(df: DataFrame, field: str = "date", target: str | None = Non
         .when(a["begin"] > b["begin"], F.lit(1))
         .otherwise(F.lit(0)),
     )
-    out = F.when(F.size(ordered) > 0, F.slice(ordered, 1, 1) if earliest else ordered)
-    return df.withColumn(target or field, out)
+    return null_if_empty(ordered)
+
+
+def normalize_dates(df: DataFrame, field: str = "date", target: str | None = None, earliest: bool = False) -> DataFrame:
+    """Parse a record's free-text dates into ranges, as ``ranges_of`` does.
+
+    With ``earliest`` only the first range is kept.
+    """
+    ranges = ranges_of(F.col(field))
+    return df.withColumn(target or field, F.slice(ranges, 1, 1) if earliest else ranges)

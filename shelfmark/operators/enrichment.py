@@ -3,19 +3,13 @@
 Each collection's registry row lists its ordered steps (``pre_steps`` then
 ``steps``), each an operation name and string arguments.  Rather than run
 one branch of the plan per collection and union them (a scan per branch),
-the steps are joined onto the records and applied by position: position
-``k`` is one projection in which every field the step could touch becomes
-``CASE`` over the step name found at ``k`` on the record's own row.  The
-plan has one projection per step position, whatever the number of
-collections, and the records are read once.
-
-Only step variants (name and field argument) that occur at a position in
-the registry produce branches there, so the plan stays small.  The
-registry is small and does not grow with the records, so reading that
-distinct list is cheap.
+the steps are joined onto the records, and each record's list of steps is
+folded over its fields: what a step does is one ``CASE`` over its name.  The
+plan holds that expression once, whatever the number of collections and
+however many steps they have, and the records are read once.
 
 Date parsing (``enrich_date``, ``enrich_earliest_date``) is expensive, so
-at its position the step only records which values to parse; the values
+such a step only records which values to parse; the values
 are parsed once after all steps, into ``date_ranges`` and ``temporal_ranges``.  Steps with an
 unknown name are skipped and listed in ``skipped_steps``, or rejected up
 front with ``fail_on_unknown``.
@@ -23,8 +17,6 @@ front with ``fail_on_unknown``.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +55,10 @@ def _lit_map(d: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
 
 
+def _without_empty(c: Column) -> Column:
+    return null_if_empty(F.filter(c, lambda x: x.isNotNull() & (x != "")))
+
+
 def _drop_long(c: Column, max_length: int = 150) -> Column:
     return null_if_empty(F.filter(c, lambda x: x.isNotNull() & (x != "") & (F.length(x) <= max_length)))
 
@@ -100,26 +96,13 @@ def _move_dates(subject: Column, temporal: Column) -> tuple[Column, Column]:
     )
 
 
-def _vocabulary_columns() -> dict[str, Column]:
-    """Vocabularies carried as columns of the broadcast registry side, so each
-    step position refers to them instead of repeating large literals."""
-    cols = {**vocabulary.language_map_columns(), **vocabulary.type_maps()}
-    cols["_lang_lookup"] = _lit_map({code3: name for code3, _, _, name in vocabulary.LANGUAGES})
-    cols["_mime_types"] = _lit_map(MIME_TYPE_TO_RESOURCE)
-    return cols
-
-
-VOCABULARY_COLUMNS = ["_lang_codes", "_lang_names", "_lang_name_list", "_type_terms", "_multi_type_terms",
-                      "_format_terms", "_lang_lookup", "_mime_types"]
-
-
 def _language_names(c: Column) -> Column:
-    maps = {k: F.col(k) for k in ("_lang_codes", "_lang_names", "_lang_name_list")}
-    return F.transform(vocabulary.resolve_language(c, maps=maps), lambda x: x["name"])
+    return F.transform(vocabulary.resolve_language(c), lambda x: x["name"])
 
 
 def _lookup_languages(c: Column) -> Column:
-    return F.transform(c, lambda x: F.coalesce(F.try_element_at(F.col("_lang_lookup"), x), x))
+    names = _lit_map({code3: name for code3, _, _, name in vocabulary.LANGUAGES})
+    return F.transform(c, lambda x: F.coalesce(F.try_element_at(names, x), x))
 
 
 def _registry_value(current: Column, default: Column, mode: Column) -> Column:
@@ -131,40 +114,21 @@ def _registry_value(current: Column, default: Column, mode: Column) -> Column:
     )
 
 
-def step_variants(collections: DataFrame) -> dict[int, list[tuple[str, str | None, str | None]]]:
-    """Per step position: the (name, target field, source field) variants that occur, in a fixed order."""
-    rows = (
-        collections.select(F.posexplode(_steps_of_registry()).alias("pos", "s"))
-        .select("pos", F.col("s.op").alias("op"), _target(F.col("s.args")).alias("target"),
-                F.col("s.args")["src"].alias("source"))
-        .distinct()
-        .collect()
-    )
-    out: dict[int, set] = defaultdict(set)
-    for r in rows:
-        out[r.pos].add((r.op, r.target, r.source))
-    return {k: sorted(v, key=lambda t: tuple("" if x is None else x for x in t)) for k, v in out.items()}
-
-
 def _steps_of_registry() -> Column:
-    return F.concat(F.coalesce("pre_steps", F.array()), F.coalesce("steps", F.array()))
-
+    """A collection's steps in order: name, arguments and the field they name."""
+    steps = F.concat(F.coalesce("pre_steps", F.array()), F.coalesce("steps", F.array()))
+    return F.transform(steps, lambda s: F.struct(
+        s["op"].alias("op"), s["args"].alias("args"),
+        F.coalesce(s["args"]["field"], s["args"]["prop"], s["args"]["dest"]).alias("target")))
 
-def _target(args: Column) -> Column:
-    return F.coalesce(args["field"], args["prop"], args["dest"])
 
+# Steps that change the field named by their arguments.
+TARGETED_STEPS = ["drop_long_values", "capitalize_value", "cleanup_value", "shred", "replace_regex", "set_prop",
+                  "copy_prop", "required_values_from_collection_registry"]
 
-# Steps that read or write the field named by their arguments.
-TARGETED_STEPS = {"drop_long_values", "capitalize_value", "cleanup_value", "shred", "replace_regex", "set_prop",
-                  "copy_prop", "required_values_from_collection_registry"}
-
-
-def _pick(name: Column, fields: list[str]) -> Column:
-    """The current value of the list field whose name is in ``name``."""
-    case = None
-    for f in fields:
-        case = F.when(name == f, F.col(f)) if case is None else case.when(name == f, F.col(f))
-    return case if case is not None else F.lit(None).cast("array<string>")
+# What the steps leave for later beside the fields: dates to parse, and the names of unknown steps.
+NOTES = {"_date_src": "array<string>", "_date_earliest": "boolean", "_temporal_src": "array<string>",
+         "skipped_steps": "array<string>"}
 
 
 def _cleanup_by_target(sel: Column, target: Column) -> Column:
@@ -179,128 +143,65 @@ def _cleanup_by_target(sel: Column, target: Column) -> Column:
     )
 
 
-def _targeted_values() -> dict[str, Column]:
-    """New value of the targeted field, per step name, in terms of the current position's columns."""
-    args, sel, tgt = F.col("_args"), F.col("_sel"), F.col("_tgt")
-    default = (F.when(tgt == "rights", F.col("_reg_rights")).when(tgt == "type", F.col("_reg_type"))
-               .when(tgt == "title", F.array(F.lit("Title unknown"))))
-    values = {
+def _case(key: Column, values: dict[str, Column], otherwise: Column) -> Column:
+    """The value whose name is in ``key``."""
+    case = F
+    for name, value in values.items():
+        case = case.when(key == name, value)
+    return case.otherwise(otherwise)
+
+
+def _targeted_value(step: Column, sel: Column, source: Column) -> Column:
+    """New value of the step's target, whose value is ``sel``; ``source`` is that of the field to copy."""
+    args, target = step["args"], step["target"]
+    default = (F.when(target == "rights", F.col("_reg_rights")).when(target == "type", F.col("_reg_type"))
+               .when(target == "title", F.array(F.lit("Title unknown"))))
+    return _case(step["op"], {
         "drop_long_values": _drop_long(sel),
         "capitalize_value": F.transform(sel, lambda x: upper_first(x)),
-        "cleanup_value": _cleanup_by_target(sel, tgt),
+        "cleanup_value": _cleanup_by_target(sel, target),
         "shred": _shred(sel),
         "replace_regex": F.transform(sel, lambda x: utrim(F.regexp_replace(x, args["regex"], F.coalesce(args["new"], F.lit(""))))),
         "set_prop": F.array(args["value"]),
-        "copy_prop": concat_lists(sel, F.col("_srcv")),
+        "copy_prop": concat_lists(sel, source),
         "required_values_from_collection_registry": F.when(
-            tgt.isin("rights", "type", "title"), _registry_value(sel, default, args["mode"])).otherwise(sel),
-    }
-    return values
-
-
-def _targeted_result(ops: set[str], cache: dict) -> Column | None:
-    """New value of the targeted field for the step at the current position."""
-    if "targeted" not in cache:
-        cache["targeted"] = _targeted_values()
-    values = cache["targeted"]
-    op = F.col("_op")
-    case = None
-    for name in sorted(ops & TARGETED_STEPS):
-        case = F.when(op == name, values[name]) if case is None else case.when(op == name, values[name])
-    return case
-
-
-def _global_updates(ops: set[str], fields: list[str], cache: dict) -> dict[str, list[tuple[Column, Column]]]:
-    """(condition, value) branches of steps that act on fixed fields, per field.
-
-    The branches read only the current position's generic columns, so each
-    step's branches are built once and reused at every position.
-    """
-    up: dict[str, list] = defaultdict(list)
-    for name in sorted(ops):
-        if name not in cache:
-            cache[name] = _step_branches(name, fields)
-        for field, branch in cache[name]:
-            up[field].append(branch)
-    return up
-
-
-def _step_branches(name: str, fields: list[str]) -> list[tuple[str, tuple[Column, Column]]]:
-    op = F.col("_op")
-    up: dict[str, list] = defaultdict(list)
-    hit = op == name
-    if True:
-        if name == "enrich_format":
-            fmt, typ = formats_and_type(F.col("format"), F.col("type"), F.col("_mime_types"))
-            up["format"].append((hit, fmt))
-            up["type"].append((hit, typ))
-        elif name == "enrich_language":
-            up["language"].append((hit, null_if_empty(_language_names(F.col("language")))))
-        elif name == "enrich_subject":
-            up["subject"].append((hit, null_if_empty(F.filter(
-                F.transform("subject", lambda x: F.when(x.isNotNull(), normalize_subject(x))),
-                lambda x: x.isNotNull() & (x != "")))))
-        elif name == "strip_html":
-            for f in MARKUP_FIELDS:
-                up[f].append((hit, F.transform(f, lambda x: strip_markup(x))))
-        elif name == "enrich_type":
-            maps = {k: F.col(k) for k in ("_type_terms", "_multi_type_terms", "_format_terms")}
-            up["type"].append((hit, vocabulary.classify_type(F.col("type"), F.col("format"), maps=maps)))
-        elif name == "filter_fields":
-            for f in fields:
-                up[f].append((hit, null_if_empty(F.filter(f, lambda x: x.isNotNull() & (x != "")))))
-        elif name == "dedupe_sourceresource":
-            for f in DEDUPE_FIELDS:
-                up[f].append((hit, _dedupe(F.col(f))))
-        elif name == "move_date_values":
-            subject, temporal = _move_dates(F.col("subject"), F.col("temporal"))
-            up["subject"].append((hit, subject))
-            up["temporal"].append((hit, temporal))
-        elif name == "lookup":
-            up["language"].append((hit, _lookup_languages(F.col("language"))))
-        elif name == "enrich_date":
-            of_date = hit & F.col("_tgt").eqNullSafe(F.lit("date"))
-            up["_date_src"].append((of_date, F.col("date")))
-            up["_date_earliest"].append((of_date, F.lit(False)))
-            other = F.when(F.col("_tgt").isNull(), F.col("temporal")).otherwise(F.col("_sel"))
-            up["_temporal_src"].append((hit & ~of_date, other))
-        elif name == "enrich_earliest_date":
-            up["_date_src"].append((hit, F.col("date")))
-            up["_date_earliest"].append((hit, F.lit(True)))
-    return [(f, b) for f, bs in up.items() for b in bs]
-
-
-def _apply_position(df: DataFrame, pos: int, variants: list, fields: list[str], cache: dict) -> DataFrame:
-    """One step position as a few projections whose size depends only on which
-    step names occur there, not on how many collections use them."""
-    ops = {v[0] for v in variants}
-    targets = {v[1] for v in variants if v[0] in TARGETED_STEPS | {"enrich_date"} and v[1] in fields}
-    sources = {v[2] for v in variants if v[0] == "copy_prop" and v[2] in fields}
-    step = F.get(F.col("_steps"), pos)
-    target = _target(step["args"])
-    current = {"_op": step["op"], "_args": step["args"], "_tgt": target, "_src": step["args"]["src"],
-               "_sel": _pick(target, sorted(targets))}
-    if sources:
-        current["_srcv"] = _pick(step["args"]["src"], sorted(sources))
-    df = df.withColumns(current)
-    targeted = _targeted_result(ops, cache)
-    if targeted is not None:
-        df = df.withColumn("_res", targeted)
-    updates = _global_updates(ops, fields, cache)
-    if targeted is not None:
-        routed = F.col("_op").isin(*sorted(ops & TARGETED_STEPS))
-        for f in sorted(targets):
-            updates[f].insert(0, (routed & (F.col("_tgt") == f), F.col("_res")))
-    unknown = sorted(ops - KNOWN_STEPS)
-    if unknown:
-        updates["skipped_steps"].append((F.col("_op").isin(*unknown), F.concat("skipped_steps", F.array("_op"))))
-    exprs = {}
-    for field, branches in updates.items():
-        case = None
-        for cond, value in branches:
-            case = F.when(cond, value) if case is None else case.when(cond, value)
-        exprs[field] = case.otherwise(F.col(field))
-    return df.withColumns(exprs) if exprs else df
+            target.isin("rights", "type", "title"), _registry_value(sel, default, args["mode"])).otherwise(sel),
+    }, sel)
+
+
+def _after_step(state: Column, step: Column, fields: list[str]) -> Column:
+    """The record's fields and notes after one step, as a struct like ``state``."""
+    missing = F.lit(None).cast("array<string>")
+    now = {f: state[f] if f in fields else missing for f in LIST_FIELDS}
+    own = {f: now[f] for f in fields}
+    op, target = step["op"], step["target"]
+
+    def changed(new: dict[str, Column]) -> Column:
+        return F.struct(*[new.get(c, state[c]).alias(c) for c in [*fields, *NOTES]])
+
+    fmt, typ = formats_and_type(now["format"], now["type"], _lit_map(MIME_TYPE_TO_RESOURCE))
+    subject, temporal = _move_dates(now["subject"], now["temporal"])
+    subjects = F.transform(now["subject"], lambda x: F.when(x.isNotNull(), normalize_subject(x)))
+    dates_of_field = {"_temporal_src": F.when(target.isNull(), now["temporal"]).otherwise(_case(target, own, missing))}
+    targeted = dates.let(
+        dates.let(_case(target, own, missing), lambda sel: _targeted_value(step, sel, _case(step["args"]["src"], own, missing))),
+        lambda value: changed({f: F.when(target == f, value).otherwise(state[f]) for f in fields}),
+    )
+    return F.when(op.isin(TARGETED_STEPS), targeted).otherwise(_case(op, {
+        "enrich_format": changed({"format": fmt, "type": typ}),
+        "enrich_language": changed({"language": null_if_empty(_language_names(now["language"]))}),
+        "enrich_subject": changed({"subject": _without_empty(subjects)}),
+        "strip_html": changed({f: F.transform(now[f], lambda x: strip_markup(x)) for f in MARKUP_FIELDS}),
+        "enrich_type": changed({"type": vocabulary.classify_type(now["type"], now["format"])}),
+        "filter_fields": changed({f: _without_empty(now[f]) for f in fields}),
+        "dedupe_sourceresource": changed({f: _dedupe(now[f]) for f in DEDUPE_FIELDS}),
+        "move_date_values": changed({"subject": subject, "temporal": temporal}),
+        "lookup": changed({"language": _lookup_languages(now["language"])}),
+        "enrich_date": F.when(target == "date", changed({"_date_src": now["date"], "_date_earliest": F.lit(False)}))
+        .otherwise(changed(dates_of_field)),
+        "enrich_earliest_date": changed({"_date_src": now["date"], "_date_earliest": F.lit(True)}),
+    }, F.when(op.isNull() | op.isin(sorted(KNOWN_STEPS)), state).otherwise(
+        changed({"skipped_steps": F.concat(state["skipped_steps"], F.array(op))}))))
 
 
 def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown: bool = False) -> DataFrame:
@@ -310,13 +211,13 @@ def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown:
     ``temporal``, which ``enrich_date`` reads unless it names a field), each
     null where no such step ran, and ``skipped_steps`` (unknown step names, in order).  Records of a
     collection missing from the registry pass through unchanged.  The
-    registry side (steps, defaults, vocabularies) is small, so Spark
+    registry side (steps and defaults) is small, so Spark
     broadcasts it by its measured size and the records are not shuffled by
     collection, whose sizes are very uneven.
     """
-    variants = step_variants(collections)
     if fail_on_unknown:
-        unknown = sorted({v[0] for vs in variants.values() for v in vs} - KNOWN_STEPS)
+        names = collections.select(F.explode(_steps_of_registry()["op"]).alias("op")).distinct()
+        unknown = sorted(r.op for r in names.filter(~F.col("op").isin(sorted(KNOWN_STEPS))).collect())
         if unknown:
             raise ValueError(f"unknown enrichment steps: {unknown}")
     fields = [f for f in LIST_FIELDS if f in records.columns]
@@ -324,23 +225,18 @@ def enrich_records(records: DataFrame, collections: DataFrame, fail_on_unknown:
         collections.select(F.col("id").alias("_cid"), _steps_of_registry().alias("_steps"))
         .join(registry_defaults(collections), F.col("_cid") == F.col("_reg_id"))
         .drop("_reg_id")
-        .withColumns(_vocabulary_columns())
     )
-    df = records.join(reg, F.col("collection_id") == F.col("_cid"), "left").drop("_cid").withColumns({
-        "_date_src": F.lit(None).cast("array<string>"),
-        "_date_earliest": F.lit(False),
-        "_temporal_src": F.lit(None).cast("array<string>"),
-        "skipped_steps": F.array().cast("array<string>"),
-    })
-    cache: dict = {}
-    for pos in sorted(variants):
-        df = _apply_position(df, pos, variants[pos], fields, cache)
-    df = dates.normalize_dates(df, "_date_src", "_ranges")
-    df = df.withColumn(
-        "date_ranges", F.when(F.col("_date_earliest"), F.slice("_ranges", 1, 1)).otherwise(F.col("_ranges")))
-    if any(op == "enrich_date" and target != "date" for found in variants.values() for op, target, _ in found):
-        df = dates.normalize_dates(df, "_temporal_src", "temporal_ranges")
-    else:
-        df = df.withColumn("temporal_ranges", F.lit(None).cast(df.schema["date_ranges"].dataType))
-    return df.drop("_steps", "_reg_rights", "_reg_type", "_date_src", "_date_earliest", "_temporal_src", "_ranges", "_op", "_args",
-                   "_tgt", "_src", "_sel", "_srcv", "_res", *VOCABULARY_COLUMNS)
+    notes = {"_date_earliest": F.lit(False), "skipped_steps": F.array()}
+    before = F.struct(*fields, *[notes.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in NOTES.items()])
+    after = F.aggregate("_steps", before, lambda state, step: _after_step(state, step, fields))
+    df = records.join(reg, F.col("collection_id") == F.col("_cid"), "left").withColumn("_after", F.coalesce(after, before))
+    df = df.select(*[F.col(f"_after.{c}").alias(c) if c in fields else F.col(c) for c in records.columns],
+                   *[F.col(f"_after.{c}").alias(c) for c in NOTES])
+    # Both lists pass through one expression, which is large.
+    ranges = F.transform(F.array("_date_src", "_temporal_src"), dates.ranges_of)
+    df = df.withColumn("_ranges", ranges)
+    found = F.get("_ranges", 0)
+    return df.withColumns({
+        "date_ranges": F.when(F.col("_date_earliest"), F.slice(found, 1, 1)).otherwise(found),
+        "temporal_ranges": F.get("_ranges", 1),
+    }).drop("_date_src", "_date_earliest", "_temporal_src", "_ranges")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import null_if_empty
 from shelfmark.functions.text import utrim
+from shelfmark.operators.dates import let
 
 # Resource-type vocabulary: normalised term (lower-case, trailing 's' removed) to type.
 TYPE_TERMS = {
@@ -114,22 +115,12 @@ def type_term(value: Column) -> Column:
     return F.when(is_uri, v).otherwise(F.regexp_replace(v, "s$", ""))
 
 
-def type_maps() -> dict[str, Column]:
-    """The type vocabularies as literal map columns, by the names ``classify_type`` accepts."""
-    return {"_type_terms": _map(TYPE_TERMS), "_multi_type_terms": _map(MULTI_TYPE_TERMS), "_format_terms": _map(FORMAT_TERMS)}
-
-
-def classify_type(types: Column, formats: Column, maps: dict[str, Column] | None = None) -> Column:
+def classify_type(types: Column, formats: Column) -> Column:
     """Resource types of a record: the first type value found in the vocabulary,
     else the first format that names a type, else null.  'mixed material'
     gives two types.
-
-    ``maps`` may name columns already holding the vocabularies (see
-    ``type_maps``), so a plan that classifies many times refers to them
-    instead of repeating the literals.
     """
-    m = maps or type_maps()
-    terms, multi, fmts = m["_type_terms"], m["_multi_type_terms"], m["_format_terms"]
+    terms, multi, fmts = _map(TYPE_TERMS), _map(MULTI_TYPE_TERMS), _map(FORMAT_TERMS)
 
     def one(x: Column) -> Column:
         t = type_term(x)
@@ -173,13 +164,7 @@ def language_maps(languages: list[tuple] = LANGUAGES) -> tuple[Column, Column, C
     return code_map, name_map, F.array(*[F.lit(n.lower()) for n in names])
 
 
-def language_map_columns(languages: list[tuple] = LANGUAGES) -> dict[str, Column]:
-    """The language vocabulary as literal map columns, by the names ``resolve_language`` accepts."""
-    code_map, name_map, name_list = language_maps(languages)
-    return {"_lang_codes": code_map, "_lang_names": name_map, "_lang_name_list": name_list}
-
-
-def resolve_language(values: Column, languages: list[tuple] = LANGUAGES, maps: dict[str, Column] | None = None) -> Column:
+def resolve_language(values: Column, languages: list[tuple] = LANGUAGES) -> Column:
     """Languages of a record as (code, name) pairs.
 
     Each value tries, in order: an ISO 639 code as given, the code cleaned
@@ -188,28 +173,30 @@ def resolve_language(values: Column, languages: list[tuple] = LANGUAGES, maps: d
     nothing are dropped unless no value matches, when they are kept with a
     null code.  Results are de-duplicated.
     """
-    m = maps or language_map_columns(languages)
-    code_map, name_map, name_list = m["_lang_codes"], m["_lang_names"], m["_lang_name_list"]
+    code_map, name_map, name_list = language_maps(languages)
 
-    def resolve(x: Column) -> Column:
-        v = F.lower(utrim(x))
+    def by_word(text: Column) -> Column:
+        found = F.filter(
+            F.transform(name_list, lambda n: F.struct(F.position(F.concat(F.lit(" "), n, F.lit(" ")), text).alias("at"), n.alias("n"))),
+            lambda p: p["at"] > 0,
+        )
+        return F.transform(F.array_sort(found), lambda p: F.try_element_at(name_map, p["n"]))
+
+    def resolve(v: Column) -> Column:
         cleaned = F.regexp_extract(v, r"^([a-z]{2,3})(?:[-_][a-z0-9]+)*$", 1)
         direct = F.coalesce(
             F.try_element_at(code_map, v), F.try_element_at(code_map, cleaned), F.try_element_at(name_map, v)
         )
-        found = F.filter(
-            F.transform(name_list, lambda n: F.struct(F.position(F.concat(F.lit(" "), n, F.lit(" ")), F.concat(F.lit(" "), F.regexp_replace(v, r"[^\p{L}]+", " "), F.lit(" "))).alias("at"), n.alias("n"))),
-            lambda p: p["at"] > 0,
-        )
-        by_word = F.transform(F.array_sort(found), lambda p: F.try_element_at(name_map, p["n"]))
-        return F.when(direct.isNotNull(), F.array(direct)).otherwise(by_word)
+        words = F.concat(F.lit(" "), F.regexp_replace(v, r"[^\p{L}]+", " "), F.lit(" "))
+        return F.when(direct.isNotNull(), F.array(direct)).otherwise(let(words, by_word))
 
-    resolved = F.flatten(F.transform(F.filter(values, lambda x: x.isNotNull()), resolve))
+    texts = F.transform(F.filter(values, lambda x: x.isNotNull()), lambda x: F.lower(utrim(x)))
+    resolved = F.array_distinct(F.flatten(F.transform(texts, resolve)))
     unresolved = F.transform(
         F.filter(values, lambda x: x.isNotNull()),
         lambda x: F.struct(F.lit(None).cast("string").alias("code"), utrim(x).alias("name")),
     )
-    return null_if_empty(F.when(F.size(resolved) > 0, F.array_distinct(resolved)).otherwise(unresolved))
+    return F.coalesce(null_if_empty(resolved), null_if_empty(unresolved))
 
 
 LANGUAGE_COLUMNS = "code string, code_2 string, code_b string, name string"

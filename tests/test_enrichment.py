@@ -72,3 +72,21 @@ def test_only_mime_types_fill_a_missing_type(spark):
     records = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], RECORD_SCHEMA)
     got = {r.harvest_id: r.type for r in enrichment.enrich_records(records, registry).collect()}
     assert got == {"1--0": None, "1--1": ["text"], "1--2": None}
+
+
+def test_the_plan_does_not_grow_with_the_number_of_steps(spark):
+    columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
+    row = {"harvest_id": "1--a", "collection_id": 1, "title": ["mill; dam"], "language": ["en"]}
+    records = spark.createDataFrame([tuple(row.get(c) for c in columns)], RECORD_SCHEMA)
+
+    def enriched(steps):
+        registry = spark.createDataFrame([(1, "One", None, None, None, [], steps)], REGISTRY_SCHEMA)
+        return enrichment.enrich_records(records, registry)
+
+    few = enriched([_step("shred", field="title")])
+    many = enriched([_step("enrich_language"), _step("shred", field="title"), _step("capitalize_value", field="title"),
+                     *[_step("strip_html"), _step("copy_prop", src="title", dest="creator")] * 10])
+    sizes = [len(df._jdf.queryExecution().analyzed().toString()) for df in (few, many)]
+    assert sizes[1] < 1.01 * sizes[0]
+    got = many.first()
+    assert (got.title, got.language, got.creator) == (["Mill", "Dam"], ["English"], ["Mill", "Dam"] * 10)
